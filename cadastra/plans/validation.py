@@ -238,3 +238,14 @@ def warehouse_validation_suite_job(spark, data_dir):
 
 def database_validation_suite_job(spark, data_dir):
     return database_validation_suite(_model(spark, data_dir))
+
+
+def model_validation_report_job(spark, data_dir):
+    """The full report, written to the shared folder and read back, so it
+    exists even when checks fail."""
+    from cadastra.session import new_work_path
+    out = new_work_path(spark, "validation-report")
+    report = model_validation_report(_model(spark, data_dir))
+    report.withColumn("_ord", F.monotonically_increasing_id()).coalesce(1) \
+        .write.parquet(out)
+    return spark.read.parquet(out).orderBy("_ord").drop("_ord")

@@ -40,19 +40,22 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that must cut lineage or stage intermediate tables write below this
     folder so that every executor sees the files and a lost executor does not
     lose them.  On a cluster the setting must be given; only a local session
-    without it gets a fresh temporary folder.
+    without it gets a fresh temporary folder.  The folder is also made the
+    context's checkpoint folder, so ``DataFrame.checkpoint()`` writes there.
     """
     found = spark.conf.get(CHECKPOINT_KEY, None)
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if not found and context_dir:
+        return context_dir.rstrip("/")
     if not found:
-        found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; give the cluster's shared folder")
-    found = tempfile.mkdtemp(prefix="cadastra-")
-    spark.sparkContext.setCheckpointDir(found)
-    return found
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; give the cluster's shared "
+                "folder")
+        found = tempfile.mkdtemp(prefix="cadastra-")
+    if not context_dir:
+        spark.sparkContext.setCheckpointDir(found)
+    return found.rstrip("/")
 
 
 def new_work_path(spark: SparkSession, label: str) -> str:
