@@ -1,0 +1,91 @@
+"""A HyperLogLog distinct-count sketch built from DataFrame operations.
+
+Each key is hashed (xxhash64); the top ``p`` bits choose one of ``2^p``
+registers and the position of the first one-bit in the rest gives a rank.
+A grouped ``max`` of the rank per register (combined map-side, so every task
+ships at most ``2^p`` small rows, whatever its size or skew) yields the
+sketch; the register histogram (at most 64 values) gives the estimate.
+
+Estimator: while few registers are used, the number of used registers plus
+the registers holding two different hashes (each register also keeps its
+smallest and largest hash), which is exact unless three keys share a
+register; then linear counting while more than half of the registers are
+empty; beyond that the histogram estimator of
+O. Ertl, "New cardinality estimation algorithms for HyperLogLog sketches"
+(2017), which has no bias band.  With ``p = 16`` the relative standard error
+is about 0.4%.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+DEFAULT_PRECISION = 16
+
+
+def register_and_rank(key: Column, p: int = DEFAULT_PRECISION
+                      ) -> tuple[Column, Column, Column]:
+    """Register index, rank and hash of a key; all null for a null key."""
+    h = F.xxhash64(key)
+    register = F.shiftrightunsigned(h, 64 - p)
+    rest = h.bitwiseAND(F.lit((1 << (64 - p)) - 1))
+    bit_length = F.when(rest == 0, F.lit(0)).otherwise(F.length(F.bin(rest)))
+    rank = F.lit(64 - p) - bit_length + F.lit(1)
+    present = key.isNotNull()
+    return (F.when(present, register), F.when(present, rank),
+            F.when(present, h))
+
+
+def _sigma(x: float) -> float:
+    if x == 1.0:
+        return math.inf
+    y, z = 1.0, x
+    while True:
+        x *= x
+        previous = z
+        z += x * y
+        y += y
+        if previous == z:
+            return z
+
+
+def _tau(x: float) -> float:
+    if x in (0.0, 1.0):
+        return 0.0
+    y, z = 1.0, 1.0 - x
+    while True:
+        x = math.sqrt(x)
+        previous = z
+        y *= 0.5
+        z -= (1.0 - x) ** 2 * y
+        if previous == z:
+            return z / 3.0
+
+
+def estimate(histogram: Mapping[int, int], p: int = DEFAULT_PRECISION,
+             shared: int = 0) -> float:
+    """Distinct count from ``{rank: registers}`` (rank 0 = empty registers,
+    which may be left out) and the number of ``shared`` registers holding
+    two different hashes."""
+    m = 1 << p
+    q = 64 - p
+    counts = [0] * (q + 2)
+    for rank, n in histogram.items():
+        counts[int(rank)] += int(n)
+    counts[0] = m - sum(counts[1:])
+    if counts[0] == m:
+        return 0.0
+    used = m - counts[0]
+    if used + shared < m // 16:
+        return float(used + shared)
+    if counts[0] * 2 > m:
+        return float(round(m * math.log(m / counts[0])))
+    z = m * _tau(1.0 - counts[q + 1] / m)
+    for k in range(q, 0, -1):
+        z = 0.5 * (z + counts[k])
+    z += m * _sigma(counts[0] / m)
+    return float(round(m * m / (2.0 * math.log(2.0)) / z))

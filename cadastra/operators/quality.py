@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from cadastra import contract
 from cadastra.contract import Relation
+from cadastra.functions import sketches
 from cadastra.sources.tables import Model
 
 OK, FAIL = "OK", "FAIL"
@@ -180,23 +181,45 @@ def key_checks_combined(model: Model) -> DataFrame:
         "duplicated_rows")
 
 
-def approx_distinct_keys(model: Model, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_keys(model: Model, p: int = sketches.DEFAULT_PRECISION
+                         ) -> DataFrame:
     """Exact row count and a HyperLogLog estimate of distinct non-null keys.
 
-    One pass per table with no shuffle of keys: each task builds a sketch
-    and Spark merges the sketches.  With ``rsd=0.005`` the estimate stays
-    well within 2% of the exact count.
+    All tables feed one job: rows are tagged by table and reduced to one
+    maximum rank per (table, register) with map-side combining, so no key is
+    shuffled and a hot key costs nothing extra.  Only the register histogram
+    (at most 64 numbers per table) reaches the driver, where the estimate is
+    computed; its relative error stays well within 2%.
     """
-    frames = []
+    spark = model.spark
+    tagged = None
     for table in contract.TABLES:
-        key = contract.PRIMARY_KEYS[table]
-        frames.append(table_or_empty(model, table).agg(
-            F.count(F.lit(1)).cast("bigint").alias("rows"),
-            F.approx_count_distinct(key, rsd).cast("double")
-            .alias("distinct_keys"))
-            .select(F.lit(table).alias("table_name"), "rows",
-                    "distinct_keys"))
-    return _finish(_ordered_union(frames))
+        key = F.col(contract.PRIMARY_KEYS[table])
+        register, rank, hashed = sketches.register_and_rank(key, p)
+        part = table_or_empty(model, table).select(
+            F.lit(table).alias("_t"), register.alias("_r"), rank.alias("_k"),
+            hashed.alias("_h"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    registers = tagged.groupBy("_t", "_r").agg(
+        F.max("_k").alias("_k"), F.count(F.lit(1)).alias("_n"),
+        (F.min("_h") != F.max("_h")).alias("_shared"))
+    histogram = (registers.groupBy("_t", "_k")
+                 .agg(F.count(F.lit(1)).alias("_registers"),
+                      F.sum("_n").alias("_rows"),
+                      F.count_if(F.col("_shared")).alias("_shared"))
+                 .collect())
+    rows = {t: 0 for t in contract.TABLES}
+    shared = {t: 0 for t in contract.TABLES}
+    ranks: dict[str, dict[int, int]] = {t: {} for t in contract.TABLES}
+    for row in histogram:
+        rows[row["_t"]] += int(row["_rows"])
+        if row["_k"] is not None:
+            ranks[row["_t"]][int(row["_k"])] = int(row["_registers"])
+            shared[row["_t"]] += int(row["_shared"])
+    result = [(t, rows[t], sketches.estimate(ranks[t], p, shared[t]))
+              for t in contract.TABLES]
+    return spark.createDataFrame(
+        result, "table_name string, rows bigint, distinct_keys double")
 
 
 # --------------------------------------------------------------------------
