@@ -391,7 +391,7 @@ def check_column_rules(model: Model) -> DataFrame:
     """
     frames = []
     for table in contract.TABLES:
-        frame = model.get(table)
+        frame = model.inferred(table)
         if frame is None:
             continue
         rules = []
@@ -439,7 +439,7 @@ def sensitive_columns(spark: SparkSession, frames: dict[str, DataFrame | None],
 def check_sensitive_columns(model: Model, extra: dict[str, DataFrame] | None = None,
                             patterns: Sequence[str] = contract.SENSITIVE_PATTERNS
                             ) -> DataFrame:
-    frames: dict[str, DataFrame | None] = dict(model.frames())
+    frames: dict[str, DataFrame | None] = dict(model.inferred_frames())
     frames.update(extra or {})
     return sensitive_columns(model.spark, frames, patterns)
 
@@ -462,7 +462,7 @@ def check_model_contract(model: Model) -> DataFrame:
     stats = {t: key_stats(model, t) for t in contract.TABLES}
     for table in contract.TABLES:
         key = contract.PRIMARY_KEYS[table]
-        typed = _type_matches(model.get(table), table, key)
+        typed = _type_matches(model.inferred(table), table, key)
         frames.append(stats[table].select(
             F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
             F.lit("PRIMARY KEY").alias("constraint_type"),
@@ -472,7 +472,8 @@ def check_model_contract(model: Model) -> DataFrame:
         for rel in contract.RELATIONS:
             if rel.child != table:
                 continue
-            typed = (_type_matches(model.get(table), table, rel.child_column)
+            typed = (_type_matches(model.inferred(table), table,
+                                   rel.child_column)
                      and model.get(rel.parent) is not None)
             frames.append(orphan_rows(model, rel).select(
                 F.lit(table).alias("table_name"),
@@ -486,7 +487,7 @@ def check_model_contract(model: Model) -> DataFrame:
 def contract_summary(model: Model) -> DataFrame:
     """Tables present, contract columns present with their declared type,
     and primary and foreign keys that hold."""
-    frames = model.frames()
+    frames = model.inferred_frames()
     tables = sum(1 for f in frames.values() if f is not None)
     columns = sum(1 for t, f in frames.items()
                   for c in contract.COLUMNS[t] if _type_matches(f, t, c))

@@ -35,8 +35,11 @@ class Model:
 
     def __init__(self, spark: SparkSession, base_dir: str,
                  file_names: Mapping[str, str] | None = None,
-                 frames: Mapping[str, DataFrame] | None = None):
+                 frames: Mapping[str, DataFrame] | None = None,
+                 declared: bool = True):
         self.spark = spark
+        self.declared = declared
+        self._inferred: dict[str, DataFrame | None] = {}
         self.base_dir = base_dir.rstrip("/") if base_dir else base_dir
         self.file_names = dict(DEFAULT_FILE_NAMES if file_names is None
                                else file_names)
@@ -55,15 +58,39 @@ class Model:
     def path(self, table: str) -> str:
         return f"{self.base_dir}/{self.file_names.get(table, table)}.parquet"
 
+    def _present(self, table: str) -> bool:
+        path = self.path(table)
+        if path.startswith("/") and not path.startswith("//"):
+            return os.path.exists(path)
+        return _exists(self.spark, path)
+
     def get(self, table: str) -> DataFrame | None:
+        """The table read with its declared schema (no footer inference), or
+        None when missing."""
         if table not in self._frames:
-            path = self.path(table)
-            local = path.startswith("/") and not path.startswith("//")
-            present = os.path.exists(path) if local else _exists(self.spark, path)
-            self._frames[table] = (self.spark.read.parquet(path)
-                                   if present else None)
+            if not self.base_dir or not self._present(table):
+                self._frames[table] = None
+            elif self.declared and table in contract.SCHEMAS:
+                self._frames[table] = (self.spark.read
+                                       .schema(contract.SCHEMAS[table])
+                                       .parquet(self.path(table)))
+            else:
+                self._frames[table] = self.spark.read.parquet(self.path(table))
         return self._frames[table]
 
+    def inferred(self, table: str) -> DataFrame | None:
+        """The table with the columns and types its files really hold, for
+        the checks that compare them with the contract."""
+        if not self.base_dir:
+            return self.get(table)
+        if table not in self._inferred:
+            self._inferred[table] = (self.spark.read.parquet(self.path(table))
+                                     if self._present(table) else None)
+        return self._inferred[table]
+
+    def inferred_frames(self) -> dict[str, DataFrame | None]:
+        return {t: self.inferred(t) for t in contract.TABLES}
+
     def __getitem__(self, table: str) -> DataFrame:
         frame = self.get(table)
         if frame is None:
@@ -84,11 +111,31 @@ class Model:
         if frame is None:
             frame = self[table]
         if table not in self._bounded:
-            self._bounded[table] = (
-                self[table].limit(max_rows + 1).count() <= max_rows)
+            self._bounded[table] = _within_rows(self[table], max_rows)
         return F.broadcast(frame) if self._bounded[table] else frame
 
 
+# Size checks already made in this application, keyed by the checked files.
+_CHECKED: dict[tuple, bool] = {}
+
+
+def _within_rows(table: DataFrame, max_rows: int) -> bool:
+    """Whether ``table`` holds at most ``max_rows`` rows.
+
+    A table read from files is checked once per application and set of
+    files (a rewritten or grown table has other files and is checked
+    again); other frames are checked each time.
+    """
+    files = tuple(sorted(table.inputFiles()))
+    key = (table.sparkSession.sparkContext.applicationId, files, max_rows)
+    if files and key in _CHECKED:
+        return _CHECKED[key]
+    bounded = table.limit(max_rows + 1).count() <= max_rows
+    if files:
+        _CHECKED[key] = bounded
+    return bounded
+
+
 def bounded_broadcast(frame: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``frame`` only when it provably holds at most ``max_rows`` rows.
 
@@ -96,6 +143,6 @@ def bounded_broadcast(frame: DataFrame, max_rows: int) -> DataFrame:
     cheap.  Beyond the bound the frame is returned unhinted and Spark falls
     back to a shuffled sort-merge join.
     """
-    if frame.limit(max_rows + 1).count() <= max_rows:
+    if _within_rows(frame, max_rows):
         return F.broadcast(frame)
     return frame
