@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from cadastra import contract
 from cadastra.contract import Relation
 from cadastra.functions import sketches
+from cadastra.functions.literal import literal_frame
 from cadastra.sources.tables import Model
 
 OK, FAIL = "OK", "FAIL"
@@ -39,7 +40,7 @@ def table_or_empty(model: Model, table: str) -> DataFrame:
     """The table, or an empty frame with the contract schema if it is missing."""
     frame = model.get(table)
     if frame is None:
-        frame = model.spark.createDataFrame([], contract.SCHEMAS[table])
+        frame = literal_frame(model.spark, [], contract.SCHEMAS[table])
     return frame
 
 
@@ -70,42 +71,73 @@ def _trimmed(column: Column) -> Column:
 # Primary-key measures
 
 
-def key_stats(model: Model, table: str) -> DataFrame:
-    """One row of key measures for ``table``.
+_STATS_COLUMNS = ("table_name", "rows", "null_keys", "empty_keys",
+                  "duplicate_keys", "null_values", "surplus_rows",
+                  "duplicated_rows", "repeated_key")
+
+
+def _key_cells(model: Model, table: str) -> DataFrame:
+    """Per row: table tag, exact key as text, trimmed key text ('' for
+    null) and whether the key is empty (null, or blank text)."""
+    frame = table_or_empty(model, table)
+    name = contract.PRIMARY_KEYS[table]
+    key = F.col(name)
+    if _is_text(frame, name):
+        trimmed = _trimmed(key)
+        blank = key.isNull() | (trimmed == F.lit(""))
+    else:
+        trimmed = key.cast("string")
+        blank = key.isNull()
+    return frame.select(F.lit(table).alias("_t"),
+                        key.cast("string").alias("_k"),
+                        F.coalesce(trimmed, F.lit("")).alias("_x"),
+                        blank.alias("_blank"))
+
+
+def all_key_stats(model: Model, tables: Sequence[str] = contract.TABLES
+                  ) -> DataFrame:
+    """One row of key measures per table, in model order.
 
     Columns: ``table_name``, ``rows``, ``null_keys`` (null only),
     ``empty_keys`` (null, or blank text), ``duplicate_keys``,
-    ``null_values``, ``surplus_rows``, ``duplicated_rows``, ``repeated_key``
-    (rows minus distinct values, null counting as a value).
+    ``null_values``, ``surplus_rows``, ``duplicated_rows`` and
+    ``repeated_key`` (rows minus distinct values, null counting as a value).
+
+    All tables share one plan: rows are tagged by table and grouped by exact
+    key (partial aggregation first, so a key held by a third of the rows
+    collapses map-side), then the distinct keys are regrouped by trimmed
+    text, then folded per table.  A zero marker row per table keeps empty
+    tables in the result.
     """
-    frame = table_or_empty(model, table)
-    key = contract.PRIMARY_KEYS[table]
-    text_key = _trimmed(F.col(key))
-    blank = F.col(key).isNull()
-    if _is_text(frame, key):
-        blank = blank | (text_key == F.lit(""))
-    per_value = (frame.select(F.col(key).alias("_k"),
-                              F.coalesce(text_key, F.lit("")).alias("_t"),
-                              blank.alias("_blank"))
-                 .groupBy("_k", "_t", "_blank")
+    tagged = None
+    for table in tables:
+        part = _key_cells(model, table)
+        tagged = part if tagged is None else tagged.unionByName(part)
+    per_value = (tagged.groupBy("_t", "_k", "_x", "_blank")
                  .agg(F.count(F.lit(1)).alias("_n")))
+    markers = literal_frame(
+        model.spark, [(t, None, None, False, 0) for t in tables],
+        T.StructType([T.StructField("_t", T.StringType()),
+                      T.StructField("_k", T.StringType()),
+                      T.StructField("_x", T.StringType()),
+                      T.StructField("_blank", T.BooleanType()),
+                      T.StructField("_n", T.LongType())]))
     n = F.col("_n")
+    real = n > 0
     null_key = F.col("_k").isNull()
-    # Rows with one exact key share one trimmed text, so a second grouping by
-    # the text sees every exact-key group of that text together.
-    per_text = per_value.groupBy("_t").agg(
+    per_text = per_value.unionByName(markers).groupBy("_t", "_x").agg(
         F.sum(n).alias("_m"),
-        F.count(F.lit(1)).alias("_values"),
+        F.count_if(real).alias("_values"),
         F.sum(F.when(null_key, n)).alias("_nulls"),
         F.sum(F.when(F.col("_blank"), n)).alias("_blanks"),
         F.count_if(n > 1).alias("_dup_values"),
         F.sum(F.when(~null_key, n)).alias("_non_null_rows"),
-        F.count_if(~null_key).alias("_non_null_values"))
+        F.count_if(~null_key & real).alias("_non_null_values"))
 
     def total(column: str) -> Column:
         return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
 
-    summary = per_text.agg(
+    summary = per_text.groupBy("_t").agg(
         total("_m").alias("rows"),
         total("_nulls").alias("null_keys"),
         total("_blanks").alias("empty_keys"),
@@ -115,15 +147,17 @@ def key_stats(model: Model, table: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("_m") > 1, F.col("_m"))), F.lit(0))
         .cast("bigint").alias("duplicated_rows"),
         (total("_m") - total("_values")).alias("repeated_key"))
-    return summary.select(F.lit(table).alias("table_name"), "rows",
-                          "null_keys", "empty_keys", "duplicate_keys",
-                          F.col("null_keys").alias("null_values"),
-                          "surplus_rows", "duplicated_rows", "repeated_key")
+    order = F.array_position(F.array(*[F.lit(t) for t in tables]),
+                             F.col("_t"))
+    return (summary.withColumn("_ord", order)
+            .withColumnRenamed("_t", "table_name")
+            .withColumn("null_values", F.col("null_keys"))
+            .orderBy("_ord").select(*_STATS_COLUMNS))
 
 
-def all_key_stats(model: Model) -> DataFrame:
-    return _finish(_ordered_union([key_stats(model, t)
-                                   for t in contract.TABLES]))
+def key_stats(model: Model, table: str) -> DataFrame:
+    """Key measures of one table (see :func:`all_key_stats`)."""
+    return all_key_stats(model, (table,))
 
 
 def check_row_counts(model: Model,
@@ -218,8 +252,10 @@ def approx_distinct_keys(model: Model, p: int = sketches.DEFAULT_PRECISION
             shared[row["_t"]] += int(row["_shared"])
     result = [(t, rows[t], sketches.estimate(ranks[t], p, shared[t]))
               for t in contract.TABLES]
-    return spark.createDataFrame(
-        result, "table_name string, rows bigint, distinct_keys double")
+    return literal_frame(spark, result, T.StructType([
+        T.StructField("table_name", T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("distinct_keys", T.DoubleType())]))
 
 
 # --------------------------------------------------------------------------
@@ -233,8 +269,13 @@ def _parent(model: Model, rel: Relation, column: Column) -> DataFrame:
     return parent
 
 
-def orphan_rows(model: Model, rel: Relation, strict: bool = False) -> DataFrame:
-    """Count of child rows without a parent for one relation (one-row frame).
+def orphan_measures(model: Model, rel: Relation, strict: bool = False
+                    ) -> DataFrame:
+    """One row of orphan measures for one relation.
+
+    Columns: ``orphan_rows`` and ``orphan_values`` (distinct non-null,
+    non-empty orphan values).  The anti-join runs first (map-side against a
+    broadcast dimension), so only orphan rows are aggregated.
 
     Default: a non-null value equal to no parent value is an orphan, and so
     is a null unless the relation is optional.  Strict: values compare after
@@ -248,29 +289,27 @@ def orphan_rows(model: Model, rel: Relation, strict: bool = False) -> DataFrame:
     else:
         value = F.col(rel.child_column)
         parent = _parent(model, rel, F.col(rel.parent_column))
+    text = _is_text(child, rel.child_column)
     anti = (child.select(value.alias("_c"))
             .join(parent, F.col("_c") == F.col("_p"), "left_anti"))
-    counted = F.count(F.lit(1))
-    if rel.optional and not strict:
-        counted = F.count("_c")
-    return anti.agg(counted.cast("bigint").alias("orphan_rows"))
+    per_value = anti.groupBy("_c").agg(F.count(F.lit(1)).alias("_n"))
+    c, n = F.col("_c"), F.col("_n")
+    counted_value = (c.isNotNull() & (c != F.lit(""))) if text else c.isNotNull()
+    nulls_count = not (rel.optional and not strict)
+    rows = F.sum(F.when(c.isNotNull() | F.lit(nulls_count), n))
+    return per_value.agg(
+        F.coalesce(rows, F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.count_if(counted_value).cast("bigint").alias("orphan_values"))
 
 
-def orphan_values(model: Model, rel: Relation) -> DataFrame:
-    """Distinct non-null, non-empty child values without a parent.
+def orphan_rows(model: Model, rel: Relation, strict: bool = False) -> DataFrame:
+    """Count of child rows without a parent for one relation (one row)."""
+    return orphan_measures(model, rel, strict).select("orphan_rows")
 
-    The child values are deduplicated before the anti-join, so a hot value
-    held by many rows travels once.
-    """
-    child = table_or_empty(model, rel.child)
-    value = F.col(rel.child_column)
-    keep = value.isNotNull()
-    if _is_text(child, rel.child_column):
-        keep = keep & (value != F.lit(""))
-    values = child.where(keep).select(value.alias("_c")).distinct()
-    parent = _parent(model, rel, F.col(rel.parent_column))
-    return (values.join(parent, F.col("_c") == F.col("_p"), "left_anti")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("orphan_values")))
+
+def orphan_values(model: Model, rel: Relation) -> DataFrame:
+    """Distinct non-null, non-empty child values without a parent (one row)."""
+    return orphan_measures(model, rel).select("orphan_values")
 
 
 def check_orphan_rows(model: Model, strict: bool = False) -> DataFrame:
@@ -289,22 +328,11 @@ def check_orphan_values(model: Model) -> DataFrame:
 
 
 def orphan_checks_combined(model: Model) -> DataFrame:
-    """Orphan rows (default mode) and orphan values per relation.
-
-    The two one-row counts are stacked and folded by one aggregation, so no
-    join is needed to put them side by side.
-    """
-    frames = []
-    for rel in contract.RELATIONS:
-        rows = orphan_rows(model, rel).select(
-            "orphan_rows", F.lit(None).cast("bigint").alias("orphan_values"))
-        values = orphan_values(model, rel).select(
-            F.lit(None).cast("bigint").alias("orphan_rows"), "orphan_values")
-        frames.append(rows.unionByName(values).agg(
-            F.max("orphan_rows").alias("orphan_rows"),
-            F.max("orphan_values").alias("orphan_values")).select(
-            F.lit(rel.name).alias("check_name"), "orphan_rows",
-            "orphan_values"))
+    """Orphan rows (default mode) and orphan values per relation, both from
+    one anti-join per relation."""
+    frames = [orphan_measures(model, rel).select(
+        F.lit(rel.name).alias("check_name"), "orphan_rows", "orphan_values")
+        for rel in contract.RELATIONS]
     return _finish(_ordered_union(frames))
 
 
@@ -428,8 +456,9 @@ def sensitive_columns(spark: SparkSession, frames: dict[str, DataFrame | None],
     """Columns whose lower-cased name contains any pattern; values unread."""
     names = [(table, column) for table, frame in frames.items()
              if frame is not None for column in frame.columns]
-    schema = "table_name string, column_name string"
-    listing = spark.createDataFrame(names, schema)
+    schema = T.StructType([T.StructField("table_name", T.StringType()),
+                           T.StructField("column_name", T.StringType())])
+    listing = literal_frame(spark, names, schema)
     hit = F.lit(False)
     for pattern in patterns:
         hit = hit | F.lower(F.col("column_name")).contains(pattern.lower())
@@ -459,7 +488,8 @@ def check_model_contract(model: Model) -> DataFrame:
     in the default sense.
     """
     frames = []
-    stats = {t: key_stats(model, t) for t in contract.TABLES}
+    every = all_key_stats(model)
+    stats = {t: every.where(F.col("table_name") == t) for t in contract.TABLES}
     for table in contract.TABLES:
         key = contract.PRIMARY_KEYS[table]
         typed = _type_matches(model.inferred(table), table, key)

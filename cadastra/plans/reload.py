@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadastra import contract
+from cadastra.functions.literal import literal_frame
 from cadastra.operators import quality as Q
 from cadastra.plans.validation import ValidationError
 from cadastra.session import shared_dir
@@ -102,6 +104,9 @@ def append_extract(spark: SparkSession, loaded_dir: str, extract: Model
         after = spark.read.parquet(loaded.path(table)).count()
         rows.append((table, before[table], added[table], after,
                      Q.OK if after == before[table] + added[table] else Q.FAIL))
-    return spark.createDataFrame(
-        rows, "table_name string, rows_before bigint, rows_appended bigint, "
-              "rows_after bigint, status string")
+    return literal_frame(spark, rows, T.StructType([
+        T.StructField("table_name", T.StringType()),
+        T.StructField("rows_before", T.LongType()),
+        T.StructField("rows_appended", T.LongType()),
+        T.StructField("rows_after", T.LongType()),
+        T.StructField("status", T.StringType())]))

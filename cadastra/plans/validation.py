@@ -125,8 +125,9 @@ def validate_gate(model: Model) -> DataFrame:
     ``orphan_values``.  No row means the model may be published.
     """
     parts = []
+    every = Q.all_key_stats(model)
     for table in contract.TABLES:
-        stats = Q.key_stats(model, table)
+        stats = every.where(F.col("table_name") == table)
         key = contract.PRIMARY_KEYS[table]
         for rule, measure in (("empty_key", "empty_keys"),
                               ("repeated_key", "repeated_key")):

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadastra.functions.literal import literal_frame
 from cadastra.operators import normalise as N
 from cadastra.sources import raw as R
 from cadastra.streaming import stream_source
@@ -69,8 +70,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, commune: DataFrame,
         T.StructField("kept", T.LongType()),
         T.StructField("rejected", T.LongType()),
         T.StructField("last_row", T.LongType())])
-    spark.createDataFrame(
-        [(batch_id, kept_count, int(stats["lines"]) - kept_count,
+    literal_frame(
+        spark, [(batch_id, kept_count, int(stats["lines"]) - kept_count,
           stats["last_row"] if stats["last_row"] is not None else last)],
         schema).coalesce(1).write.mode("overwrite").parquet(
         f"{sink}/{PROGRESS}/batch={batch_id}")
