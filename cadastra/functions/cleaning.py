@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 # Words that mean "missing" in the raw extracts, compared case-insensitively.
 NULL_WORDS = ("nan", "none", "nat")
 
-# Edge white space of any Unicode kind, including the no-break space.
-_EDGE_SPACE = r"(?U)^[\s\p{Z}\x{1C}-\x{1F}\x{85}]+|[\s\p{Z}\x{1C}-\x{1F}\x{85}]+$"
+# White space of any Unicode kind (every character Python's str.isspace
+# accepts, the no-break space included), trimmed from both ends of a cell.
+WHITE_SPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 
 # Fallback labels of the property types, by type code.
 TYPE_LABELS = {
@@ -31,7 +32,7 @@ def _col(value) -> Column:
 
 def strip_space(value) -> Column:
     """Remove leading and trailing white space of any Unicode kind."""
-    return F.regexp_replace(_col(value), _EDGE_SPACE, "")
+    return F.btrim(_col(value), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(value) -> Column:
@@ -87,18 +88,16 @@ def clean_date(value) -> Column:
     numbers included, gives null.
     """
     text = clean_text(value)
-    iso = F.regexp_extract(
-        text, r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})([ T][0-9]{1,2}:[0-9]{2}"
-              r"(:[0-9]{2}(\.[0-9]+)?)?)?$", 1)
-    slash = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-    a = F.regexp_extract(text, slash, 1)
-    b = F.regexp_extract(text, slash, 2)
-    y = F.regexp_extract(text, slash, 3)
+    iso = text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+                     r"([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$")
+    slash = text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
+    day_part = F.split(text, "[ T]").getItem(0)
+    parts = F.split(text, "/")
+    a, b, y = parts.getItem(0), parts.getItem(1), parts.getItem(2)
     month_first = F.try_to_date(F.concat_ws("-", y, a, b), "yyyy-M-d")
     day_first = F.try_to_date(F.concat_ws("-", y, b, a), "yyyy-M-d")
-    parsed_iso = F.try_to_date(iso, "yyyy-M-d")
-    return (F.when(iso != F.lit(""), parsed_iso)
-            .when(y != F.lit(""), F.coalesce(month_first, day_first)))
+    return (F.when(iso, F.try_to_date(day_part, "yyyy-M-d"))
+            .when(slash, F.coalesce(month_first, day_first)))
 
 
 def commune_key(department, commune) -> Column:

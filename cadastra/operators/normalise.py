@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 from cadastra.functions import cleaning as C
 from cadastra.sources.raw import ROW
 
-# Sale lines are numbered within source_row ranges of this width; each range
-# is one window partition and its size bounds one task's sort.
-ID_BUCKET_ROWS = 1 << 20
+# Sale lines are numbered within source_row ranges; each range is one window
+# partition, so its width bounds one task's sort.  The width is chosen from
+# the largest source_row and the cluster's parallelism, within these bounds
+# (the upper one keeps a task's sort to a few million narrow rows, the count
+# of ranges keeps the broadcast table of range offsets small).
+MIN_BUCKET_ROWS = 1 << 10
+MAX_BUCKET_ROWS = 1 << 22
+RANGES_PER_CORE = 4
 
 
 def _first_by_row(frame: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -107,12 +112,15 @@ def rejected_sales(dvf: DataFrame, commune: DataFrame) -> DataFrame:
         F.broadcast(commune.select("id_commune")), "id_commune", "left_anti")
 
 
-def dim_property_type(kept: DataFrame) -> DataFrame:
+def dim_property_type(lines: DataFrame) -> DataFrame:
     """One row per type code; the greatest label in code-point order wins,
-    an empty one falls back to the fixed label of the code."""
-    frame = kept.select(
-        C.clean_integer("code_type_local").alias("code_type_local"),
-        F.coalesce(C.clean_text("type_local"), F.lit("")).alias("_label"))
+    an empty one falls back to the fixed label of the code.
+
+    ``lines`` are cleaned sale lines (see :func:`clean_sale_lines`).
+    """
+    frame = lines.select(
+        "code_type_local",
+        F.coalesce(F.col("libelle_type_local"), F.lit("")).alias("_label"))
     return (frame.where(F.col("code_type_local").isNotNull())
             .groupBy("code_type_local").agg(F.max("_label").alias("_label"))
             .select("code_type_local",
@@ -121,8 +129,16 @@ def dim_property_type(kept: DataFrame) -> DataFrame:
             .orderBy("code_type_local"))
 
 
+def bucket_width(frame: DataFrame) -> int:
+    """Width of the ``source_row`` ranges used to number ``frame``."""
+    top = frame.agg(F.max(ROW)).first()[0] or 0
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    width = -(-int(top) // max(1, cores * RANGES_PER_CORE))
+    return max(MIN_BUCKET_ROWS, min(MAX_BUCKET_ROWS, width))
+
+
 def number_rows(frame: DataFrame, id_column: str = "id_vente",
-                bucket_rows: int = ID_BUCKET_ROWS) -> DataFrame:
+                bucket_rows: int | None = None) -> DataFrame:
     """Number rows 1..N by ``source_row`` without gaps, in parallel.
 
     Rows are grouped into fixed ``source_row`` ranges; the per-range counts
@@ -130,8 +146,9 @@ def number_rows(frame: DataFrame, id_column: str = "id_vente",
     rows are numbered within their range.  No step sorts all rows in one
     task and nothing is collected.
     """
+    width = bucket_rows or bucket_width(frame)
     bucketed = frame.withColumn("_bucket",
-                                F.floor(F.col(ROW) / F.lit(bucket_rows)))
+                                F.floor(F.col(ROW) / F.lit(width)))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_bucket",
@@ -145,11 +162,11 @@ def number_rows(frame: DataFrame, id_column: str = "id_vente",
             .drop("_bucket", "_offset"))
 
 
-def fact_property(numbered: DataFrame, id_column: str = "id_vente"
-                  ) -> DataFrame:
-    """Property rows of numbered kept sale lines, sorted by id."""
-    return numbered.select(
-        F.col(id_column).alias("id_bien"), "id_commune",
+def clean_sale_lines(kept: DataFrame) -> DataFrame:
+    """Every cleaned column the property, sale and type tables need, computed
+    line by line in the scan tasks (before any numbering shuffle)."""
+    return kept.select(
+        ROW, "id_commune",
         C.clean_integer("no_voie").alias("numero_voie"),
         C.clean_text("btq").alias("btq"),
         C.clean_text("type_de_voie").alias("type_voie"),
@@ -160,16 +177,30 @@ def fact_property(numbered: DataFrame, id_column: str = "id_vente"
         C.clean_integer("nombre_pieces_principales")
         .alias("nombre_pieces_principales"),
         C.clean_integer("code_type_local").alias("code_type_local"),
-    ).orderBy("id_bien")
-
-
-def fact_sale(numbered: DataFrame, id_column: str = "id_vente") -> DataFrame:
-    """Sale rows of numbered kept sale lines (``id_vente = id_bien``)."""
-    return numbered.select(
-        F.col(id_column).alias("id_vente"), F.col(id_column).alias("id_bien"),
+        C.clean_text("type_local").alias("libelle_type_local"),
         C.clean_integer("no_disposition").alias("numero_disposition"),
         C.clean_date("date_mutation").alias("date_mutation"),
         C.clean_text("nature_mutation").alias("nature_mutation"),
         C.clean_decimal("valeur_fonciere", 14).alias("valeur_fonciere"),
-        C.clean_integer("nombre_de_lots").alias("nombre_lots"),
-    ).orderBy("id_vente")
+        C.clean_integer("nombre_de_lots").alias("nombre_lots"))
+
+
+PROPERTY_COLUMNS = ("id_commune", "numero_voie", "btq", "type_voie", "voie",
+                    "code_postal", "surface_carrez", "surface_reelle_bati",
+                    "nombre_pieces_principales", "code_type_local")
+SALE_COLUMNS = ("numero_disposition", "date_mutation", "nature_mutation",
+                "valeur_fonciere", "nombre_lots")
+
+
+def fact_property(numbered: DataFrame, id_column: str = "id_vente"
+                  ) -> DataFrame:
+    """Property rows of numbered, cleaned sale lines, sorted by id."""
+    return numbered.select(F.col(id_column).alias("id_bien"),
+                           *PROPERTY_COLUMNS).orderBy("id_bien")
+
+
+def fact_sale(numbered: DataFrame, id_column: str = "id_vente") -> DataFrame:
+    """Sale rows of numbered, cleaned sale lines (``id_vente = id_bien``)."""
+    return numbered.select(F.col(id_column).alias("id_vente"),
+                           F.col(id_column).alias("id_bien"),
+                           *SALE_COLUMNS).orderBy("id_vente")

@@ -45,7 +45,7 @@ def build_model(sources: Mapping[str, DataFrame],
     dvf = R.buyer_free_sales(sources["dvf"])
     geo = sources["geography"]
     commune = N.dim_commune(geo)
-    kept = N.kept_sales(dvf, commune)
+    kept = N.clean_sale_lines(N.kept_sales(dvf, commune))
     numbered = N.number_rows(kept)
     if stage:
         shared_dir(numbered.sparkSession)
@@ -193,7 +193,7 @@ def _kept(spark, data_dir):
 
 
 def dim_property_type_build_job(spark, data_dir):
-    return N.dim_property_type(_kept(spark, data_dir))
+    return N.dim_property_type(N.clean_sale_lines(_kept(spark, data_dir)))
 
 
 def sale_surrogate_ids_job(spark, data_dir):
@@ -202,11 +202,13 @@ def sale_surrogate_ids_job(spark, data_dir):
 
 
 def fact_property_build_job(spark, data_dir):
-    return N.fact_property(N.number_rows(_kept(spark, data_dir)))
+    return N.fact_property(
+        N.number_rows(N.clean_sale_lines(_kept(spark, data_dir))))
 
 
 def fact_sale_build_job(spark, data_dir):
-    return N.fact_sale(N.number_rows(_kept(spark, data_dir)))
+    return N.fact_sale(
+        N.number_rows(N.clean_sale_lines(_kept(spark, data_dir))))
 
 
 def prepare_clean_model_job(spark, data_dir):

@@ -77,6 +77,16 @@ def check_append(loaded: Model, appended: dict[str, DataFrame]) -> DataFrame:
     return stacked.where(F.col("violations") > 0)
 
 
+def _counts(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several tables in one job."""
+    parts = [frames[t].agg(F.count(F.lit(1)).alias("n"))
+             .select(F.lit(t).alias("t"), "n") for t in contract.TABLES]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    return {r["t"]: int(r["n"]) for r in stacked.collect()}
+
+
 def append_extract(spark: SparkSession, loaded_dir: str, extract: Model
                    ) -> DataFrame:
     """Append ``extract`` to the model stored as ``{loaded_dir}/{table}``.
@@ -95,15 +105,15 @@ def append_extract(spark: SparkSession, loaded_dir: str, extract: Model
         first = problems[0]
         raise ValidationError(f"{first['rule']} in {first['table_name']}: "
                               f"{first['violations']} violation(s)")
-    before = {t: loaded[t].count() for t in contract.TABLES}
-    added = {t: appended[t].count() for t in contract.TABLES}
+    before = _counts(loaded.frames())
+    added = _counts(appended)
     for table in contract.TABLES:
         appended[table].write.mode("append").parquet(loaded.path(table))
-    rows = []
-    for table in contract.TABLES:
-        after = spark.read.parquet(loaded.path(table)).count()
-        rows.append((table, before[table], added[table], after,
-                     Q.OK if after == before[table] + added[table] else Q.FAIL))
+    after = _counts({t: spark.read.parquet(loaded.path(t))
+                     for t in contract.TABLES})
+    rows = [(t, before[t], added[t], after[t],
+             Q.OK if after[t] == before[t] + added[t] else Q.FAIL)
+            for t in contract.TABLES]
     return literal_frame(spark, rows, T.StructType([
         T.StructField("table_name", T.StringType()),
         T.StructField("rows_before", T.LongType()),

@@ -45,9 +45,23 @@ def read_text_table(spark: SparkSession, path: str) -> DataFrame:
                  .option("multiLine", True).option("escape", '"').csv(path))
     else:
         frame = spark.read.parquet(path)
-    return frame.select(*[
+    frame = frame.select(*[
         F.col(c).cast("bigint").alias(c) if c == ROW
         else F.col(c).cast("string").alias(c) for c in frame.columns])
+    return spread(frame)
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Spread a frame that arrives in fewer partitions than there are cores.
+
+    Line-by-line cleaning is CPU-bound; an extract stored as one file with
+    one row group would otherwise be cleaned by a single task.  Large
+    extracts arrive in many partitions and are left as they are.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < cores:
+        return frame.repartition(cores)
+    return frame
 
 
 def require_columns(frame: DataFrame, columns, source_name: str) -> None:

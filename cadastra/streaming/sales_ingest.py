@@ -55,7 +55,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, commune: DataFrame,
             f"batch {batch_id} starts at source_row {first_row}, "
             f"not after {last}")
     dvf = R.buyer_free_sales(lines)
-    kept = N.kept_sales(dvf, commune)
+    kept = N.clean_sale_lines(N.kept_sales(dvf, commune))
     numbered = N.number_rows(kept).withColumn(
         "id_vente", F.col("id_vente") + F.lit(offset)).checkpoint(eager=True)
     part = f"batch={batch_id}"

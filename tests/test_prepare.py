@@ -1,5 +1,6 @@
 import pytest
 
+from cadastra.functions import cleaning as C
 from cadastra.operators import normalise as N
 from cadastra.plans import prepare as P
 from cadastra.plans import reference_sql
@@ -38,10 +39,12 @@ def test_first_source_row_wins(spark):
 
 
 def test_property_type_greatest_label(spark):
-    kept = spark.createDataFrame(
+    raw = spark.createDataFrame(
         [("1", None), ("1", "Maison"), ("1", "Villa"), ("3", " "), ("9", None), ("x", "Y")],
         "code_type_local string, type_local string")
-    rows = [tuple(r) for r in N.dim_property_type(kept).collect()]
+    lines = raw.select(C.clean_integer("code_type_local").alias("code_type_local"),
+                       C.clean_text("type_local").alias("libelle_type_local"))
+    rows = [tuple(r) for r in N.dim_property_type(lines).collect()]
     assert rows == [(1, "Villa"), (3, "Dépendance"), (9, "Non renseigné")]
 
 
@@ -49,7 +52,7 @@ def test_ids_gap_free_under_any_partitioning(spark):
     rows = spark.range(1, 5000).selectExpr("id * 3 AS source_row") \
         .where("source_row % 7 <> 0")
     expected = [r[0] for r in rows.orderBy("source_row").collect()]
-    for parts, bucket in ((1, 1 << 20), (9, 64), (4, 1000)):
+    for parts, bucket in ((1, 1 << 20), (9, 64), (4, 1000), (3, None)):
         numbered = N.number_rows(rows.repartition(parts), bucket_rows=bucket)
         got = numbered.orderBy("source_row").collect()
         assert [r["source_row"] for r in got] == expected
