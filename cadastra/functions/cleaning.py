@@ -38,17 +38,24 @@ def strip_space(value) -> Column:
 def blank_to_null(value) -> Column:
     """Trim, then turn an empty cell or a null word (any case) into null.
 
-    Other text is returned unchanged, including a trailing ``.0``.
+    Other text is returned unchanged, including a trailing ``.0``.  The
+    length test comes first so most cells skip the case folding.
     """
     text = strip_space(value)
-    return F.when((text == F.lit("")) | F.lower(text).isin(*NULL_WORDS),
-                  F.lit(None).cast("string")).otherwise(text)
+    short = F.char_length(text) <= F.lit(max(len(w) for w in NULL_WORDS))
+    missing = (text == F.lit("")) | (short & F.lower(text).isin(*NULL_WORDS))
+    return F.when(missing, F.lit(None).cast("string")).otherwise(text)
 
 
 def clean_text(value) -> Column:
     """Trim, null out blanks and null words, and drop ``.0`` after plain
-    ASCII digits (``12.0`` gives ``12``; ``12.00`` and ``-1.0`` stay)."""
-    return F.regexp_replace(blank_to_null(value), r"^([0-9]+)\.0$", "$1")
+    ASCII digits (``12.0`` gives ``12``; ``12.00`` and ``-1.0`` stay).
+
+    Only cells ending in ``.0`` reach the pattern test.
+    """
+    text = blank_to_null(value)
+    whole = text.endswith(".0") & text.rlike(r"^[0-9]+\.0$")
+    return F.when(whole, F.substring_index(text, ".", 1)).otherwise(text)
 
 
 def clean_code(value, width: int) -> Column:

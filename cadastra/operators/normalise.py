@@ -1,5 +1,9 @@
 """From cleaned raw extracts to the seven model tables.
 
+The builders return unordered tables; :func:`in_key_order` sorts one for
+output (dimensions by key, facts by id), so checks that only aggregate never
+pay for a global sort.
+
 First-row-wins deduplication uses ``min_by(..., source_row)`` inside a
 grouped aggregation, so it is exact whatever the partitioning and it
 combines map-side (a region or a department holds thousands of rows).
@@ -10,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadastra import contract
 from cadastra.functions import cleaning as C
 from cadastra.sources.raw import ROW
 
@@ -23,6 +28,11 @@ MAX_BUCKET_ROWS = 1 << 22
 RANGES_PER_CORE = 4
 
 
+def in_key_order(table: str, frame: DataFrame) -> DataFrame:
+    """``frame`` sorted by the primary key of model table ``table``."""
+    return frame.orderBy(F.col(contract.PRIMARY_KEYS[table]).asc_nulls_first())
+
+
 def _first_by_row(frame: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """One row per non-null ``key``: ``columns`` of the smallest source_row."""
     first = F.min_by(F.struct(*columns), F.col(ROW)).alias("_first")
@@ -35,8 +45,7 @@ def dim_region(geo: DataFrame) -> DataFrame:
     """Regions: reg_code cleaned at width 2, the first row's name untouched."""
     frame = geo.select(ROW, C.clean_code("reg_code", 2).alias("code_region"),
                        F.col("reg_nom").alias("nom_region"))
-    return _first_by_row(frame, "code_region", ["nom_region"]) \
-        .orderBy("code_region")
+    return _first_by_row(frame, "code_region", ["nom_region"])
 
 
 def dim_departement(geo: DataFrame) -> DataFrame:
@@ -46,8 +55,7 @@ def dim_departement(geo: DataFrame) -> DataFrame:
                        F.col("dep_nom").alias("nom_departement"),
                        C.clean_code("reg_code", 2).alias("code_region"))
     return _first_by_row(frame, "code_departement",
-                         ["nom_departement", "code_region"]) \
-        .orderBy("code_departement")
+                         ["nom_departement", "code_region"])
 
 
 def dim_commune(geo: DataFrame) -> DataFrame:
@@ -60,7 +68,7 @@ def dim_commune(geo: DataFrame) -> DataFrame:
                           ["code_departement", "nom_commune"])
     return first.select("id_commune", "code_departement",
                         C.last_three("id_commune").alias("code_commune"),
-                        "nom_commune").orderBy("id_commune")
+                        "nom_commune")
 
 
 def dim_population(population: DataFrame, commune: DataFrame) -> DataFrame:
@@ -78,7 +86,7 @@ def dim_population(population: DataFrame, commune: DataFrame) -> DataFrame:
                        "id_commune", "left_semi")
     return _first_by_row(known, "id_commune",
                          ["population_municipale", "population_comptee_a_part",
-                          "population_totale"]).orderBy("id_commune")
+                          "population_totale"])
 
 
 def with_commune_key(dvf: DataFrame) -> DataFrame:
@@ -125,8 +133,7 @@ def dim_property_type(lines: DataFrame) -> DataFrame:
             .groupBy("code_type_local").agg(F.max("_label").alias("_label"))
             .select("code_type_local",
                     C.type_label("code_type_local", "_label")
-                    .alias("libelle_type_local"))
-            .orderBy("code_type_local"))
+                    .alias("libelle_type_local")))
 
 
 def bucket_width(frame: DataFrame) -> int:
@@ -196,11 +203,11 @@ def fact_property(numbered: DataFrame, id_column: str = "id_vente"
                   ) -> DataFrame:
     """Property rows of numbered, cleaned sale lines, sorted by id."""
     return numbered.select(F.col(id_column).alias("id_bien"),
-                           *PROPERTY_COLUMNS).orderBy("id_bien")
+                           *PROPERTY_COLUMNS)
 
 
 def fact_sale(numbered: DataFrame, id_column: str = "id_vente") -> DataFrame:
     """Sale rows of numbered, cleaned sale lines (``id_vente = id_bien``)."""
     return numbered.select(F.col(id_column).alias("id_vente"),
                            F.col(id_column).alias("id_bien"),
-                           *SALE_COLUMNS).orderBy("id_vente")
+                           *SALE_COLUMNS)

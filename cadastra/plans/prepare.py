@@ -39,16 +39,21 @@ def build_model(sources: Mapping[str, DataFrame],
                 stage: bool = True) -> PreparedModel:
     """Derive the seven tables from ingested extracts (see ``raw.ingest``).
 
-    With ``stage`` the numbered sale lines are checkpointed to the shared
-    folder, cutting the lineage that every later action would replay.
+    With ``stage`` the cleaned sale lines, then the numbered ones, are
+    checkpointed to the shared folder, cutting the lineage (scan, cleaning,
+    numbering shuffles) that every later action would otherwise replay.
     """
     dvf = R.buyer_free_sales(sources["dvf"])
     geo = sources["geography"]
     commune = N.dim_commune(geo)
+    if stage:
+        shared_dir(dvf.sparkSession)
+        commune = commune.checkpoint(eager=True)
     kept = N.clean_sale_lines(N.kept_sales(dvf, commune))
+    if stage:
+        kept = kept.checkpoint(eager=True)
     numbered = N.number_rows(kept)
     if stage:
-        shared_dir(numbered.sparkSession)
         numbered = numbered.checkpoint(eager=True)
     tables = {
         "region": N.dim_region(geo),
@@ -59,6 +64,12 @@ def build_model(sources: Mapping[str, DataFrame],
         "bien": N.fact_property(numbered),
         "vente": N.fact_sale(numbered),
     }
+    if stage:
+        # The dimensions are small; staging them keeps the gate and the
+        # writes from re-deriving them from the geography each time.
+        for table in ("region", "departement", "population_commune",
+                      "type_local"):
+            tables[table] = tables[table].checkpoint(eager=True)
     return PreparedModel(tables, N.rejected_sales(dvf, commune))
 
 
@@ -66,8 +77,8 @@ def write_model(prepared: PreparedModel, out_dir: str) -> None:
     """Write each table as Parquet below ``out_dir`` (dimensions sorted by
     key, facts by id, as built)."""
     for table in contract.TABLES:
-        prepared.tables[table].write.mode("errorifexists").parquet(
-            f"{out_dir.rstrip('/')}/{table}.parquet")
+        N.in_key_order(table, prepared.tables[table]).write.mode(
+            "errorifexists").parquet(f"{out_dir.rstrip('/')}/{table}.parquet")
 
 
 def prepare_clean_model(spark: SparkSession, paths: Mapping[str, str],
@@ -163,21 +174,25 @@ def commune_key_build_job(spark, data_dir):
 
 
 def dim_region_build_job(spark, data_dir):
-    return N.dim_region(_raw(spark, data_dir)["geography"])
+    geo = _raw(spark, data_dir)["geography"]
+    return N.in_key_order("region", N.dim_region(geo))
 
 
 def dim_departement_build_job(spark, data_dir):
-    return N.dim_departement(_raw(spark, data_dir)["geography"])
+    geo = _raw(spark, data_dir)["geography"]
+    return N.in_key_order("departement", N.dim_departement(geo))
 
 
 def dim_commune_build_job(spark, data_dir):
-    return N.dim_commune(_raw(spark, data_dir)["geography"])
+    geo = _raw(spark, data_dir)["geography"]
+    return N.in_key_order("commune", N.dim_commune(geo))
 
 
 def dim_population_build_job(spark, data_dir):
     sources = _raw(spark, data_dir)
-    return N.dim_population(sources["population"],
-                            N.dim_commune(sources["geography"]))
+    population = N.dim_population(sources["population"],
+                                  N.dim_commune(sources["geography"]))
+    return N.in_key_order("population_commune", population)
 
 
 def known_commune_filter_job(spark, data_dir):
@@ -193,7 +208,8 @@ def _kept(spark, data_dir):
 
 
 def dim_property_type_build_job(spark, data_dir):
-    return N.dim_property_type(N.clean_sale_lines(_kept(spark, data_dir)))
+    lines = N.clean_sale_lines(_kept(spark, data_dir))
+    return N.in_key_order("type_local", N.dim_property_type(lines))
 
 
 def sale_surrogate_ids_job(spark, data_dir):
@@ -202,13 +218,13 @@ def sale_surrogate_ids_job(spark, data_dir):
 
 
 def fact_property_build_job(spark, data_dir):
-    return N.fact_property(
-        N.number_rows(N.clean_sale_lines(_kept(spark, data_dir))))
+    return N.in_key_order("bien", N.fact_property(
+        N.number_rows(N.clean_sale_lines(_kept(spark, data_dir)))))
 
 
 def fact_sale_build_job(spark, data_dir):
-    return N.fact_sale(
-        N.number_rows(N.clean_sale_lines(_kept(spark, data_dir))))
+    return N.in_key_order("vente", N.fact_sale(
+        N.number_rows(N.clean_sale_lines(_kept(spark, data_dir)))))
 
 
 def prepare_clean_model_job(spark, data_dir):

@@ -48,7 +48,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, commune: DataFrame,
     """Number and append one micro-batch of raw sale lines."""
     spark = batch.sparkSession
     offset, last = _committed(spark, sink, batch_id)
-    lines = R.drop_empty_rows(batch)
+    lines = R.spread(R.drop_empty_rows(batch))
     first_row = lines.agg(F.min(R.ROW)).collect()[0][0]
     if first_row is not None and last is not None and first_row <= last:
         raise OutOfOrderError(
