@@ -110,15 +110,19 @@ def write_sale_layout(vente: DataFrame, path: str,
 
     Range partitioning on (month, value) spreads every month over several
     tasks, so a busy month is never one task, and each file covers a narrow
-    value range whose Parquet statistics let value filters skip files.
-    Returns the rows per month read back from the written table.
+    value range whose Parquet statistics let value filters skip files.  A
+    per-row position breaks ties in the range key, so a value (or a group of
+    identical rows) held by a third of the table is still split.  Returns the
+    rows per month read back from the written table.
     """
     spark = vente.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid = (vente.withColumn("sale_month",
                              F.date_format("date_mutation", "yyyy-MM"))
-            .repartitionByRange(n, "sale_month", "valeur_fonciere")
-            .sortWithinPartitions("sale_month", "valeur_fonciere"))
+            .withColumn("_row", F.monotonically_increasing_id())
+            .repartitionByRange(n, "sale_month", "valeur_fonciere", "_row")
+            .sortWithinPartitions("sale_month", "valeur_fonciere", "_row")
+            .drop("_row"))
     laid.write.mode("errorifexists").partitionBy("sale_month").parquet(path)
     return (spark.read.parquet(path).groupBy("sale_month")
             .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))

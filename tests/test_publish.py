@@ -79,3 +79,25 @@ def test_restrict_delete(spark):
         {"bien_rows": (bien, "id_commune"), "population_rows": (pop, "id_commune")})
     assert blocked.count() == 0
     assert sorted(r[0] for r in remaining.collect()) == ["2B001", "75056"]
+
+
+def test_layout_splits_a_hot_group_of_copies(spark, scratch):
+    import datetime as dt
+    import os
+    from decimal import Decimal
+    copy = (1, 1, 1, dt.date(2020, 2, 3), "Vente", Decimal("100.00"), 1)
+    others = [(i, i, 1, dt.date(2020, 2, 1 + i % 27), "Vente", Decimal(i), 1)
+              for i in range(2, 401)]
+    vente = spark.createDataFrame([copy] * 200 + others, contract.SCHEMAS["vente"])
+    months = P.write_sale_layout(vente, f"{scratch}/layout", partitions=6).collect()
+    assert [tuple(r) for r in months] == [("2020-02", 599)]
+    folder = f"{scratch}/layout/sale_month=2020-02"
+    parts = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+    assert len(parts) >= 3
+    ranges = []
+    for name in sorted(parts):
+        values = [r[0] for r in spark.read.parquet(f"{folder}/{name}")
+                  .select("valeur_fonciere").collect()]
+        assert values == sorted(values)
+        ranges.append((values[0], values[-1]))
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
