@@ -78,6 +78,36 @@ def _with_geo(model: Model, frame: DataFrame, level: str,
     return joined
 
 
+def _named(model: Model, table: str, code: str, name: str) -> DataFrame:
+    """Distinct (code, name) pairs of a dimension with the number of rows
+    carrying each, for attaching names after aggregation; multiplying an
+    additive measure by that number gives what an inner join of every
+    dimension row would give."""
+    dim = model[table].select(code, name)
+    return model.small(table, dim.groupBy(code, name)
+                       .agg(F.count(F.lit(1)).alias("_copies")))
+
+
+def _with_parent_code(model: Model, frame: DataFrame, level: str) -> DataFrame:
+    """Join ``frame`` (with ``id_commune``) to its commune and, for
+    ``level='region'``, its department's region code; keep only rows whose
+    top-level code exists in the dimension (a broadcast semi-join, so names
+    are attached after aggregation and never travel through the shuffle)."""
+    commune = model["commune"].select("id_commune", "code_departement")
+    joined = frame.join(model.small("commune", commune), "id_commune")
+    if level == "region":
+        departement = model["departement"].select("code_departement",
+                                                  "code_region")
+        joined = joined.join(model.small("departement", departement),
+                             "code_departement")
+        codes = model["region"].select("code_region")
+        return joined.join(model.small("region", codes), "code_region",
+                           "left_semi")
+    codes = model["departement"].select("code_departement")
+    return joined.join(model.small("departement", codes), "code_departement",
+                       "left_semi")
+
+
 # --------------------------------------------------------------------------
 # Counts of apartment sales
 
@@ -102,16 +132,21 @@ def apartment_sales_by_region(model: Model, label: str = APARTMENT,
     """Sales of type ``label`` in [start, end] per region, largest first."""
     bien = (model["bien"].select("id_bien", "id_commune", "code_type_local")
             .join(_types(model, label), "code_type_local"))
-    bien = (_with_geo(model, bien, "region")
-            .select("id_bien", "code_region", "nom_region"))
+    bien = (_with_parent_code(model, bien, "region")
+            .select("id_bien", "code_region"))
     vente = (model["vente"]
              .where(F.col("date_mutation").between(_date(start), _date(end)))
              .select("id_bien"))
-    counts = (vente.join(bien, "id_bien")
-              .groupBy("code_region", "nom_region")
-              .agg(F.count(F.lit(1)).alias("nombre_ventes_appartements")))
+    counts = (vente.join(bien, "id_bien").groupBy("code_region")
+              .agg(F.count(F.lit(1)).alias("_n"))
+              .join(_named(model, "region", "code_region", "nom_region"),
+                    "code_region")
+              .select("code_region", "nom_region",
+                      (F.col("_n") * F.col("_copies"))
+                      .alias("nombre_ventes_appartements")))
     return (counts.orderBy(F.col("nombre_ventes_appartements").desc(),
-                           F.col("code_region").asc())
+                           F.col("code_region").asc(),
+                           F.col("nom_region").asc_nulls_first())
             .select("nom_region", "nombre_ventes_appartements"))
 
 
@@ -163,17 +198,19 @@ def _price_sums():
 def top_departments_price_m2(model: Model, k: int = 10) -> DataFrame:
     """The ``k`` departments with the highest price per m² over priced sales
     of every type, ties broken by department code."""
-    bien = _with_geo(model, _priced_bien(model).select(
+    bien = _with_parent_code(model, _priced_bien(model).select(
         "id_bien", "id_commune", "surface_reelle_bati"), "departement")
-    bien = bien.select("id_bien", "surface_reelle_bati", "code_departement",
-                       "nom_departement")
+    bien = bien.select("id_bien", "surface_reelle_bati", "code_departement")
     grouped = (_priced_sales(model).join(bien, "id_bien")
-               .groupBy("code_departement", "nom_departement")
+               .groupBy("code_departement")
                .agg(*_price_sums())
                .withColumn("prix_moyen_m2",
-                           ratio_round2("_sum_value", "_sum_area")))
+                           ratio_round2("_sum_value", "_sum_area"))
+               .join(_named(model, "departement", "code_departement",
+                            "nom_departement"), "code_departement"))
     return (grouped.orderBy(F.col("prix_moyen_m2").desc(),
-                            F.col("code_departement").asc())
+                            F.col("code_departement").asc(),
+                            F.col("nom_departement").asc_nulls_first())
             .limit(k)
             .select("code_departement", "nom_departement", "prix_moyen_m2"))
 
@@ -267,16 +304,19 @@ def region_rank_large_flats(model: Model, label: str = APARTMENT,
             .select("id_bien", "id_commune", "code_type_local",
                     "surface_reelle_bati")
             .join(_types(model, label), "code_type_local"))
-    bien = (_with_geo(model, bien, "region")
-            .select("id_bien", "code_region", "nom_region",
-                    "surface_reelle_bati"))
+    bien = (_with_parent_code(model, bien, "region")
+            .select("id_bien", "code_region", "surface_reelle_bati"))
     grouped = (_priced_sales(model).join(bien, "id_bien")
-               .groupBy("code_region", "nom_region")
-               .agg(F.count(F.lit(1)).alias("nombre_ventes"), *_price_sums())
+               .groupBy("code_region")
+               .agg(F.count(F.lit(1)).alias("_n"), *_price_sums())
+               .join(_named(model, "region", "code_region", "nom_region"),
+                     "code_region")
+               .withColumn("nombre_ventes", F.col("_n") * F.col("_copies"))
                .withColumn("prix_moyen_m2",
                            ratio_round2("_sum_value", "_sum_area")))
     return (grouped.orderBy(F.col("prix_moyen_m2").desc(),
-                            F.col("code_region").asc())
+                            F.col("code_region").asc(),
+                            F.col("nom_region").asc_nulls_first())
             .select("nom_region", "nombre_ventes", "prix_moyen_m2"))
 
 

@@ -131,3 +131,17 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     for name in ("top_communes_per_department", "apartment_room_share"):
         fn = A.MARKET_QUESTIONS[name]
         assert [tuple(r) for r in fn(model).collect()] == [tuple(r) for r in fn(spread).collect()]
+
+
+def test_repeated_dimension_rows_multiply_like_a_join(spark):
+    geo = _geo()
+    geo["region"] = [("11", "Ile"), ("11", "Ile"), ("11", "Autre"), ("84", "Rhone")]
+    geo["departement"] = geo["departement"] + [("75", "Paris bis", "11")]
+    model = frames(spark, **geo, bien=[_bien(1, "75056", "10", 5, 2)],
+                   vente=[_vente(1, "100")])
+    by_region = sorted(tuple(r) for r in A.apartment_sales_by_region(model).collect())
+    assert by_region == [("Autre", 2), ("Ile", 4)]
+    flats = sorted(tuple(r) for r in A.region_rank_large_flats(model).collect())
+    assert flats == [("Autre", 2, 10.0), ("Ile", 4, 10.0)]
+    departments = sorted(tuple(r) for r in A.top_departments_price_m2(model).collect())
+    assert departments == [("75", "Paris", 10.0), ("75", "Paris bis", 10.0)]
