@@ -322,16 +322,23 @@ def region_rank_large_flats(model: Model, label: str = APARTMENT,
 
 def active_communes_q1(model: Model, start="2020-01-01", end="2020-03-31",
                        min_sales: int = 50) -> DataFrame:
-    """Communes with at least ``min_sales`` sales of any type in [start, end]."""
+    """Communes with at least ``min_sales`` sales of any type in [start, end].
+
+    Sales are counted per commune id before the commune names are attached
+    (repeated commune rows multiply the count, as a join would).
+    """
     bien = (model["bien"].select("id_bien", "id_commune")
-            .join(model.small("commune", model["commune"].select(
-                "id_commune", "nom_commune")), "id_commune"))
+            .join(model.small("commune", model["commune"].select("id_commune")),
+                  "id_commune", "left_semi"))
     vente = (model["vente"]
              .where(F.col("date_mutation").between(_date(start), _date(end)))
              .select("id_bien"))
-    counts = (vente.join(bien, "id_bien")
-              .groupBy("id_commune", "nom_commune")
-              .agg(F.count(F.lit(1)).alias("nombre_ventes_t1"))
+    counts = (vente.join(bien, "id_bien").groupBy("id_commune")
+              .agg(F.count(F.lit(1)).alias("_n"))
+              .join(_named(model, "commune", "id_commune", "nom_commune"),
+                    "id_commune")
+              .select("id_commune", "nom_commune",
+                      (F.col("_n") * F.col("_copies")).alias("nombre_ventes_t1"))
               .where(F.col("nombre_ventes_t1") >= min_sales))
     return counts.orderBy(F.col("nombre_ventes_t1").desc(),
                           F.col("id_commune").asc(),
@@ -415,11 +422,15 @@ def sales_per_thousand_residents(model: Model, population_above: int = 10000,
     sees one row per commune instead of one per sale.
     """
     bien = (model["bien"].select("id_bien", "id_commune")
-            .join(model.small("commune", model["commune"].select(
-                "id_commune", "nom_commune")), "id_commune"))
+            .join(model.small("commune", model["commune"].select("id_commune")),
+                  "id_commune", "left_semi"))
     counts = (model["vente"].select("id_bien").join(bien, "id_bien")
-              .groupBy("id_commune", "nom_commune")
-              .agg(F.count(F.lit(1)).alias("nombre_transactions")))
+              .groupBy("id_commune").agg(F.count(F.lit(1)).alias("_n"))
+              .join(_named(model, "commune", "id_commune", "nom_commune"),
+                    "id_commune")
+              .select("id_commune", "nom_commune",
+                      (F.col("_n") * F.col("_copies"))
+                      .alias("nombre_transactions")))
     population = (model["population_commune"]
                   .where(F.col("population_totale") > population_above)
                   .select("id_commune", "population_totale"))
