@@ -94,8 +94,8 @@ def _key_cells(model: Model, table: str) -> DataFrame:
                         blank.alias("_blank"))
 
 
-def all_key_stats(model: Model, tables: Sequence[str] = contract.TABLES
-                  ) -> DataFrame:
+def all_key_stats(model: Model, tables: Sequence[str] = contract.TABLES,
+                  ordered: bool = True) -> DataFrame:
     """One row of key measures per table, in model order.
 
     Columns: ``table_name``, ``rows``, ``null_keys`` (null only),
@@ -107,7 +107,8 @@ def all_key_stats(model: Model, tables: Sequence[str] = contract.TABLES
     key (partial aggregation first, so a key held by a third of the rows
     collapses map-side), then the distinct keys are regrouped by trimmed
     text, then folded per table.  A zero marker row per table keeps empty
-    tables in the result.
+    tables in the result.  Callers that pick rows by table pass
+    ``ordered=False`` and skip the final sort.
     """
     tagged = None
     for table in tables:
@@ -149,15 +150,17 @@ def all_key_stats(model: Model, tables: Sequence[str] = contract.TABLES
         (total("_m") - total("_values")).alias("repeated_key"))
     order = F.array_position(F.array(*[F.lit(t) for t in tables]),
                              F.col("_t"))
-    return (summary.withColumn("_ord", order)
-            .withColumnRenamed("_t", "table_name")
-            .withColumn("null_values", F.col("null_keys"))
-            .orderBy("_ord").select(*_STATS_COLUMNS))
+    out = (summary.withColumn("_ord", order)
+           .withColumnRenamed("_t", "table_name")
+           .withColumn("null_values", F.col("null_keys")))
+    if ordered:
+        out = out.orderBy("_ord")
+    return out.select(*_STATS_COLUMNS)
 
 
 def key_stats(model: Model, table: str) -> DataFrame:
     """Key measures of one table (see :func:`all_key_stats`)."""
-    return all_key_stats(model, (table,))
+    return all_key_stats(model, (table,), ordered=False)
 
 
 def check_row_counts(model: Model,
@@ -488,7 +491,7 @@ def check_model_contract(model: Model) -> DataFrame:
     in the default sense.
     """
     frames = []
-    every = all_key_stats(model)
+    every = all_key_stats(model, ordered=False)
     stats = {t: every.where(F.col("table_name") == t) for t in contract.TABLES}
     for table in contract.TABLES:
         key = contract.PRIMARY_KEYS[table]

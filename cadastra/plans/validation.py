@@ -19,6 +19,10 @@ from cadastra.sources.tables import Model
 REPORT_COLUMNS = ("check_name", "table_name", "measure", "expected", "status")
 
 
+# Order of rows inside one check: model tables, then relations.
+_ROW_ORDER = list(contract.TABLES) + [rel.name for rel in contract.RELATIONS]
+
+
 def _rows(frame: DataFrame, check: str, table, measure, expected) -> DataFrame:
     """Shape check output as report rows."""
     table_col = (F.lit(None).cast("string") if table is None
@@ -32,6 +36,9 @@ def _rows(frame: DataFrame, check: str, table, measure, expected) -> DataFrame:
 def _report(parts: Sequence[DataFrame], overall: bool = False) -> DataFrame:
     body = Q._ordered_union(list(parts)).withColumn(
         "status", Q.status(F.col("measure") == F.col("expected")))
+    order = F.array(*[F.lit(name) for name in _ROW_ORDER])
+    body = body.withColumn("_sub", F.coalesce(
+        F.array_position(order, F.col("table_name")), F.lit(0)))
     if overall:
         last = body.agg(F.count_if(F.col("status") == Q.FAIL)
                         .cast("bigint").alias("measure")).select(
@@ -39,9 +46,9 @@ def _report(parts: Sequence[DataFrame], overall: bool = False) -> DataFrame:
             F.lit(None).cast("string").alias("table_name"), "measure",
             F.lit(0).cast("bigint").alias("expected"),
             Q.status(F.col("measure") == 0).alias("status"),
-            F.lit(len(parts)).alias("_ord"))
+            F.lit(len(parts)).alias("_ord"), F.lit(0).cast("bigint").alias("_sub"))
         body = body.unionByName(last)
-    return Q._finish(body.select("_ord", *REPORT_COLUMNS))
+    return (body.orderBy("_ord", "_sub").select(*REPORT_COLUMNS))
 
 
 def _sensitive_count(model: Model, patterns) -> DataFrame:
@@ -53,7 +60,7 @@ def warehouse_validation_suite(model: Model,
                                expected: dict[str, int] | None = None
                                ) -> DataFrame:
     """Counts, null keys, duplicate key values, orphan rows and privacy."""
-    keys = Q.all_key_stats(model)
+    keys = Q.all_key_stats(model, ordered=False)
     return _report([
         _rows(Q.check_row_counts(model, expected), "row_count", "table_name",
               F.col("actual"), F.col("expected")),
@@ -71,7 +78,7 @@ def database_validation_suite(model: Model,
                               expected: dict[str, int] | None = None
                               ) -> DataFrame:
     """Structure, counts, surplus keys, orphans, dates, types and privacy."""
-    keys = Q.all_key_stats(model)
+    keys = Q.all_key_stats(model, ordered=False)
     dates = Q.check_date_range(model)
     return _report([
         Q.contract_summary(model).select(
@@ -98,7 +105,7 @@ def model_validation_report(model: Model,
     Failing checks are rows of the report, not errors, so the report is
     complete even when the model is broken.
     """
-    keys = Q.all_key_stats(model)
+    keys = Q.all_key_stats(model, ordered=False)
     dates = Q.check_date_range(model)
     return _report([
         _rows(Q.check_row_counts(model, expected), "row_count", "table_name",
@@ -125,7 +132,7 @@ def validate_gate(model: Model) -> DataFrame:
     ``orphan_values``.  No row means the model may be published.
     """
     parts = []
-    every = Q.all_key_stats(model)
+    every = Q.all_key_stats(model, ordered=False)
     for table in contract.TABLES:
         stats = every.where(F.col("table_name") == table)
         key = contract.PRIMARY_KEYS[table]
