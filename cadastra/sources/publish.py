@@ -78,31 +78,53 @@ def read_published(spark: SparkSession, root: str) -> Model:
     return Model.from_frames(spark, frames)
 
 
+# The two fact tables are bucketed on the key they are joined on.
+FACT_BUCKET_COLUMN = "id_bien"
+
+
 def warehouse_schema_load(frames: Mapping[str, DataFrame], namespace: str,
-                          location: str) -> DataFrame:
+                          location: str, buckets: int | None = None
+                          ) -> DataFrame:
     """Reset ``namespace`` and create the seven typed tables.
 
     The namespace is dropped (catalog entries only: the tables are external,
     so no earlier files are deleted) and recreated; each table is written
     with the declared columns, order and types to a fresh folder below
-    ``location``.  Returns rows and columns per table.
+    ``location``.  ``bien`` and ``vente`` are bucketed and sorted on
+    ``id_bien`` into the same number of buckets, so a model read from the
+    catalog (:func:`catalog_model`) joins them without shuffling either
+    side.  Returns rows and columns per table.
     """
     spark = next(iter(frames.values())).sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     run = uuid.uuid4().hex[:12]
     base = f"{location.rstrip('/')}/{namespace}-{run}"
     spark.sql(f"DROP DATABASE IF EXISTS `{namespace}` CASCADE")
     spark.sql(f"CREATE DATABASE `{namespace}` LOCATION '{base}'")
     parts = []
     for i, table in enumerate(contract.TABLES):
-        (conform(frames[table], table).write.format("parquet")
-         .option("path", f"{base}/{table}")
-         .saveAsTable(f"`{namespace}`.`{table}`"))
+        writer = (conform(frames[table], table).write.format("parquet")
+                  .option("path", f"{base}/{table}"))
+        if table in contract.FACTS:
+            writer = (writer.bucketBy(buckets, FACT_BUCKET_COLUMN)
+                      .sortBy(FACT_BUCKET_COLUMN))
+        writer.saveAsTable(f"`{namespace}`.`{table}`")
         loaded = spark.table(f"`{namespace}`.`{table}`")
         parts.append(_counted(loaded, table, i).withColumn(
             "column_count", F.lit(len(loaded.columns)).cast("int")))
     return _stack(parts).orderBy("_ord").drop("_ord")
 
 
+def catalog_model(spark: SparkSession, namespace: str) -> Model:
+    """The model as loaded into ``namespace`` by :func:`warehouse_schema_load`.
+
+    Reading through the catalog keeps the fact tables' bucketing, so the
+    ``bien``-``vente`` join of the analyses needs no shuffle.
+    """
+    frames = {t: spark.table(f"`{namespace}`.`{t}`") for t in contract.TABLES}
+    return Model.from_frames(spark, frames)
+
+
 def write_sale_layout(vente: DataFrame, path: str,
                       partitions: int | None = None) -> DataFrame:
     """Write ``vente`` partitioned by sale month (``yyyy-MM``), rows ordered

@@ -101,3 +101,22 @@ def test_layout_splits_a_hot_group_of_copies(spark, scratch):
         assert values == sorted(values)
         ranges.append((values[0], values[-1]))
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_bucketed_facts_join_without_shuffle(spark, scratch, odd):
+    from cadastra.plans import analytics as A
+    from plan_text import plan_text
+    frames = Model(spark, odd).frames()
+    P.warehouse_schema_load(frames, "wh_bucketed", scratch, buckets=4)
+    model = P.catalog_model(spark, "wh_bucketed")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        frame = A.apartment_sales_count(model)
+        plan = plan_text(frame, "simple")
+        assert "SortMergeJoin" in plan
+        assert "Exchange hashpartitioning(id_bien" not in plan
+        expected = A.apartment_sales_count(Model(spark, odd)).first()[0]
+        assert frame.first()[0] == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
