@@ -11,6 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadastra.sources.tables import DIMENSION_ROW_LIMIT, bounded_broadcast
+
 
 class KeyConflictError(ValueError):
     """A new key would collide with an existing, unmapped key."""
@@ -57,7 +59,8 @@ def blocking_children(requested: DataFrame, key: str,
     keys and counted per key with partial aggregation, then the counts are
     stacked and folded by key; no join of child tables is needed.
     """
-    keys = F.broadcast(requested.select(key).distinct())
+    keys = bounded_broadcast(requested.select(key).distinct(),
+                             DIMENSION_ROW_LIMIT)
     names = list(children)
     parts = []
     for name, (frame, column) in children.items():
@@ -87,6 +90,7 @@ def restrict_delete(parent: DataFrame, key: str, requested: DataFrame,
     blocked = blocking_children(requested, key, children)
     if blocked.limit(1).count():
         return blocked, None
-    remaining = parent.join(F.broadcast(requested.select(key).distinct()),
-                            key, "left_anti")
+    remaining = parent.join(
+        bounded_broadcast(requested.select(key).distinct(),
+                          DIMENSION_ROW_LIMIT), key, "left_anti")
     return blocked, remaining.select(*parent.columns)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cadastra import contract
 from cadastra.functions import cleaning as C
 from cadastra.sources.raw import ROW
+from cadastra.sources.tables import DIMENSION_ROW_LIMIT, bounded_broadcast
 
 # Sale lines are numbered within source_row ranges; each range is one window
 # partition, so its width bounds one task's sort.  The width is chosen from
@@ -28,6 +29,12 @@ MAX_BUCKET_ROWS = 1 << 22
 RANGES_PER_CORE = 4
 
 
+def _lookup(frame: DataFrame) -> DataFrame:
+    """A commune lookup, broadcast when its row count is within the
+    dimension bound (the geography does not grow with sales)."""
+    return bounded_broadcast(frame, DIMENSION_ROW_LIMIT)
+
+
 def in_key_order(table: str, frame: DataFrame) -> DataFrame:
     """``frame`` sorted by the primary key of model table ``table``."""
     return frame.orderBy(F.col(contract.PRIMARY_KEYS[table]).asc_nulls_first())
@@ -82,7 +89,7 @@ def dim_population(population: DataFrame, commune: DataFrame) -> DataFrame:
         C.clean_integer("PMUN").alias("population_municipale"),
         C.clean_integer("PCAP").alias("population_comptee_a_part"),
         C.clean_integer("PTOT").alias("population_totale"))
-    known = frame.join(F.broadcast(commune.select("id_commune")),
+    known = frame.join(_lookup(commune.select("id_commune")),
                        "id_commune", "left_semi")
     return _first_by_row(known, "id_commune",
                          ["population_municipale", "population_comptee_a_part",
@@ -100,8 +107,8 @@ def known_commune_flags(dvf: DataFrame, commune: DataFrame) -> DataFrame:
     Comparison is exact text, so ``971101`` (three-digit department) never
     matches a five-character ``97101``.
     """
-    known = F.broadcast(commune.select("id_commune").distinct()
-                        .withColumn("_known", F.lit(True)))
+    known = _lookup(commune.select("id_commune").distinct()
+                    .withColumn("_known", F.lit(True)))
     return (with_commune_key(dvf).select(ROW, "id_commune")
             .join(known, "id_commune", "left")
             .select(ROW, "id_commune",
@@ -111,13 +118,13 @@ def known_commune_flags(dvf: DataFrame, commune: DataFrame) -> DataFrame:
 def kept_sales(dvf: DataFrame, commune: DataFrame) -> DataFrame:
     """Sale lines whose commune is known, with their ``id_commune``."""
     return with_commune_key(dvf).join(
-        F.broadcast(commune.select("id_commune")), "id_commune", "left_semi")
+        _lookup(commune.select("id_commune")), "id_commune", "left_semi")
 
 
 def rejected_sales(dvf: DataFrame, commune: DataFrame) -> DataFrame:
     """Sale lines whose commune is unknown (returned, not only counted)."""
     return with_commune_key(dvf).join(
-        F.broadcast(commune.select("id_commune")), "id_commune", "left_anti")
+        _lookup(commune.select("id_commune")), "id_commune", "left_anti")
 
 
 def dim_property_type(lines: DataFrame) -> DataFrame:
@@ -162,6 +169,8 @@ def number_rows(frame: DataFrame, id_column: str = "id_vente",
         (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n"))
         .alias("_offset"))
     within = Window.partitionBy("_bucket").orderBy(ROW)
+    # One offset row per source_row range: at most RANGES_PER_CORE per core,
+    # or the largest source_row over MAX_BUCKET_ROWS; small by construction.
     return (bucketed.join(F.broadcast(offsets), "_bucket")
             .withColumn(id_column,
                         (F.col("_offset") + F.row_number().over(within))

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from cadastra.functions.literal import literal_frame
 from cadastra.operators import normalise as N
 from cadastra.sources import raw as R
+from cadastra.session import shared_dir
 from cadastra.streaming import stream_source
 
 PROGRESS = "_progress"
@@ -90,7 +91,8 @@ def run_sales_ingest(spark: SparkSession, dvf_path: str, commune: DataFrame,
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = reader.parquet(dvf_path)
-    lookup = F.broadcast(commune.select("id_commune").distinct())
+    shared_dir(spark)
+    lookup = commune.select("id_commune").distinct().checkpoint(eager=True)
     query = (lines.writeStream
              .option("checkpointLocation", checkpoint)
              .foreachBatch(lambda batch, bid: ingest_batch(batch, bid, lookup,
