@@ -21,6 +21,7 @@ from cadastra.plans import analytics
 from cadastra.plans.validation import enforce_gate
 from cadastra.session import new_work_path, shared_dir
 from cadastra.sources import raw as R
+from cadastra.sources.publish import publish_model
 from cadastra.sources.tables import Model
 
 
@@ -73,12 +74,12 @@ def build_model(sources: Mapping[str, DataFrame],
     return PreparedModel(tables, N.rejected_sales(dvf, commune))
 
 
-def write_model(prepared: PreparedModel, out_dir: str) -> None:
-    """Write each table as Parquet below ``out_dir`` (dimensions sorted by
-    key, facts by id, as built)."""
-    for table in contract.TABLES:
-        N.in_key_order(table, prepared.tables[table]).write.mode(
-            "errorifexists").parquet(f"{out_dir.rstrip('/')}/{table}.parquet")
+def write_model(prepared: PreparedModel, out_dir: str) -> DataFrame:
+    """Publish the tables as a new version below ``out_dir`` (dimensions
+    sorted by key, facts by id); they become visible together, only once
+    all seven are written.  Returns the rows written per table."""
+    ordered = {t: N.in_key_order(t, prepared.tables[t]) for t in contract.TABLES}
+    return publish_model(ordered, out_dir)
 
 
 def prepare_clean_model(spark: SparkSession, paths: Mapping[str, str],
@@ -87,21 +88,13 @@ def prepare_clean_model(spark: SparkSession, paths: Mapping[str, str],
 
     Returns the table row counts (read back from what was written) and the
     number of rejected sale lines.  Raises before any write when a raw
-    source or required column is missing or the publish gate fails.
+    source or required column is missing or the publish gate fails.  The
+    published model is read with ``publish.read_published(spark, out_dir)``.
     """
     prepared = build_model(R.read_sources(spark, paths))
     enforce_gate(prepared.model(spark))
-    write_model(prepared, out_dir)
-    rejected = prepared.rejected.count()
-    written = Model(spark, out_dir, file_names={})
-    parts = [written[t].agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-             .select(F.lit(t).alias("table_name"), "row_count",
-                     F.lit(i).alias("_ord"))
-             for i, t in enumerate(contract.TABLES)]
-    counts = parts[0]
-    for part in parts[1:]:
-        counts = counts.unionByName(part)
-    return counts.orderBy("_ord").drop("_ord"), rejected
+    counts = write_model(prepared, out_dir)
+    return counts, prepared.rejected.count()
 
 
 # --------------------------------------------------------------------------

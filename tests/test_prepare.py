@@ -77,11 +77,14 @@ def test_prepare_publishes_seven_tables_without_buyer(spark, odd, scratch):
     assert [r[0] for r in rows] == ["region", "departement", "commune", "population_commune",
                                     "type_local", "bien", "vente"]
     assert rejected > 0
-    written = spark.read.parquet(f"{scratch}/model/vente.parquet")
+    from cadastra.sources.publish import read_published
+    published = read_published(spark, f"{scratch}/model")
+    written, bien = published["vente"], published["bien"]
     assert "nom_acquereur" not in written.columns
-    bien = spark.read.parquet(f"{scratch}/model/bien.parquet")
-    assert all("acqu" not in c for c in bien.columns)
+    assert all("acqu" not in c for t in rows for c in published[t[0]].columns)
     assert dict(rows)["vente"] == written.count() == bien.count()
+    ids = [r[0] for r in written.select("id_vente").collect()]
+    assert sorted(ids) == list(range(1, len(ids) + 1))
 
 
 def test_gate_failure_writes_nothing(spark, odd, scratch, monkeypatch):
