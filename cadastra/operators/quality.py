@@ -488,33 +488,46 @@ def check_model_contract(model: Model) -> DataFrame:
 
     A primary key holds when its column exists with the declared type and
     no key is null or repeated; a foreign key holds when no row is an orphan
-    in the default sense.
+    in the default sense.  The primary keys of all tables come from one pass
+    of the key measures.
     """
-    frames = []
-    every = all_key_stats(model, ordered=False)
-    stats = {t: every.where(F.col("table_name") == t) for t in contract.TABLES}
+    order = []
     for table in contract.TABLES:
-        key = contract.PRIMARY_KEYS[table]
-        typed = _type_matches(model.inferred(table), table, key)
-        frames.append(stats[table].select(
-            F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
-            F.lit("PRIMARY KEY").alias("constraint_type"),
-            F.lit(None).cast("string").alias("referenced_table"),
-            (F.lit(typed) & (F.col("null_keys") == 0)
-             & (F.col("surplus_rows") == 0)).alias("holds")))
-        for rel in contract.RELATIONS:
-            if rel.child != table:
-                continue
-            typed = (_type_matches(model.inferred(table), table,
-                                   rel.child_column)
-                     and model.get(rel.parent) is not None)
-            frames.append(orphan_rows(model, rel).select(
-                F.lit(table).alias("table_name"),
-                F.lit(rel.child_column).alias("column_name"),
-                F.lit("FOREIGN KEY").alias("constraint_type"),
-                F.lit(rel.parent).alias("referenced_table"),
-                (F.lit(typed) & (F.col("orphan_rows") == 0)).alias("holds")))
-    return _finish(_ordered_union(frames))
+        order.append((table, contract.PRIMARY_KEYS[table], "PRIMARY KEY"))
+        order += [(table, rel.child_column, "FOREIGN KEY")
+                  for rel in contract.RELATIONS if rel.child == table]
+    position = {item: i for i, item in enumerate(order)}
+    typed = F.create_map(*[x for t in contract.TABLES for x in (
+        F.lit(t), F.lit(_type_matches(model.inferred(t), t,
+                                      contract.PRIMARY_KEYS[t])))])
+    pk_order = F.create_map(*[x for t in contract.TABLES for x in (
+        F.lit(t), F.lit(position[(t, contract.PRIMARY_KEYS[t], "PRIMARY KEY")]))])
+    pk_column = F.create_map(*[x for t in contract.TABLES for x in (
+        F.lit(t), F.lit(contract.PRIMARY_KEYS[t]))])
+    name = F.col("table_name")
+    parts = [all_key_stats(model, ordered=False).select(
+        "table_name", F.element_at(pk_column, name).alias("column_name"),
+        F.lit("PRIMARY KEY").alias("constraint_type"),
+        F.lit(None).cast("string").alias("referenced_table"),
+        (F.element_at(typed, name) & (F.col("null_keys") == 0)
+         & (F.col("surplus_rows") == 0)).alias("holds"),
+        F.element_at(pk_order, name).alias("_ord"))]
+    for rel in contract.RELATIONS:
+        fk_typed = (_type_matches(model.inferred(rel.child), rel.child,
+                                  rel.child_column)
+                    and model.get(rel.parent) is not None)
+        parts.append(orphan_rows(model, rel).select(
+            F.lit(rel.child).alias("table_name"),
+            F.lit(rel.child_column).alias("column_name"),
+            F.lit("FOREIGN KEY").alias("constraint_type"),
+            F.lit(rel.parent).alias("referenced_table"),
+            (F.lit(fk_typed) & (F.col("orphan_rows") == 0)).alias("holds"),
+            F.lit(position[(rel.child, rel.child_column, "FOREIGN KEY")])
+            .alias("_ord")))
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    return _finish(stacked)
 
 
 def contract_summary(model: Model) -> DataFrame:

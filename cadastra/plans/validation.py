@@ -129,26 +129,37 @@ def validate_gate(model: Model) -> DataFrame:
     """One row per failed publishing rule, in checking order.
 
     Rules: per table ``empty_key`` then ``repeated_key``; then per relation
-    ``orphan_values``.  No row means the model may be published.
+    ``orphan_values``.  No row means the model may be published.  The key
+    rules of all tables come from one pass of the key measures.
     """
-    parts = []
-    every = Q.all_key_stats(model, ordered=False)
-    for table in contract.TABLES:
-        stats = every.where(F.col("table_name") == table)
-        key = contract.PRIMARY_KEYS[table]
-        for rule, measure in (("empty_key", "empty_keys"),
-                              ("repeated_key", "repeated_key")):
-            parts.append(stats.select(
-                F.lit(rule).alias("rule"), F.lit(table).alias("table_name"),
-                F.lit(key).alias("column_name"),
-                F.col(measure).cast("bigint").alias("violations")))
-    for rel in contract.RELATIONS:
+    tables = F.array(*[F.lit(t) for t in contract.TABLES])
+    keys = F.create_map(*[x for t in contract.TABLES
+                          for x in (F.lit(t), F.lit(contract.PRIMARY_KEYS[t]))])
+    position = F.array_position(tables, F.col("table_name"))
+    column = F.element_at(keys, F.col("table_name"))
+
+    def rule(name: str, measure: str, offset: int):
+        return F.struct(F.lit(name).alias("rule"),
+                        F.col("table_name").alias("table_name"),
+                        column.alias("column_name"),
+                        F.col(measure).cast("bigint").alias("violations"),
+                        (position * 2 + offset).alias("_sub"))
+
+    key_rules = Q.all_key_stats(model, ordered=False).select(F.inline(F.array(
+        rule("empty_key", "empty_keys", 0), rule("repeated_key", "repeated_key", 1))))
+    parts = [key_rules]
+    for i, rel in enumerate(contract.RELATIONS):
         parts.append(Q.orphan_values(model, rel).select(
             F.lit("orphan_values").alias("rule"),
             F.lit(rel.child).alias("table_name"),
             F.lit(rel.child_column).alias("column_name"),
-            F.col("orphan_values").alias("violations")))
-    return Q._finish(Q._ordered_union(parts).where(F.col("violations") > 0))
+            F.col("orphan_values").alias("violations"),
+            F.lit(1000 + i).cast("bigint").alias("_sub")))
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    return (stacked.where(F.col("violations") > 0).orderBy("_sub")
+            .select("rule", "table_name", "column_name", "violations"))
 
 
 class ValidationError(RuntimeError):
