@@ -104,3 +104,39 @@ def test_raw_top_departments_equals_model_answer(spark, odd):
     prepared = P.build_model(R.read_sources(spark, R.source_paths(odd)))
     expected = A.top_departments_price_m2(prepared.model(spark)).collect()
     assert P.raw_top_departments_price_m2_job(spark, odd).collect() == expected
+
+
+def test_csv_extracts_keep_leading_zeros_and_drop_buyer(spark, scratch):
+    # Made-up extracts for the test: invented places and an invented buyer.
+    dvf_cols = ["source_row"] + list(R.REQUIRED["dvf"]) + ["nom_acquereur"]
+    line = {"source_row": "1", "code_departement": "01", "code_commune": "004",
+            "code_type_local": "2", "type_local": "Appartement", "no_voie": "3",
+            "btq": "", "type_de_voie": "RUE", "voie": "DES TESTS", "code_postal": "01000",
+            "surface_carrez_du_1er_lot": "", "surface_reelle_bati": "40",
+            "nombre_pieces_principales": "2", "no_disposition": "000001",
+            "date_mutation": "02/01/2020", "nature_mutation": "Vente",
+            "valeur_fonciere": "100 000,00", "nombre_de_lots": "1",
+            "nom_acquereur": "INVENTED BUYER"}
+    empty = {c: "" for c in dvf_cols} | {"source_row": "2"}
+    with open(f"{scratch}/dvf.csv", "w", encoding="utf-8") as out:
+        out.write(",".join(dvf_cols) + "\n")
+        out.write(",".join(line[c] for c in dvf_cols) + "\n")
+        out.write(",".join(empty[c] for c in dvf_cols) + "\n")
+    with open(f"{scratch}/geo.csv", "w", encoding="utf-8") as out:
+        out.write("source_row,reg_code,reg_nom,dep_code,dep_nom,com_code,com_nom\n")
+        out.write("1,84,Invented Region,01,Invented Dep,01004,Invented Town\n")
+    with open(f"{scratch}/pop.csv", "w", encoding="utf-8") as out:
+        out.write("source_row,CODDEP,CODCOM,PMUN,PCAP,PTOT\n")
+        out.write("1,01,004,1 200,10,1 210\n")
+    sources = R.read_sources(spark, {"dvf": f"{scratch}/dvf.csv",
+                                     "geography": f"{scratch}/geo.csv",
+                                     "population": f"{scratch}/pop.csv"})
+    assert sources["dvf"].count() == 1
+    tables = P.build_model(sources).tables
+    assert [tuple(r) for r in tables["commune"].collect()] == [
+        ("01004", "01", "004", "Invented Town")]
+    vente = tables["vente"].first()
+    assert str(vente["date_mutation"]) == "2020-02-01"
+    assert str(vente["valeur_fonciere"]) == "100000.00"
+    assert tables["population_commune"].first()["population_totale"] == 1210
+    assert all("acqu" not in c for f in tables.values() for c in f.columns)
