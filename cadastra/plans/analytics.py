@@ -466,6 +466,35 @@ def properties_by_type(model: Model) -> DataFrame:
             .select("libelle_type_local", "nombre_biens"))
 
 
+def price_m2_by_department_month(model: Model) -> DataFrame:
+    """Price per m² of priced sales of every type per department and sale
+    month (``yyyy-MM``), with the number of priced sales.
+
+    Grouping is by department code and month only; names are attached to
+    the aggregated rows.  Ordered by department code, then month.
+    """
+    bien = _with_parent_code(model, _priced_bien(model).select(
+        "id_bien", "id_commune", "surface_reelle_bati"), "departement")
+    bien = bien.select("id_bien", "surface_reelle_bati", "code_departement")
+    sales = (model["vente"].where(F.col("valeur_fonciere").isNotNull())
+             .select("id_bien", "valeur_fonciere",
+                     F.date_format("date_mutation", "yyyy-MM")
+                     .alias("sale_month")))
+    grouped = (sales.join(bien, "id_bien")
+               .groupBy("code_departement", "sale_month")
+               .agg(F.count(F.lit(1)).alias("_n"), *_price_sums())
+               .join(_named(model, "departement", "code_departement",
+                            "nom_departement"), "code_departement"))
+    return (grouped
+            .select("code_departement", "nom_departement", "sale_month",
+                    (F.col("_n") * F.col("_copies")).alias("nombre_ventes"),
+                    ratio_round2("_sum_value", "_sum_area")
+                    .alias("prix_moyen_m2"))
+            .orderBy(F.col("code_departement").asc(),
+                     F.col("sale_month").asc_nulls_first(),
+                     F.col("nom_departement").asc_nulls_first()))
+
+
 # The twelve market questions, by the name each answer is published under.
 MARKET_QUESTIONS = {
     "apartment_sales_count": apartment_sales_count,
@@ -546,3 +575,8 @@ def sales_per_thousand_residents_job(spark: SparkSession,
 
 def properties_by_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return properties_by_type(_model(spark, data_dir))
+
+
+def price_m2_by_department_month_job(spark: SparkSession,
+                                     data_dir: str) -> DataFrame:
+    return price_m2_by_department_month(_model(spark, data_dir))

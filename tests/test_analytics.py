@@ -9,7 +9,7 @@ from model_rows import frames
 from oracle import assert_same
 from plan_text import plan_text
 
-QUESTIONS = list(A.MARKET_QUESTIONS) + ["properties_by_type"]
+QUESTIONS = list(A.MARKET_QUESTIONS) + ["properties_by_type", "price_m2_by_department_month"]
 
 
 @pytest.mark.parametrize("name", QUESTIONS)
