@@ -88,7 +88,8 @@ def warehouse_schema_load(frames: Mapping[str, DataFrame], namespace: str,
     """Reset ``namespace`` and create the seven typed tables.
 
     The namespace is dropped (catalog entries only: the tables are external,
-    so no earlier files are deleted) and recreated; each table is written
+    so no earlier files are deleted; a namespace holding managed tables is
+    refused rather than emptied) and recreated; each table is written
     with the declared columns, order and types to a fresh folder below
     ``location``.  ``bien`` and ``vente`` are bucketed and sorted on
     ``id_bien`` into the same number of buckets, so a model read from the
@@ -99,6 +100,13 @@ def warehouse_schema_load(frames: Mapping[str, DataFrame], namespace: str,
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     run = uuid.uuid4().hex[:12]
     base = f"{location.rstrip('/')}/{namespace}-{run}"
+    if spark.catalog.databaseExists(namespace):
+        managed = [t.name for t in spark.catalog.listTables(namespace)
+                   if t.tableType == "MANAGED"]
+        if managed:
+            raise ValueError(
+                f"namespace {namespace!r} holds managed tables {managed}; "
+                "resetting it would delete their files")
     spark.sql(f"DROP DATABASE IF EXISTS `{namespace}` CASCADE")
     spark.sql(f"CREATE DATABASE `{namespace}` LOCATION '{base}'")
     parts = []

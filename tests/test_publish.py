@@ -120,3 +120,11 @@ def test_bucketed_facts_join_without_shuffle(spark, scratch, odd):
         assert frame.first()[0] == expected
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_warehouse_reset_refuses_managed_tables(spark, scratch):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS wh_foreign LOCATION '{scratch}/foreign'")
+    spark.range(3).write.saveAsTable("wh_foreign.someone_elses")
+    with pytest.raises(ValueError):
+        P.warehouse_schema_load(clean_model(spark).frames(), "wh_foreign", scratch)
+    assert spark.table("wh_foreign.someone_elses").count() == 3
