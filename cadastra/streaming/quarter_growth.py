@@ -4,13 +4,17 @@ The stream keeps one global aggregate (sales of each quarter of the
 half-year) in Spark's state store.  There is no watermark: a late sale,
 dated before sales already seen, still counts, and the state is one row
 whatever the volume.  The checkpoint records which input has been counted,
-so a restarted query resumes without counting a row twice or losing one;
-the sink rewrites the complete totals on every batch, which makes replays
-harmless.
+so a restarted query resumes without counting a row twice or losing one.
+Every batch appends the complete totals to a new folder; the latest one is
+the answer, so a replayed batch only adds another copy and nothing is
+deleted.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,14 +51,26 @@ def run_quarter_growth(spark: SparkSession, source_path: str, sink_path: str,
     totals = quarter_totals_stream(reader.parquet(source_path), **period)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with_growth(batch).coalesce(1).write.mode("overwrite").parquet(
-            sink_path)
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        with_growth(batch).withColumn("_batch", F.lit(batch_id).cast("bigint")) \
+            .withColumn("_attempt", F.lit(attempt)).coalesce(1) \
+            .write.parquet(f"{sink_path}/attempt={attempt}")
 
     query = (totals.writeStream.outputMode("complete")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(publish).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(sink_path)
+    return latest_totals(spark, sink_path)
+
+
+def latest_totals(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The totals written by the latest batch (and its latest attempt)."""
+    totals = spark.read.parquet(sink_path).drop("attempt")
+    newest = totals.agg(F.max(F.struct("_batch", "_attempt")).alias("_m"))
+    return (totals.join(newest, (F.col("_batch") == F.col("_m._batch"))
+                        & (F.col("_attempt") == F.col("_m._attempt")),
+                        "left_semi")
+            .select("ventes_t1", "ventes_t2", "taux_evolution_pourcentage"))
 
 
 def stream_quarter_sales_growth_job(spark: SparkSession, data_dir: str

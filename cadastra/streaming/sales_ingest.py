@@ -6,15 +6,20 @@ broadcast lookup), numbers the kept lines after the ones already committed,
 and appends the property and sale rows.  Ids stay 1..N without gaps in
 ``source_row`` order whatever the batch boundaries.
 
-Restart safety: every batch writes its rows into a folder named after its
-batch id, replacing what an interrupted attempt of the same batch left, and
-its progress row (kept and rejected lines, last source row) last.  A batch
-numbers its lines after the kept lines of all earlier committed batches, so
-a replay renumbers identically and nothing is counted twice.
+Restart safety: every attempt of a batch writes its rows into a new folder
+named after the batch and the attempt, and its progress row (kept and
+rejected lines, last source row) last; the progress row commits the attempt.
+Readers keep, per batch, only the latest committed attempt, so rows of an
+interrupted or replayed attempt are never read and nothing is deleted.  A
+batch numbers its lines after the kept lines of all earlier committed
+batches, so a replay renumbers identically and nothing is counted twice.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,11 +37,20 @@ class OutOfOrderError(RuntimeError):
     """A batch holds lines older than lines already committed."""
 
 
-def _committed(spark: SparkSession, sink: str, before: int):
-    """Kept lines and last source row of batches committed before ``before``."""
+def committed_progress(spark: SparkSession, sink: str) -> DataFrame | None:
+    """One progress row per committed batch: its latest committed attempt."""
     try:
-        progress = spark.read.parquet(f"{sink}/{PROGRESS}")
+        progress = spark.read.parquet(f"{sink}/{PROGRESS}").drop("batch")
     except Exception:
+        return None
+    latest = progress.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return progress.join(latest, ["batch_id", "attempt"], "left_semi")
+
+
+def _committed(spark: SparkSession, sink: str, before: int):
+    """Kept lines and last source row of batches committed before ``before``."""
+    progress = committed_progress(spark, sink)
+    if progress is None:
         return 0, None
     row = (progress.where(F.col("batch_id") < before)
            .agg(F.sum("kept").alias("kept"), F.max("last_row").alias("last"))
@@ -59,23 +73,24 @@ def ingest_batch(batch: DataFrame, batch_id: int, commune: DataFrame,
     kept = N.clean_sale_lines(N.kept_sales(dvf, commune))
     numbered = N.number_rows(kept).withColumn(
         "id_vente", F.col("id_vente") + F.lit(offset)).checkpoint(eager=True)
-    part = f"batch={batch_id}"
-    N.fact_sale(numbered).write.mode("overwrite").parquet(f"{sink}/vente/{part}")
-    N.fact_property(numbered).write.mode("overwrite").parquet(
-        f"{sink}/bien/{part}")
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    part = f"batch={batch_id}/attempt={attempt}"
+    N.fact_sale(numbered).write.parquet(f"{sink}/vente/{part}")
+    N.fact_property(numbered).write.parquet(f"{sink}/bien/{part}")
     stats = lines.agg(F.count(F.lit(1)).alias("lines"),
                       F.max(R.ROW).alias("last_row")).collect()[0]
     kept_count = numbered.count()
     schema = T.StructType([
         T.StructField("batch_id", T.LongType()),
+        T.StructField("attempt", T.StringType()),
         T.StructField("kept", T.LongType()),
         T.StructField("rejected", T.LongType()),
         T.StructField("last_row", T.LongType())])
     literal_frame(
-        spark, [(batch_id, kept_count, int(stats["lines"]) - kept_count,
-          stats["last_row"] if stats["last_row"] is not None else last)],
-        schema).coalesce(1).write.mode("overwrite").parquet(
-        f"{sink}/{PROGRESS}/batch={batch_id}")
+        spark, [(batch_id, attempt, kept_count,
+                 int(stats["lines"]) - kept_count,
+                 stats["last_row"] if stats["last_row"] is not None else last)],
+        schema).coalesce(1).write.parquet(f"{sink}/{PROGRESS}/{part}")
 
 
 def run_sales_ingest(spark: SparkSession, dvf_path: str, commune: DataFrame,
@@ -104,14 +119,19 @@ def run_sales_ingest(spark: SparkSession, dvf_path: str, commune: DataFrame,
 
 def read_ingested(spark: SparkSession, sink: str, table: str = "vente"
                   ) -> DataFrame:
-    frame = spark.read.parquet(f"{sink}/{table}").drop("batch")
+    """Rows of the committed attempts of ``table``, ordered by id."""
+    frame = spark.read.parquet(f"{sink}/{table}")
+    committed = committed_progress(spark, sink).select(
+        F.col("batch_id").alias("batch"), "attempt")
+    rows = frame.join(F.broadcast(committed), ["batch", "attempt"],
+                      "left_semi").drop("batch", "attempt")
     key = "id_vente" if table == "vente" else "id_bien"
-    return frame.orderBy(key)
+    return rows.orderBy(key)
 
 
 def rejected_lines(spark: SparkSession, sink: str) -> DataFrame:
     """Rejected (unknown commune) lines per committed batch."""
-    return spark.read.parquet(f"{sink}/{PROGRESS}").orderBy("batch_id")
+    return committed_progress(spark, sink).drop("attempt").orderBy("batch_id")
 
 
 def stream_sales_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
