@@ -34,15 +34,19 @@ class MissingColumnsError(ValueError):
     """A raw extract lacks required columns."""
 
 
-def read_text_table(spark: SparkSession, path: str) -> DataFrame:
+def read_text_table(spark: SparkSession, path: str,
+                    multiline: bool = False) -> DataFrame:
     """Read one extract with every cell as text (``source_row`` as bigint).
 
     Parquet keeps its stored types; CSV is read with a header and no type
-    inference, so leading zeros survive.
+    inference, so leading zeros survive.  CSV is read line by line so a
+    large file splits over many tasks; ``multiline`` accepts quoted cells
+    holding line breaks at the cost of one task per file.
     """
     if path.endswith(".csv") or path.endswith(".csv/"):
         frame = (spark.read.option("header", True).option("inferSchema", False)
-                 .option("multiLine", True).option("escape", '"').csv(path))
+                 .option("multiLine", multiline).option("escape", '"')
+                 .csv(path))
     else:
         frame = spark.read.parquet(path)
     frame = frame.select(*[
