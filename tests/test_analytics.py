@@ -145,3 +145,21 @@ def test_repeated_dimension_rows_multiply_like_a_join(spark):
     assert flats == [("Autre", 2, 10.0), ("Ile", 4, 10.0)]
     departments = sorted(tuple(r) for r in A.top_departments_price_m2(model).collect())
     assert departments == [("75", "Paris", 10.0), ("75", "Paris bis", 10.0)]
+
+
+def test_names_stay_out_of_the_fact_shuffle(spark, sf001):
+    from cadastra.sources.tables import Model
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(A.top_departments_price_m2(Model(spark, sf001)), "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines)
+                 if "Exchange hashpartitioning(id_bien" in line]
+    assert len(exchanges) == 2
+    for i in exchanges:
+        # The operator just below each exchange lists the shuffled columns.
+        assert "nom_departement" not in lines[i + 1]
+    assert "nom_departement" in plan

@@ -149,3 +149,16 @@ def test_approx_distinct_within_two_percent(spark, sf001):
         exact = model[table].where(f"{key} IS NOT NULL").select(key).distinct().count()
         assert abs(approx[table]["distinct_keys"] - exact) <= 0.02 * exact
         assert approx[table]["rows"] == model[table].count()
+
+
+def test_key_held_by_a_third_of_the_rows(spark):
+    hot = [(1, "x", None, None, None, None, None, None, None, None, 1)] * 300
+    rest = [(i, "x", None, None, None, None, None, None, None, None, 1)
+            for i in range(2, 602)]
+    model = frames(spark, bien=hot + rest)
+    row = Q.key_stats(model, "bien").first()
+    assert (row["rows"], row["duplicate_keys"], row["surplus_rows"],
+            row["duplicated_rows"]) == (900, 1, 299, 300)
+    approx = {r["table_name"]: r["distinct_keys"]
+              for r in Q.approx_distinct_keys(model).collect()}
+    assert approx["bien"] == 601.0
