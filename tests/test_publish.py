@@ -128,3 +128,13 @@ def test_warehouse_reset_refuses_managed_tables(spark, scratch):
     with pytest.raises(ValueError):
         P.warehouse_schema_load(clean_model(spark).frames(), "wh_foreign", scratch)
     assert spark.table("wh_foreign.someone_elses").count() == 3
+
+
+@pytest.mark.parametrize("name", ["cascade_key_update", "restrict_delete", "fact_layout_write",
+                                  "publish_model_parquet", "clean_file_export"])
+def test_publishing_jobs_match_reference_sql(spark, odd, name):
+    from cadastra.plans import publishing, reference_sql
+    from oracle import assert_same
+    job = getattr(publishing, f"{name}_job")
+    assert_same(job(spark, odd), reference_sql(name), odd,
+                ordered=name != "cascade_key_update")
