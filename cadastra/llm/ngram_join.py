@@ -18,7 +18,9 @@ in a million.  Every candidate pair is checked on its full shingle sets.
 Documents with equal shingle sets count as one node, however many they are.
 Within a segment's group, one member is compared with all others first; only
 documents left outside its component are compared further, so a large group of
-copies costs about one comparison per document.
+copies costs about one comparison per document.  Shingles that no other candidate
+has bound how similar a document can be to any, which spares most comparisons
+between strongly edited copies.
 """
 
 from __future__ import annotations
@@ -182,12 +184,8 @@ def shingle_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
         sets = stored(distinct.mapInArrow(_listed(words), "node long, items array<long>")
                       .join(groups.select("node").distinct(), "node", "left_semi")
                       .dropDuplicates(["node"]), "items")
-        firsts = groups.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("members"))
-        pairs = groups.join(firsts, "key").where("a <> node").select(
-            "a", F.col("node").alias("b")).distinct()
-        found = stored(_similar(pairs, sets, percent), "similar")
-        roots = components(found)
-        found, roots = _rest(groups, firsts, sets, found, roots, percent)
+        groups = stored(groups.join(_own_shingles(sets, percent), "node"), "groups")
+        found, roots = _connected(groups, sets, found, percent)
     else:
         roots = components(found)
     classes = (described.join(roots, "node", "left")
@@ -199,43 +197,69 @@ def shingle_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .alias("component_id"))
 
 
-def _rest(groups: DataFrame, firsts: DataFrame, sets: DataFrame, found: DataFrame,
-          roots: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Compare what the first member of each group left unconnected.
+def _own_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, size, own): how many shingles of a set no other candidate has.
+
+    Sets that have too many of their own to be similar to any other are left out.
+    """
+    alone = (sets.select("node", F.explode("items").alias("item"))
+             .groupBy("item").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+             .where("node = last").groupBy("node").agg(F.count("*").alias("own")))
+    return (sets.select("node", F.size("items").cast("long").alias("size")).join(alone, "node", "left")
+            .select("node", "size", F.coalesce("own", F.lit(0)).alias("own"))
+            .where((F.col("size") - F.col("own")) * 100 >= F.col("size") * percent))
+
+
+def _may_link(percent: int):
+    """Whether two sets can be similar, given their sizes and own shingles."""
+    total = F.col("size") + F.col("other_size")
+    return (total - F.col("own") - F.col("other_own")) * (100 + percent) >= 2 * total * percent
+
+
+def _connected(groups: DataFrame, sets: DataFrame, found: DataFrame, percent: int
+               ) -> tuple[DataFrame, DataFrame]:
+    """Compare the members of each group until no two could still be linked.
 
-    A group of two is settled by its one comparison.  In larger groups, each
-    round takes some of the members outside the first one's component and
-    compares them with every member of another component, eight times as many
-    per group as the round before, until none is left.
+    The first member compared is the one with the fewest shingles of its own:
+    among edited copies of one text, it is nearest to all others.  Each further
+    round takes up members outside the first one's component, eight times as many
+    per group as the round before, and compares them with every member of another
+    component that they could be similar to.
     """
-    done, block = None, 1
+    first = F.min(F.struct("own", "node", "size")).alias("first")
+    turn = stored(groups.groupBy("key").agg(first, F.count("*").alias("members")).where("members > 1")
+                  .select("key", "members", F.col("first.node").alias("other"),
+                          F.col("first.own").alias("other_own"),
+                          F.col("first.size").alias("other_size")), "firsts")
+    firsts, done, block, roots = turn, None, 1, None
+    placed = groups.withColumn("root", F.col("node"))
+    turn = turn.withColumn("other_root", F.col("other"))
     while True:
+        pairs = (placed.join(turn, "key").where((F.col("root") != F.col("other_root")) & _may_link(percent))
+                 .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+                 .distinct())
+        more = stored(_similar(pairs, sets, percent), "similar")
+        if roots is None or not more.isEmpty():
+            found = stored(found.unionByName(more), "similar")
+            roots = components(found)
         placed = (groups.join(roots, "node", "left")
                   .withColumn("root", F.coalesce("root", "node")))
-        heads = firsts.where("members > 2").select("key", F.col("a").alias("node")).join(
-            roots, "node", "left").select("key", F.coalesce("root", "node").alias("head"),
-                                          F.col("node").alias("first"))
-        left = placed.join(heads, "key").where("root <> head")
+        heads = (firsts.where("members > 2").join(roots, F.col("other") == F.col("node"), "left")
+                 .select("key", F.coalesce("root", "other").alias("head"), "other_own"))
+        # A partner has at least as many shingles of its own as the first member.
+        reach = F.floor(F.col("size") * (100 - percent) / percent)
+        left = placed.join(heads, "key").where(
+            (F.col("root") != F.col("head")) & (F.col("own") + F.col("other_own") <= reach))
         if done is not None:
             left = left.join(done, ["key", "node"], "left_anti")
-        left = stored(left, "unconnected")
-        if left.isEmpty():
+        turn = stored(left.withColumn("place", F.row_number().over(
+            Window.partitionBy("key").orderBy("own", "node"))).where(F.col("place") <= block)
+            .select("key", F.col("node").alias("other"), F.col("root").alias("other_root"),
+                    F.col("own").alias("other_own"), F.col("size").alias("other_size")), "compared")
+        if turn.isEmpty():
             return found, roots
-        turn = stored(
-            left.withColumn("place", F.row_number().over(
-                Window.partitionBy("key").orderBy("node")))
-            .where(F.col("place") <= block)
-            .select("key", F.col("node").alias("own"), F.col("root").alias("own_root"), "first"),
-            "compared")
-        pairs = (placed.join(turn, "key").where("root <> own_root and node <> first")
-                 .select(F.least("node", "own").alias("a"), F.greatest("node", "own").alias("b"))
-                 .distinct())
-        more = stored(_similar(pairs, sets, percent), "similar")
-        if not more.isEmpty():
-            found = found.unionByName(more)
-            roots = components(found)
-        turn = turn.select("key", F.col("own").alias("node"))
-        done = turn if done is None else done.unionByName(turn)
+        past = turn.select("key", F.col("other").alias("node"))
+        done = past if done is None else done.unionByName(past)
         block *= 8
 
 
