@@ -134,11 +134,13 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     character may leave invalid as UTF-8.  Null texts count as empty.  Ids must
     not repeat; a document without an id keeps its text.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    # The same filter for every use lets Spark deal out the texts by id only once.
+    texts = docs.where("id is not null")
     together = Window.partitionBy("anchor")
     before = F.lag("content").over(together.orderBy("content", "id", "start"))
     found = stored(
-        texts.where("id is not null").mapInArrow(
+        texts.mapInArrow(
             _cut, "id long, start int, strings int, anchor long, content long, periodic boolean")
         .withColumn("again", F.coalesce(before == F.col("content"), F.lit(False)))
         .withColumn("mixed", F.min("content").over(together) != F.max("content").over(together))
@@ -153,7 +155,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
               .select("id", "start", F.lit(1).alias("strings")))
     gone = found.where("again").select("id", "start", "strings").unionByName(single).groupBy(
         "id").agg(listed.alias("parts"))
-    return texts.join(gone, "id", "left").select("id", "text", "parts").mapInArrow(
+    nameless = docs.where("id is null").select("*", F.lit(None).cast(gone.schema["parts"].dataType))
+    return texts.join(gone, "id", "left").select("id", "text", "parts").union(nameless).mapInArrow(
         _kept, "id long, n_bytes long, n_removed long, n_spans long, kept binary"
     ).withColumnRenamed("id", id_column)
 
