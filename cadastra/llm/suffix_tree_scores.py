@@ -25,9 +25,9 @@ from cadastra.llm.components import stored
 DEPTH = 5
 #: Least share of all characters that a context must precede, so that each depth
 #: has at most the inverse number of nodes.
-COMMON = 1e-6
+COMMON = 5e-6
 #: Least gain in nats that a node must bring over its shorter context.
-GAIN = 4.0
+GAIN = 6.0
 #: Weight of the shorter context's distribution, in characters.
 SMOOTHING = 2.0
 #: Words of at least this share of all words travel to every task.
