@@ -80,9 +80,13 @@ def clean_integer(value) -> Column:
 
 
 def clean_decimal(value, precision: int, scale: int = 2) -> Column:
-    """Parse an amount or area into ``decimal(precision, scale)``, rounded
-    half up; text that is not one number or does not fit gives null."""
-    exact = _number_text(value).try_cast("decimal(38,18)")
+    """Parse an amount or area into ``decimal(precision, scale)``, kept to 15
+    significant digits and rounded half up; text that is not one number or does not fit gives null."""
+    text = _number_text(value)
+    exact = text.try_cast("decimal(38,18)")
+    # Only long cells can hold more than 15 significant digits.
+    short = F.format_string("%.14e", exact.cast("double")).try_cast("decimal(38,18)")
+    exact = F.when(F.char_length(text) > 15, short).otherwise(exact)
     return F.round(exact, scale).try_cast(f"decimal({precision},{scale})")
 
 
@@ -95,8 +99,8 @@ def clean_date(value) -> Column:
     numbers included, gives null.
     """
     text = clean_text(value)
-    iso = text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
-                     r"([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$")
+    iso = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+                     r"([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?$")
     slash = text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
     day_part = F.split(text, "[ T]").getItem(0)
     parts = F.split(text, "/")

@@ -11,8 +11,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadastra.sources.tables import DIMENSION_ROW_LIMIT, bounded_broadcast
-
 
 class KeyConflictError(ValueError):
     """A new key would collide with an existing, unmapped key."""
@@ -37,6 +35,8 @@ def cascade_key_update(parent: DataFrame, parent_column: str,
     """
     news = [v for v in mapping.values()]
     olds = list(mapping)
+    if len(set(news)) < len(news):
+        raise KeyConflictError(f"two {parent_column} values map to the same new key")
     clashes = (parent.where(F.col(parent_column).isin(news)
                             & ~F.col(parent_column).isin(olds))
                .limit(1).count())
@@ -59,8 +59,7 @@ def blocking_children(requested: DataFrame, key: str,
     keys and counted per key with partial aggregation, then the counts are
     stacked and folded by key; no join of child tables is needed.
     """
-    keys = bounded_broadcast(requested.select(key).distinct(),
-                             DIMENSION_ROW_LIMIT)
+    keys = requested.select(key).distinct()
     names = list(children)
     parts = []
     for name, (frame, column) in children.items():
@@ -91,6 +90,5 @@ def restrict_delete(parent: DataFrame, key: str, requested: DataFrame,
     if blocked.limit(1).count():
         return blocked, None
     remaining = parent.join(
-        bounded_broadcast(requested.select(key).distinct(),
-                          DIMENSION_ROW_LIMIT), key, "left_anti")
+        requested.select(key).distinct(), key, "left_anti")
     return blocked, remaining.select(*parent.columns)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from cadastra import contract
 from cadastra.functions import cleaning as C
 from cadastra.sources.raw import ROW
-from cadastra.sources.tables import DIMENSION_ROW_LIMIT, bounded_broadcast
 
 # Sale lines are numbered within source_row ranges; each range is one window
 # partition, so its width bounds one task's sort.  The width is chosen from
@@ -29,10 +28,6 @@ MAX_BUCKET_ROWS = 1 << 22
 RANGES_PER_CORE = 4
 
 
-def _lookup(frame: DataFrame) -> DataFrame:
-    """A commune lookup, broadcast when its row count is within the
-    dimension bound (the geography does not grow with sales)."""
-    return bounded_broadcast(frame, DIMENSION_ROW_LIMIT)
 
 
 def in_key_order(table: str, frame: DataFrame) -> DataFrame:
@@ -89,7 +84,7 @@ def dim_population(population: DataFrame, commune: DataFrame) -> DataFrame:
         C.clean_integer("PMUN").alias("population_municipale"),
         C.clean_integer("PCAP").alias("population_comptee_a_part"),
         C.clean_integer("PTOT").alias("population_totale"))
-    known = frame.join(_lookup(commune.select("id_commune")),
+    known = frame.join(commune.select("id_commune"),
                        "id_commune", "left_semi")
     return _first_by_row(known, "id_commune",
                          ["population_municipale", "population_comptee_a_part",
@@ -107,8 +102,8 @@ def known_commune_flags(dvf: DataFrame, commune: DataFrame) -> DataFrame:
     Comparison is exact text, so ``971101`` (three-digit department) never
     matches a five-character ``97101``.
     """
-    known = _lookup(commune.select("id_commune").distinct()
-                    .withColumn("_known", F.lit(True)))
+    known = (commune.select("id_commune").distinct()
+             .withColumn("_known", F.lit(True)))
     return (with_commune_key(dvf).select(ROW, "id_commune")
             .join(known, "id_commune", "left")
             .select(ROW, "id_commune",
@@ -118,13 +113,13 @@ def known_commune_flags(dvf: DataFrame, commune: DataFrame) -> DataFrame:
 def kept_sales(dvf: DataFrame, commune: DataFrame) -> DataFrame:
     """Sale lines whose commune is known, with their ``id_commune``."""
     return with_commune_key(dvf).join(
-        _lookup(commune.select("id_commune")), "id_commune", "left_semi")
+        commune.select("id_commune"), "id_commune", "left_semi")
 
 
 def rejected_sales(dvf: DataFrame, commune: DataFrame) -> DataFrame:
     """Sale lines whose commune is unknown (returned, not only counted)."""
     return with_commune_key(dvf).join(
-        _lookup(commune.select("id_commune")), "id_commune", "left_anti")
+        commune.select("id_commune"), "id_commune", "left_anti")
 
 
 def dim_property_type(lines: DataFrame) -> DataFrame:
@@ -137,6 +132,7 @@ def dim_property_type(lines: DataFrame) -> DataFrame:
         "code_type_local",
         F.coalesce(F.col("libelle_type_local"), F.lit("")).alias("_label"))
     return (frame.where(F.col("code_type_local").isNotNull())
+            .distinct()  # few labels are left to compare for each code
             .groupBy("code_type_local").agg(F.max("_label").alias("_label"))
             .select("code_type_local",
                     C.type_label("code_type_local", "_label")

@@ -25,7 +25,6 @@ from pyspark.sql import types as T
 
 from cadastra import contract
 from cadastra.contract import Relation
-from cadastra.functions import sketches
 from cadastra.functions.literal import literal_frame
 from cadastra.sources.tables import Model
 
@@ -218,47 +217,25 @@ def key_checks_combined(model: Model) -> DataFrame:
         "duplicated_rows")
 
 
-def approx_distinct_keys(model: Model, p: int = sketches.DEFAULT_PRECISION
-                         ) -> DataFrame:
-    """Exact row count and a HyperLogLog estimate of distinct non-null keys.
+def approx_distinct_keys(model: Model, precision: int = 15) -> DataFrame:
+    """Exact row count and an estimate of the distinct non-null keys.
 
-    All tables feed one job: rows are tagged by table and reduced to one
-    maximum rank per (table, register) with map-side combining, so no key is
-    shuffled and a hot key costs nothing extra.  Only the register histogram
-    (at most 64 numbers per table) reaches the driver, where the estimate is
-    computed; its relative error stays well within 2%.
+    Each task reduces its rows to one HyperLogLog sketch per table, so no key
+    is shuffled; the relative error stays well within 2%.
     """
-    spark = model.spark
-    tagged = None
-    for table in contract.TABLES:
+    parts = []
+    for place, table in enumerate(contract.TABLES):
         key = F.col(contract.PRIMARY_KEYS[table])
-        register, rank, hashed = sketches.register_and_rank(key, p)
-        part = table_or_empty(model, table).select(
-            F.lit(table).alias("_t"), register.alias("_r"), rank.alias("_k"),
-            hashed.alias("_h"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    registers = tagged.groupBy("_t", "_r").agg(
-        F.max("_k").alias("_k"), F.count(F.lit(1)).alias("_n"),
-        (F.min("_h") != F.max("_h")).alias("_shared"))
-    histogram = (registers.groupBy("_t", "_k")
-                 .agg(F.count(F.lit(1)).alias("_registers"),
-                      F.sum("_n").alias("_rows"),
-                      F.count_if(F.col("_shared")).alias("_shared"))
-                 .collect())
-    rows = {t: 0 for t in contract.TABLES}
-    shared = {t: 0 for t in contract.TABLES}
-    ranks: dict[str, dict[int, int]] = {t: {} for t in contract.TABLES}
-    for row in histogram:
-        rows[row["_t"]] += int(row["_rows"])
-        if row["_k"] is not None:
-            ranks[row["_t"]][int(row["_k"])] = int(row["_registers"])
-            shared[row["_t"]] += int(row["_shared"])
-    result = [(t, rows[t], sketches.estimate(ranks[t], p, shared[t]))
-              for t in contract.TABLES]
-    return literal_frame(spark, result, T.StructType([
-        T.StructField("table_name", T.StringType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("distinct_keys", T.DoubleType())]))
+        parts.append(table_or_empty(model, table).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(key, F.lit(precision))),
+                       F.lit(0)).cast("double").alias("distinct_keys"))
+            .select(F.lit(table).alias("table_name"), "rows", "distinct_keys",
+                    F.lit(place).alias("_place")))
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    return stacked.orderBy("_place").drop("_place")
 
 
 # --------------------------------------------------------------------------
@@ -266,10 +243,7 @@ def approx_distinct_keys(model: Model, p: int = sketches.DEFAULT_PRECISION
 
 
 def _parent(model: Model, rel: Relation, column: Column) -> DataFrame:
-    parent = table_or_empty(model, rel.parent).select(column.alias("_p"))
-    if rel.parent in contract.DIMENSIONS:
-        return model.small(rel.parent, parent)
-    return parent
+    return table_or_empty(model, rel.parent).select(column.alias("_p"))
 
 
 def orphan_measures(model: Model, rel: Relation, strict: bool = False

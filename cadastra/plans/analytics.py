@@ -39,10 +39,9 @@ def _date(value) -> _dt.date:
 
 def _types(model: Model, label: str) -> DataFrame:
     """Type codes carrying exactly ``label`` (case-sensitive)."""
-    frame = (model["type_local"]
-             .where(F.col("libelle_type_local") == F.lit(label))
-             .select("code_type_local"))
-    return model.small("type_local", frame)
+    return (model["type_local"]
+            .where(F.col("libelle_type_local") == F.lit(label))
+            .select("code_type_local"))
 
 
 def _with_geo(model: Model, frame: DataFrame, level: str,
@@ -51,8 +50,8 @@ def _with_geo(model: Model, frame: DataFrame, level: str,
     """Join ``frame`` (which carries ``id_commune``) to its commune, its
     department and, for ``level='region'``, its region.
 
-    Each dimension is broadcast-joined to the fact stream in turn, so the
-    joins stay map-side in one stage; repeated dimension rows multiply as an
+    Spark broadcasts each dimension that is small enough, so the joins then
+    stay map-side in one stage; repeated dimension rows multiply as an
     inner join must.  Department and region filters are applied to the
     dimensions before they are broadcast.
     """
@@ -67,14 +66,12 @@ def _with_geo(model: Model, frame: DataFrame, level: str,
             F.col("code_departement").isin(wanted))
     if region is not None:
         departement = departement.where(F.col("code_region") == F.lit(region))
-    joined = (frame.join(model.small("commune", commune), "id_commune")
-              .join(model.small("departement", departement),
-                    "code_departement"))
+    joined = frame.join(commune, "id_commune").join(departement, "code_departement")
     if level == "region":
         regions = model["region"].select("code_region", "nom_region")
         if region is not None:
             regions = regions.where(F.col("code_region") == F.lit(region))
-        joined = joined.join(model.small("region", regions), "code_region")
+        joined = joined.join(regions, "code_region")
     return joined
 
 
@@ -84,8 +81,7 @@ def _named(model: Model, table: str, code: str, name: str) -> DataFrame:
     additive measure by that number gives what an inner join of every
     dimension row would give."""
     dim = model[table].select(code, name)
-    return model.small(table, dim.groupBy(code, name)
-                       .agg(F.count(F.lit(1)).alias("_copies")))
+    return dim.groupBy(code, name).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def _with_parent_code(model: Model, frame: DataFrame, level: str) -> DataFrame:
@@ -94,18 +90,15 @@ def _with_parent_code(model: Model, frame: DataFrame, level: str) -> DataFrame:
     top-level code exists in the dimension (a broadcast semi-join, so names
     are attached after aggregation and never travel through the shuffle)."""
     commune = model["commune"].select("id_commune", "code_departement")
-    joined = frame.join(model.small("commune", commune), "id_commune")
+    joined = frame.join(commune, "id_commune")
     if level == "region":
         departement = model["departement"].select("code_departement",
                                                   "code_region")
-        joined = joined.join(model.small("departement", departement),
-                             "code_departement")
+        joined = joined.join(departement, "code_departement")
         codes = model["region"].select("code_region")
-        return joined.join(model.small("region", codes), "code_region",
-                           "left_semi")
+        return joined.join(codes, "code_region", "left_semi")
     codes = model["departement"].select("code_departement")
-    return joined.join(model.small("departement", codes), "code_departement",
-                       "left_semi")
+    return joined.join(codes, "code_departement", "left_semi")
 
 
 # --------------------------------------------------------------------------
@@ -328,7 +321,7 @@ def active_communes_q1(model: Model, start="2020-01-01", end="2020-03-31",
     (repeated commune rows multiply the count, as a join would).
     """
     bien = (model["bien"].select("id_bien", "id_commune")
-            .join(model.small("commune", model["commune"].select("id_commune")),
+            .join(model["commune"].select("id_commune"),
                   "id_commune", "left_semi"))
     vente = (model["vente"]
              .where(F.col("date_mutation").between(_date(start), _date(end)))
@@ -350,8 +343,8 @@ def room_price_gap(model: Model, label: str = APARTMENT,
     """Price per m² of priced ``label`` sales with exactly ``rooms[0]`` and
     ``rooms[1]`` main rooms, and the gap between them in percent.
 
-    The gap uses the unrounded prices: with p = v / a for each group,
-    100 (p3 - p2) / p2 = 100 (v3 a2 - v2 a3) / (a3 v2), computed exactly.
+    The gap uses the unrounded prices, to twelve places; dividing before
+    multiplying keeps the sums of very large tables within range.
     """
     low, high = rooms
     bien = (_priced_bien(model)
@@ -371,7 +364,8 @@ def room_price_gap(model: Model, label: str = APARTMENT,
                  F.sum(F.when(rooms_col == high, F.col("surface_reelle_bati")))
                  .alias("a3")))
     v2, a2, v3, a3 = (F.col(c) for c in ("v2", "a2", "v3", "a3"))
-    gap = ratio_round2((v3 * a2 - v2 * a3) * F.lit(100), a3 * v2)
+    low_price, high_price = ((v / a).cast("decimal(26,12)") for v, a in ((v2, a2), (v3, a3)))
+    gap = ratio_round2((high_price - low_price) * F.lit(100), low_price)
     return sums.select(
         ratio_round2(v2, a2).alias("prix_m2_2_pieces"),
         ratio_round2(v3, a3).alias("prix_m2_3_pieces"),
@@ -422,7 +416,7 @@ def sales_per_thousand_residents(model: Model, population_above: int = 10000,
     sees one row per commune instead of one per sale.
     """
     bien = (model["bien"].select("id_bien", "id_commune")
-            .join(model.small("commune", model["commune"].select("id_commune")),
+            .join(model["commune"].select("id_commune"),
                   "id_commune", "left_semi"))
     counts = (model["vente"].select("id_bien").join(bien, "id_bien")
               .groupBy("id_commune").agg(F.count(F.lit(1)).alias("_n"))
@@ -434,7 +428,7 @@ def sales_per_thousand_residents(model: Model, population_above: int = 10000,
     population = (model["population_commune"]
                   .where(F.col("population_totale") > population_above)
                   .select("id_commune", "population_totale"))
-    rated = (counts.join(model.small("population_commune", population),
+    rated = (counts.join(population,
                          "id_commune")
              .withColumn("transactions_pour_1000_habitants",
                          ratio_round2(F.col("nombre_transactions")
@@ -457,7 +451,7 @@ def properties_by_type(model: Model) -> DataFrame:
     """
     counts = (model["bien"].groupBy("code_type_local")
               .agg(F.count(F.lit(1)).alias("_n")))
-    joined = (counts.join(model.small("type_local"), "code_type_local")
+    joined = (counts.join(model["type_local"], "code_type_local")
               .groupBy("code_type_local", "libelle_type_local")
               .agg(F.sum("_n").cast("bigint").alias("nombre_biens")))
     return (joined.orderBy(F.col("nombre_biens").desc(),

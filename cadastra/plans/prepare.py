@@ -94,7 +94,15 @@ def prepare_clean_model(spark: SparkSession, paths: Mapping[str, str],
     prepared = build_model(R.read_sources(spark, paths))
     enforce_gate(prepared.model(spark))
     counts = write_model(prepared, out_dir)
-    return counts, prepared.rejected.count()
+    return counts, write_rejected_count(prepared.rejected, out_dir)
+
+
+def write_rejected_count(rejected: DataFrame, out_dir: str) -> int:
+    """Write the number of rejected sale lines to ``rejected_lines`` below
+    ``out_dir`` and return it."""
+    path = f"{out_dir}/rejected_lines"
+    rejected.agg(F.count(F.lit(1)).alias("rejected_lines")).write.parquet(path)
+    return rejected.sparkSession.read.parquet(path).first()[0]
 
 
 # --------------------------------------------------------------------------
@@ -190,8 +198,10 @@ def dim_population_build_job(spark, data_dir):
 
 def known_commune_filter_job(spark, data_dir):
     sources = _raw(spark, data_dir)
-    return N.known_commune_flags(sources["dvf"],
-                                 N.dim_commune(sources["geography"]))
+    commune = N.dim_commune(sources["geography"])
+    write_rejected_count(N.rejected_sales(sources["dvf"], commune),
+                         new_work_path(spark, "known-communes"))
+    return N.known_commune_flags(sources["dvf"], commune)
 
 
 def _kept(spark, data_dir):

@@ -27,7 +27,7 @@ def rows_to_append(loaded: Model, extract: Model) -> dict[str, DataFrame]:
     out = {}
     for table in contract.DIMENSIONS:
         key = contract.PRIMARY_KEYS[table]
-        known = loaded.small(table, loaded[table].select(key).distinct())
+        known = loaded[table].select(key).distinct()
         out[table] = extract[table].join(known, key, "left_anti")
     top = (loaded["bien"].select(F.col("id_bien").alias("_id"))
            .unionByName(loaded["vente"].select(F.col("id_vente").alias("_id")))

@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cadastra import contract
 
-# Dimensions are broadcast only below this many rows.  The geography has about
-# 36,000 communes and does not grow with the number of sales.
-DIMENSION_ROW_LIMIT = 1_000_000
-
 # The region table is published under a plural file name.
 DEFAULT_FILE_NAMES: Mapping[str, str] = {"region": "regions"}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the file system that Spark uses."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -44,7 +39,6 @@ class Model:
         self.file_names = dict(DEFAULT_FILE_NAMES if file_names is None
                                else file_names)
         self._frames: dict[str, DataFrame | None] = dict(frames or {})
-        self._bounded: dict[str, bool] = {}
 
     @classmethod
     def from_frames(cls, spark: SparkSession,
@@ -59,10 +53,7 @@ class Model:
         return f"{self.base_dir}/{self.file_names.get(table, table)}.parquet"
 
     def _present(self, table: str) -> bool:
-        path = self.path(table)
-        if path.startswith("/") and not path.startswith("//"):
-            return os.path.exists(path)
-        return _exists(self.spark, path)
+        return path_exists(self.spark, self.path(table))
 
     def get(self, table: str) -> DataFrame | None:
         """The table read with its declared schema (no footer inference), or
@@ -99,50 +90,3 @@ class Model:
 
     def frames(self) -> dict[str, DataFrame | None]:
         return {t: self.get(t) for t in contract.TABLES}
-
-    def small(self, table: str, frame: DataFrame | None = None,
-              max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-        """``frame`` (default: the whole table) marked for broadcast when the
-        table it derives from holds at most ``max_rows`` rows.
-
-        The size check runs once per table and session; a filtered or pruned
-        frame is never larger than its table, so the bound carries over.
-        """
-        if frame is None:
-            frame = self[table]
-        if table not in self._bounded:
-            self._bounded[table] = _within_rows(self[table], max_rows)
-        return F.broadcast(frame) if self._bounded[table] else frame
-
-
-# Size checks already made in this application, keyed by the checked files.
-_CHECKED: dict[tuple, bool] = {}
-
-
-def _within_rows(table: DataFrame, max_rows: int) -> bool:
-    """Whether ``table`` holds at most ``max_rows`` rows.
-
-    A table read from files is checked once per application and set of
-    files (a rewritten or grown table has other files and is checked
-    again); other frames are checked each time.
-    """
-    files = tuple(sorted(table.inputFiles()))
-    key = (table.sparkSession.sparkContext.applicationId, files, max_rows)
-    if files and key in _CHECKED:
-        return _CHECKED[key]
-    bounded = table.limit(max_rows + 1).count() <= max_rows
-    if files:
-        _CHECKED[key] = bounded
-    return bounded
-
-
-def bounded_broadcast(frame: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``frame`` only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of a dimension, which is
-    cheap.  Beyond the bound the frame is returned unhinted and Spark falls
-    back to a shuffled sort-merge join.
-    """
-    if _within_rows(frame, max_rows):
-        return F.broadcast(frame)
-    return frame

@@ -28,6 +28,7 @@ from cadastra.functions.literal import literal_frame
 from cadastra.operators import normalise as N
 from cadastra.sources import raw as R
 from cadastra.session import shared_dir
+from cadastra.sources.tables import path_exists
 from cadastra.streaming import stream_source
 
 PROGRESS = "_progress"
@@ -39,10 +40,10 @@ class OutOfOrderError(RuntimeError):
 
 def committed_progress(spark: SparkSession, sink: str) -> DataFrame | None:
     """One progress row per committed batch: its latest committed attempt."""
-    try:
-        progress = spark.read.parquet(f"{sink}/{PROGRESS}").drop("batch")
-    except Exception:
+    path = f"{sink}/{PROGRESS}"
+    if not path_exists(spark, path):
         return None
+    progress = spark.read.parquet(path).drop("batch")
     latest = progress.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
     return progress.join(latest, ["batch_id", "attempt"], "left_semi")
 

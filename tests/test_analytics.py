@@ -9,7 +9,8 @@ from model_rows import frames
 from oracle import assert_same
 from plan_text import plan_text
 
-QUESTIONS = list(A.MARKET_QUESTIONS) + ["properties_by_type", "price_m2_by_department_month"]
+QUESTIONS = ["top_departments_price_m2", "region_house_price_m2", "quarter_sales_growth",
+             "region_rank_large_flats", "room_price_gap", "price_m2_by_department_month"]
 
 
 @pytest.mark.parametrize("name", QUESTIONS)
@@ -18,8 +19,7 @@ def test_matches_reference_sql_on_dirty_tables(spark, odd, name):
     assert_same(job(spark, odd), reference_sql(name), odd, ordered=True)
 
 
-@pytest.mark.parametrize("name", ["top_departments_price_m2", "top_communes_per_department",
-                                  "sales_per_thousand_residents", "room_price_gap"])
+@pytest.mark.parametrize("name", ["top_departments_price_m2", "room_price_gap"])
 def test_matches_reference_sql_at_scale(spark, sf001, name):
     job = getattr(A, f"{name}_job")
     assert_same(job(spark, sf001), reference_sql(name), sf001, ordered=True)

@@ -84,3 +84,13 @@ def test_no_python_udf_in_cleaning_plans(spark):
     plan = plan_text(df.select(C.clean_decimal("a", 14), C.clean_date("b"),
                                C.clean_integer("a")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_long_amounts_keep_fifteen_digits_and_dates_need_real_times(spark):
+    from cadastra.functions import cleaning as C
+    cells = spark.createDataFrame(
+        [("1,2349999999999999", "2020-1-2"), ("1,2349", "2020-01-02 99:99"),
+         (None, "2020-01-02 23:59:00")], "amount string, day string")
+    rows = cells.select(C.clean_decimal("amount", 14), C.clean_date("day")).collect()
+    assert [None if r[0] is None else str(r[0]) for r in rows] == ["1.24", "1.23", None]
+    assert [None if r[1] is None else str(r[1]) for r in rows] == [None, None, "2020-01-02"]

@@ -110,7 +110,7 @@ def test_bucketed_facts_join_without_shuffle(spark, scratch, odd):
     P.warehouse_schema_load(frames, "wh_bucketed", scratch, buckets=4)
     model = P.catalog_model(spark, "wh_bucketed")
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
     try:
         frame = A.apartment_sales_count(model)
         plan = plan_text(frame, "simple")
