@@ -71,11 +71,12 @@ def _cut(batches):
     for batch in batches:
         for first, _, data, offsets in text_bytes.blocks(batch.column(1), 1 << 20):
             text, start, strings, anchor, content, periodic = _stretches(data, offsets)
+            # One number for three columns: these rows are most of what is shuffled.
+            place = start.astype(np.int64) << 9 | strings.astype(np.int64) << 1 | periodic
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(text + first)), pa.array(start.astype(np.int32)),
-                 pa.array(strings.astype(np.int32)), pa.array(anchor.view(np.int64)),
-                 pa.array(content.view(np.int64)), pa.array(periodic)],
-                ["id", "start", "strings", "anchor", "content", "periodic"])
+                [batch.column(0).take(pa.array(text + first)), pa.array(place),
+                 pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))],
+                ["id", "place", "anchor", "content"])
 
 
 def _parts(batch: pa.RecordBatch, column: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,17 +136,16 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     not repeat; a document without an id keeps its text.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    # The same filter for every use lets Spark deal out the texts by id only once.
     texts = docs.where("id is not null")
     together = Window.partitionBy("anchor")
-    before = F.lag("content").over(together.orderBy("content", "id", "start"))
+    before = F.lag("content").over(together.orderBy("content", "id", "place"))
     found = stored(
-        texts.mapInArrow(
-            _cut, "id long, start int, strings int, anchor long, content long, periodic boolean")
+        texts.mapInArrow(_cut, "id long, place long, anchor long, content long")
         .withColumn("again", F.coalesce(before == F.col("content"), F.lit(False)))
         .withColumn("mixed", F.min("content").over(together) != F.max("content").over(together))
-        .where("again or mixed or periodic")
-        .select("id", "start", "strings", "again"), "stretches")
+        .where("again or mixed or place % 2 = 1")
+        .selectExpr("id", "int(place >> 9) AS start", "int(place >> 1 & 255) AS strings", "again"),
+        "stretches")
     listed = F.collect_list(F.struct("start", "strings"))
     unclear = found.where("not again").groupBy("id").agg(listed.alias("parts"))
     earlier = F.lag("id").over(Window.partitionBy("key").orderBy("id", "start"))
@@ -156,9 +156,11 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     gone = found.where("again").select("id", "start", "strings").unionByName(single).groupBy(
         "id").agg(listed.alias("parts"))
     nameless = docs.where("id is null").select("*", F.lit(None).cast(gone.schema["parts"].dataType))
-    return texts.join(gone, "id", "left").select("id", "text", "parts").union(nameless).mapInArrow(
-        _kept, "id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    ).withColumnRenamed("id", id_column)
+    # United after the texts are cut: a union of the texts would keep Spark from
+    # using one shuffle of them for both joins.
+    kept = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    return (texts.join(gone, "id", "left").select("id", "text", "parts").mapInArrow(_kept, kept)
+            .union(nameless.mapInArrow(_kept, kept)).withColumnRenamed("id", id_column))
 
 
 def document_repeats(spark: SparkSession, tables: str) -> DataFrame:
