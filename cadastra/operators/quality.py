@@ -75,22 +75,60 @@ _STATS_COLUMNS = ("table_name", "rows", "null_keys", "empty_keys",
                   "duplicated_rows", "repeated_key")
 
 
-def _key_cells(model: Model, table: str) -> DataFrame:
-    """Per row: table tag, exact key as text, trimmed key text ('' for
-    null) and whether the key is empty (null, or blank text)."""
+def _blank_key(frame: DataFrame, name: str) -> Column:
+    """Whether the key is null or, for a text key, blank."""
+    key = F.col(name)
+    if _is_text(frame, name):
+        return key.isNull() | (_trimmed(key) == F.lit(""))
+    return key.isNull()
+
+
+def _key_measures(model: Model, table: str) -> DataFrame:
+    """One row of key measures for one table.
+
+    Rows are first counted per exact key, in the key's own type.  Text keys
+    that differ only by edge white space are then brought together; other
+    keys have no such variants and skip that step.
+    """
     frame = table_or_empty(model, table)
     name = contract.PRIMARY_KEYS[table]
-    key = F.col(name)
+    n, null_key = F.col("_n"), F.col("_k").isNull()
+    groups = (frame.select(F.col(name).alias("_k")).groupBy("_k")
+              .agg(F.count(F.lit(1)).alias("_n")))
+    if _is_text(frame, name):
+        groups = groups.groupBy(
+            F.coalesce(_trimmed(F.col("_k")), F.lit("")).alias("_x"))
+        blank = F.col("_x") == F.lit("")
+    else:
+        blank = F.col("_nulls") > 0
+    measures = [F.sum(n).alias("_m"), F.count(F.lit(1)).alias("_values"),
+                F.sum(F.when(null_key, n).otherwise(0)).alias("_nulls"),
+                F.count_if(null_key).alias("_null_values"),
+                F.count_if(n > 1).alias("_dup_values")]
     if _is_text(frame, name):
-        trimmed = _trimmed(key)
-        blank = key.isNull() | (trimmed == F.lit(""))
+        groups = groups.agg(*measures)
     else:
-        trimmed = key.cast("string")
-        blank = key.isNull()
-    return frame.select(F.lit(table).alias("_t"),
-                        key.cast("string").alias("_k"),
-                        F.coalesce(trimmed, F.lit("")).alias("_x"),
-                        blank.alias("_blank"))
+        groups = groups.select(
+            n.alias("_m"), F.lit(1).alias("_values"),
+            F.when(null_key, n).otherwise(0).alias("_nulls"),
+            null_key.cast("int").alias("_null_values"),
+            (n > 1).cast("int").alias("_dup_values"))
+
+    def total(value: Column | str) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+
+    m = F.col("_m")
+    return groups.agg(
+        total("_m").alias("rows"),
+        total("_nulls").alias("null_keys"),
+        total(F.when(blank, m)).alias("empty_keys"),
+        total("_dup_values").alias("duplicate_keys"),
+        total("_nulls").alias("null_values"),
+        (total("_m") - total("_nulls") - total("_values")
+         + total("_null_values")).alias("surplus_rows"),
+        total(F.when(m > 1, m)).alias("duplicated_rows"),
+        (total("_m") - total("_values")).alias("repeated_key"),
+    ).withColumn("table_name", F.lit(table)).select(*_STATS_COLUMNS)
 
 
 def all_key_stats(model: Model, tables: Sequence[str] = contract.TABLES,
@@ -102,59 +140,12 @@ def all_key_stats(model: Model, tables: Sequence[str] = contract.TABLES,
     ``null_values``, ``surplus_rows``, ``duplicated_rows`` and
     ``repeated_key`` (rows minus distinct values, null counting as a value).
 
-    All tables share one plan: rows are tagged by table and grouped by exact
-    key (partial aggregation first, so a key held by a third of the rows
-    collapses map-side), then the distinct keys are regrouped by trimmed
-    text, then folded per table.  A zero marker row per table keeps empty
-    tables in the result.  Callers that pick rows by table pass
-    ``ordered=False`` and skip the final sort.
+    Keys are counted within each task before they are shuffled, so a key held
+    by a third of the rows collapses map-side.  Callers that pick rows by
+    table pass ``ordered=False`` and skip the final sort.
     """
-    tagged = None
-    for table in tables:
-        part = _key_cells(model, table)
-        tagged = part if tagged is None else tagged.unionByName(part)
-    per_value = (tagged.groupBy("_t", "_k", "_x", "_blank")
-                 .agg(F.count(F.lit(1)).alias("_n")))
-    markers = literal_frame(
-        model.spark, [(t, None, None, False, 0) for t in tables],
-        T.StructType([T.StructField("_t", T.StringType()),
-                      T.StructField("_k", T.StringType()),
-                      T.StructField("_x", T.StringType()),
-                      T.StructField("_blank", T.BooleanType()),
-                      T.StructField("_n", T.LongType())]))
-    n = F.col("_n")
-    real = n > 0
-    null_key = F.col("_k").isNull()
-    per_text = per_value.unionByName(markers).groupBy("_t", "_x").agg(
-        F.sum(n).alias("_m"),
-        F.count_if(real).alias("_values"),
-        F.sum(F.when(null_key, n)).alias("_nulls"),
-        F.sum(F.when(F.col("_blank"), n)).alias("_blanks"),
-        F.count_if(n > 1).alias("_dup_values"),
-        F.sum(F.when(~null_key, n)).alias("_non_null_rows"),
-        F.count_if(~null_key & real).alias("_non_null_values"))
-
-    def total(column: str) -> Column:
-        return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
-
-    summary = per_text.groupBy("_t").agg(
-        total("_m").alias("rows"),
-        total("_nulls").alias("null_keys"),
-        total("_blanks").alias("empty_keys"),
-        total("_dup_values").alias("duplicate_keys"),
-        (total("_non_null_rows") - total("_non_null_values"))
-        .alias("surplus_rows"),
-        F.coalesce(F.sum(F.when(F.col("_m") > 1, F.col("_m"))), F.lit(0))
-        .cast("bigint").alias("duplicated_rows"),
-        (total("_m") - total("_values")).alias("repeated_key"))
-    order = F.array_position(F.array(*[F.lit(t) for t in tables]),
-                             F.col("_t"))
-    out = (summary.withColumn("_ord", order)
-           .withColumnRenamed("_t", "table_name")
-           .withColumn("null_values", F.col("null_keys")))
-    if ordered:
-        out = out.orderBy("_ord")
-    return out.select(*_STATS_COLUMNS)
+    out = _ordered_union([_key_measures(model, t) for t in tables])
+    return _finish(out) if ordered else out.drop("_ord")
 
 
 def key_stats(model: Model, table: str) -> DataFrame:
@@ -181,10 +172,18 @@ def check_row_counts(model: Model,
 
 
 def check_null_keys(model: Model) -> DataFrame:
-    """Rows whose primary key is null or, for a text key, blank."""
-    return all_key_stats(model).select(
-        "table_name", F.col("empty_keys").alias("null_keys"),
-        status(F.col("empty_keys") == 0).alias("statut"))
+    """Rows whose primary key is null or, for a text key, blank.
+
+    Only counts leave the tasks; no key is shuffled.
+    """
+    frames = []
+    for table in contract.TABLES:
+        frame = table_or_empty(model, table)
+        blank = _blank_key(frame, contract.PRIMARY_KEYS[table])
+        frames.append(frame.agg(F.count_if(blank).cast("bigint").alias("null_keys"))
+                      .select(F.lit(table).alias("table_name"), "null_keys",
+                              status(F.col("null_keys") == 0).alias("statut")))
+    return _finish(_ordered_union(frames))
 
 
 def check_duplicate_key_values(model: Model) -> DataFrame:

@@ -22,18 +22,24 @@ from cadastra.sources.publish import conform
 from cadastra.sources.tables import Model
 
 
-def rows_to_append(loaded: Model, extract: Model) -> dict[str, DataFrame]:
-    """The rows of ``extract`` to append to ``loaded``, ids shifted."""
+def last_loaded_id(loaded: Model) -> int:
+    """The largest property or sale id in use, 0 for an empty model."""
+    top = (loaded["bien"].select(F.col("id_bien").alias("_id"))
+           .unionByName(loaded["vente"].select(
+               F.greatest("id_vente", "id_bien").alias("_id")))
+           .agg(F.coalesce(F.max("_id"), F.lit(0)).alias("_top")).collect())
+    return int(top[0]["_top"])
+
+
+def rows_to_append(loaded: Model, extract: Model, offset: int
+                   ) -> dict[str, DataFrame]:
+    """The rows of ``extract`` to append to ``loaded``, ids shifted by
+    ``offset``."""
     out = {}
     for table in contract.DIMENSIONS:
         key = contract.PRIMARY_KEYS[table]
         known = loaded[table].select(key).distinct()
         out[table] = extract[table].join(known, key, "left_anti")
-    top = (loaded["bien"].select(F.col("id_bien").alias("_id"))
-           .unionByName(loaded["vente"].select(F.col("id_vente").alias("_id")))
-           .unionByName(loaded["vente"].select(F.col("id_bien").alias("_id")))
-           .agg(F.coalesce(F.max("_id"), F.lit(0)).alias("_top")).collect())
-    offset = int(top[0]["_top"])
     out["bien"] = extract["bien"].withColumn(
         "id_bien", F.col("id_bien") + F.lit(offset))
     out["vente"] = (extract["vente"]
@@ -42,31 +48,36 @@ def rows_to_append(loaded: Model, extract: Model) -> dict[str, DataFrame]:
     return {t: conform(out[t], t) for t in contract.TABLES}
 
 
-def check_append(loaded: Model, appended: dict[str, DataFrame]) -> DataFrame:
+def check_append(loaded: Model, appended: dict[str, DataFrame], offset: int
+                 ) -> DataFrame:
     """Violations of the appended rows: empty or repeated keys among them,
     keys already loaded, and child values that resolve to no loaded or
-    appended parent."""
-    spark = loaded.spark
-    new = Model.from_frames(spark, appended)
-    parts = []
+    appended parent.
+
+    Every loaded property and sale id is at most ``offset`` and every new one
+    must lie above it, so the loaded facts are not read again.
+    """
+    new = Model.from_frames(loaded.spark, appended)
+    stats = Q.all_key_stats(new, ordered=False)
+    parts = [stats.select(F.lit("empty_key").alias("rule"), "table_name",
+                          F.col("empty_keys").alias("violations")),
+             stats.select(F.lit("repeated_key"), "table_name", "repeated_key")]
     for table in contract.TABLES:
         key = contract.PRIMARY_KEYS[table]
-        stats = Q.key_stats(new, table)
-        parts.append(stats.select(F.lit("empty_key").alias("rule"),
-                                  F.lit(table).alias("table_name"),
-                                  F.col("empty_keys").alias("violations")))
-        parts.append(stats.select(F.lit("repeated_key"), F.lit(table),
-                                  F.col("repeated_key")))
-        clash = appended[table].join(loaded[table].select(key), key,
-                                     "left_semi")
+        if table in contract.FACTS:
+            clash = appended[table].where(F.col(key) <= offset)
+        else:
+            clash = appended[table].join(loaded[table].select(key), key,
+                                         "left_semi")
         parts.append(clash.agg(F.count(F.lit(1))).select(
             F.lit("key_already_loaded"), F.lit(table), F.col("count(1)")))
-    both = Model.from_frames(spark, {
-        t: loaded[t].unionByName(appended[t]) for t in contract.TABLES})
     for rel in contract.RELATIONS:
         child = appended[rel.child].select(
             F.col(rel.child_column).alias("_c")).where(F.col("_c").isNotNull())
-        parent = both[rel.parent].select(F.col(rel.parent_column).alias("_p"))
+        parents = appended[rel.parent]
+        if rel.parent not in contract.FACTS:
+            parents = parents.unionByName(loaded[rel.parent])
+        parent = parents.select(F.col(rel.parent_column).alias("_p"))
         orphans = child.distinct().join(parent, F.col("_c") == F.col("_p"),
                                         "left_anti")
         parts.append(orphans.agg(F.count(F.lit(1))).select(
@@ -98,9 +109,10 @@ def append_extract(spark: SparkSession, loaded_dir: str, extract: Model
     base = loaded_dir.rstrip("/")
     loaded = Model(spark, base, file_names={})
     shared_dir(spark)
+    offset = last_loaded_id(loaded)
     appended = {t: f.checkpoint(eager=True)
-                for t, f in rows_to_append(loaded, extract).items()}
-    problems = check_append(loaded, appended).limit(1).collect()
+                for t, f in rows_to_append(loaded, extract, offset).items()}
+    problems = check_append(loaded, appended, offset).limit(1).collect()
     if problems:
         first = problems[0]
         raise ValidationError(f"{first['rule']} in {first['table_name']}: "

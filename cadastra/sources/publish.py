@@ -111,8 +111,11 @@ def warehouse_schema_load(frames: Mapping[str, DataFrame], namespace: str,
     spark.sql(f"CREATE DATABASE `{namespace}` LOCATION '{base}'")
     parts = []
     for i, table in enumerate(contract.TABLES):
-        writer = (conform(frames[table], table).write.format("parquet")
-                  .option("path", f"{base}/{table}"))
+        frame = conform(frames[table], table)
+        if table in contract.FACTS:
+            # One task per bucket, so that each bucket is one file.
+            frame = frame.repartition(buckets, FACT_BUCKET_COLUMN)
+        writer = frame.write.format("parquet").option("path", f"{base}/{table}")
         if table in contract.FACTS:
             writer = (writer.bucketBy(buckets, FACT_BUCKET_COLUMN)
                       .sortBy(FACT_BUCKET_COLUMN))
