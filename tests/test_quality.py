@@ -1,9 +1,12 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from cadastra import contract
 from cadastra.operators import quality as Q
 from cadastra.plans import validation as V
+from cadastra.sources.tables import Model
 from model_rows import clean_model, frames
 
 
@@ -162,3 +165,11 @@ def test_key_held_by_a_third_of_the_rows(spark):
     approx = {r["table_name"]: r["distinct_keys"]
               for r in Q.approx_distinct_keys(model).collect()}
     assert approx["bien"] == 601.0
+
+
+def test_gate_stops_a_repeated_key(spark):
+    model = clean_model(spark)
+    tables = model.frames()
+    tables["bien"] = tables["bien"].unionByName(tables["bien"])
+    with pytest.raises(V.ValidationError):
+        V.enforce_gate(Model.from_frames(spark, tables))
