@@ -18,9 +18,11 @@ in a million.  Every candidate pair is checked on its full shingle sets.
 Documents with equal shingle sets count as one node, however many they are.
 Within a segment's group, one member is compared with all others first; only
 documents left outside its component are compared further, so a large group of
-copies costs about one comparison per document.  Shingles that no other candidate
-has bound how similar a document can be to any, which spares most comparisons
-between strongly edited copies.
+copies costs about one comparison per document.  Two exact bounds spare most
+comparisons between strongly edited copies: shingles that no other candidate has,
+and a parity sketch.  The sketch holds one bit for each of 256 cells, whether the
+set has an odd number of shingles there; two sets differ in at least as many
+shingles as their sketches differ in bits.
 """
 
 from __future__ import annotations
@@ -41,6 +43,10 @@ BAND = 1.3
 CONTENT = 2.5
 #: Up to so many segments, a document is indexed under all partitions.
 FEW_SEGMENTS, PARTITIONS = 12, 3
+#: Columns of the parity sketch, 64 cells each.
+SKETCH = ("cells_0", "cells_1", "cells_2", "cells_3")
+#: What bounds the similarity of a set to others.
+BOUNDS = ("own", "size", *SKETCH)
 
 
 @lru_cache(maxsize=None)
@@ -128,17 +134,26 @@ def _indexed(words: int, percent: int):
     return run
 
 
+def _sketch(items: np.ndarray) -> np.ndarray:
+    """Whether each cell holds an odd number of the shingles, as 64-bit numbers."""
+    cells = 64 * len(SKETCH)
+    held = np.bincount((items % np.uint64(cells)).astype(np.int64), minlength=cells)
+    return np.packbits((held & 1).astype(np.uint8)).view(np.int64)
+
+
 def _listed(words: int):
-    """Task: each document's set id with its shingles."""
+    """Task: each document's set id with its shingles and their sketch."""
     def run(batches):
         for batch in batches:
             for _, _, data, offsets in text_bytes.blocks(batch.column(0)):
                 sets = text_bytes.shingle_sets(data, offsets, words)
                 ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+                cells = np.stack([_sketch(items) for items in sets])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(map(_set_id, sets)), pa.int64()),
-                     pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64))],
-                    ["node", "items"])
+                     pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64)),
+                     *map(pa.array, np.ascontiguousarray(cells.T))],
+                    ["node", "items", *SKETCH])
     return run
 
 
@@ -177,11 +192,10 @@ def shingle_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .withColumn("first", F.first("node").over(place))
         .withColumn("next", F.lead("node").over(place))
         .where("node <> first or next <> node").select("key", "node"), "groups")
-    sets = texts.sparkSession.createDataFrame([], "node long, items array<long>")
+    schema = ", ".join(["node long, items array<long>", *(f"{c} long" for c in SKETCH)])
     found = texts.sparkSession.createDataFrame([], "a long, b long")
-    roots = None
     if not groups.isEmpty():
-        sets = stored(distinct.mapInArrow(_listed(words), "node long, items array<long>")
+        sets = stored(distinct.mapInArrow(_listed(words), schema)
                       .join(groups.select("node").distinct(), "node", "left_semi")
                       .dropDuplicates(["node"]), "items")
         groups = stored(groups.join(_own_shingles(sets, percent), "node"), "groups")
@@ -198,22 +212,24 @@ def shingle_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def _own_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """(node, size, own): how many shingles of a set no other candidate has.
+    """(node, own, size, sketch): ``own`` shingles of a set no other candidate has.
 
     Sets that have too many of their own to be similar to any other are left out.
     """
     alone = (sets.select("node", F.explode("items").alias("item"))
              .groupBy("item").agg(F.min("node").alias("node"), F.max("node").alias("last"))
              .where("node = last").groupBy("node").agg(F.count("*").alias("own")))
-    return (sets.select("node", F.size("items").cast("long").alias("size")).join(alone, "node", "left")
-            .select("node", "size", F.coalesce("own", F.lit(0)).alias("own"))
+    return (sets.select("node", F.size("items").cast("long").alias("size"), *SKETCH)
+            .join(alone, "node", "left").fillna(0, "own").select("node", *BOUNDS)
             .where((F.col("size") - F.col("own")) * 100 >= F.col("size") * percent))
 
 
 def _may_link(percent: int):
-    """Whether two sets can be similar, given their sizes and own shingles."""
-    total = F.col("size") + F.col("other_size")
-    return (total - F.col("own") - F.col("other_own")) * (100 + percent) >= 2 * total * percent
+    """Whether two sets can be similar, given their sizes, own shingles and sketches."""
+    most = (F.col("size") + F.col("other_size")) * (100 - percent)
+    cells = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in SKETCH)
+    return (((F.col("own") + F.col("other_own")) * (100 + percent) <= most)
+            & (cells * (100 + percent) <= most))
 
 
 def _connected(groups: DataFrame, sets: DataFrame, found: DataFrame, percent: int
@@ -226,11 +242,10 @@ def _connected(groups: DataFrame, sets: DataFrame, found: DataFrame, percent: in
     per group as the round before, and compares them with every member of another
     component that they could be similar to.
     """
-    first = F.min(F.struct("own", "node", "size")).alias("first")
+    first = F.min(F.struct("own", "node", "size", *SKETCH)).alias("first")
     turn = stored(groups.groupBy("key").agg(first, F.count("*").alias("members")).where("members > 1")
                   .select("key", "members", F.col("first.node").alias("other"),
-                          F.col("first.own").alias("other_own"),
-                          F.col("first.size").alias("other_size")), "firsts")
+                          *[F.col(f"first.{c}").alias(f"other_{c}") for c in BOUNDS]), "firsts")
     firsts, done, block, roots = turn, None, 1, None
     placed = groups.withColumn("root", F.col("node"))
     turn = turn.withColumn("other_root", F.col("other"))
@@ -255,7 +270,7 @@ def _connected(groups: DataFrame, sets: DataFrame, found: DataFrame, percent: in
         turn = stored(left.withColumn("place", F.row_number().over(
             Window.partitionBy("key").orderBy("own", "node"))).where(F.col("place") <= block)
             .select("key", F.col("node").alias("other"), F.col("root").alias("other_root"),
-                    F.col("own").alias("other_own"), F.col("size").alias("other_size")), "compared")
+                    *[F.col(c).alias(f"other_{c}") for c in BOUNDS]), "compared")
         if turn.isEmpty():
             return found, roots
         past = turn.select("key", F.col("other").alias("node"))

@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from cadastra.llm import (decontamination, license_scan, line_dedup, ngram_join,
@@ -136,3 +137,12 @@ def test_packing_finds_the_best_bounds_and_keeps_the_budget(docs, none):
         held[r["batch"]] += r["padded_to"]
     assert all(n <= 120 or sum(r["batch"] == b for r in rows) == 1 for b, n in held.items())
     assert packing.packed_batches(none, packing.word_count(F.col("text"))).isEmpty()
+
+
+def test_parity_sketches_differ_in_no_more_bits_than_sets_in_items():
+    rng = np.random.default_rng(3)
+    for size in (1, 40, 3000):
+        one = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        two = np.concatenate((one[size // 5:], rng.integers(0, 1 << 63, 7, dtype=np.uint64)))
+        cells = ngram_join._sketch(one) ^ ngram_join._sketch(two)
+        assert sum(int(c).bit_count() for c in cells.view(np.uint64)) <= len(np.setxor1d(one, two))
