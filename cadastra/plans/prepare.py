@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cadastra import contract
 from cadastra.functions import cleaning as C
 from cadastra.operators import normalise as N
+from cadastra.operators.transactions import sale_transactions
 from cadastra.plans import analytics
 from cadastra.plans.validation import enforce_gate
 from cadastra.session import new_work_path, shared_dir
@@ -230,6 +231,11 @@ def fact_sale_build_job(spark, data_dir):
         N.number_rows(N.clean_sale_lines(_kept(spark, data_dir)))))
 
 
+def sale_transactions_build_job(spark, data_dir):
+    return sale_transactions(
+        N.number_rows(N.clean_sale_lines(_kept(spark, data_dir)))).orderBy("id_vente")
+
+
 def prepare_clean_model_job(spark, data_dir):
     counts, _ = prepare_clean_model(spark, R.source_paths(data_dir),
                                     new_work_path(spark, "model"))

@@ -94,19 +94,24 @@ def ingest_batch(batch: DataFrame, batch_id: int, commune: DataFrame,
         schema).coalesce(1).write.parquet(f"{sink}/{PROGRESS}/{part}")
 
 
-def run_sales_ingest(spark: SparkSession, dvf_path: str, commune: DataFrame,
-                     sink: str, checkpoint: str,
+def sale_line_stream(spark: SparkSession, dvf_path: str,
                      files_per_batch: int | None = None) -> DataFrame:
-    """Ingest every line available under ``dvf_path``; return the sale rows
-    written so far, ordered by id."""
-    schema = spark.read.parquet(dvf_path).schema
-    reader = spark.readStream.schema(schema)
+    """The raw sale lines under ``dvf_path`` as a stream."""
+    reader = spark.readStream.schema(spark.read.parquet(dvf_path).schema)
     dvf_path, base = stream_source(spark, dvf_path)
     if base:
         reader = reader.option("basePath", base)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.parquet(dvf_path)
+    return reader.parquet(dvf_path)
+
+
+def run_sales_ingest(spark: SparkSession, dvf_path: str, commune: DataFrame,
+                     sink: str, checkpoint: str,
+                     files_per_batch: int | None = None) -> DataFrame:
+    """Ingest every line available under ``dvf_path``; return the sale rows
+    written so far, ordered by id."""
+    lines = sale_line_stream(spark, dvf_path, files_per_batch)
     shared_dir(spark)
     lookup = commune.select("id_commune").distinct().checkpoint(eager=True)
     query = (lines.writeStream
