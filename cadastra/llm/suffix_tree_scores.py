@@ -1,11 +1,15 @@
 """Score texts with a probabilistic suffix tree.
 
 The tree predicts each character from the characters before it.  A context gets
-a node only if it is common enough and if what follows it differs clearly from
+a node only if it occurs often enough and if what follows it differs clearly from
 what follows its own, shorter suffix; the longest suffix that has a node predicts
 the next character.  Counts are gathered from the whole training corpus; each
 node's distribution is smoothed with that of the next shorter context.
 
+All contexts with the same last two characters form one branch.  Branches are
+grown apart from each other, so the tree may become as large as the corpus asks
+for and is never held in one place.
+
 Texts are read as words between white space, A-Z as a-z, each word with one
 space behind it, and an end.  As a yardstick, each text is also scored by how
 often its words occur in the training texts.
@@ -23,17 +27,19 @@ from cadastra.llm.components import stored
 
 #: Longest context in bytes.
 DEPTH = 5
-#: Least share of all characters that a context must precede, so that each depth
-#: has at most the inverse number of nodes.
-COMMON = 5e-6
+#: Least times that a context must occur to get a node, whatever the corpus's size.
+LEAST = 8
 #: Least gain in nats that a node must bring over its shorter context.
-GAIN = 6.0
+GAIN = 4.0
 #: Weight of the shorter context's distribution, in characters.
 SMOOTHING = 2.0
-#: Words of at least this share of all words travel to every task.
-FREQUENT = 2e-6
-#: Characters in context whose probability a task remembers.
-REMEMBERED = 1 << 21
+#: Words of at least this share of all words travel to every task, as do the most
+#: frequent characters in context; texts look up the others where these lie.
+FREQUENT, TRAVELLING = 2e-6, 1_000_000
+#: Slots of a task's table of frequent characters in context, as a power of two.
+SLOT_BITS = 21
+#: Characters in context whose branches are grown in one go.
+GROWN = 1 << 20
 
 _END = np.uint64(0x5DEECE66D1234567)
 _SPACED = text_bytes.spaced_words()
@@ -74,130 +80,169 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
 
 
 def _counted(batches):
-    """Task: counts of words (level -1) and of characters in context (level 0 up)."""
+    """Task: training count ``n`` and full count ``m`` of words and characters in context."""
     words, grams = ([], []), ([], [])
-
-    def rows(level: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(keys), level, np.int32)), pa.array(keys.view(np.int64)),
-             pa.array(counts)], ["level", "key", "n"])
-
     for batch in batches:
-        for _, _, data, offsets in text_bytes.blocks(batch.column(0)):
-            own, _, signs, _ = _read(data, offsets)
-            for (keys, counts), new in ((words, own), (grams, signs)):
+        training = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+        for first, last, data, offsets in text_bytes.blocks(batch.column(0)):
+            own, owner, signs, owners = _read(data, offsets)
+            learned = training[first:last]
+            marked = signs << np.uint64(1) | learned[owners].astype(np.uint64)
+            for (keys, counts), new in ((words, own[learned[owner]]), (grams, marked)):
                 new = np.sort(new)
-                first = np.flatnonzero(np.append(True, new[1:] != new[:-1]))
-                keys.append(new[first])
-                counts.append(np.diff(np.append(first, len(new))))
+                starts = np.flatnonzero(np.append(True, new[1:] != new[:-1])[:len(new)])
+                keys.append(new[starts])
+                counts.append(np.diff(np.append(starts, len(new))))
                 if len(keys) > 8:
                     joined = _summed(keys, counts)
                     keys[:], counts[:] = [joined[0]], [joined[1]]
                     if len(joined[0]) > 4_000_000:
-                        yield from _levels(rows, words, grams)
+                        yield from _sums(words, grams)
                         for part in (*words, *grams):
                             part.clear()
-    yield from _levels(rows, words, grams)
+    yield from _sums(words, grams)
 
 
-def _levels(rows, words, grams):
-    if not words[0]:
+def _sums(words, grams):
+    if not words[0] and not grams[0]:
         return
-    yield rows(-1, *_summed(*words))
-    keys, counts = _summed(*grams)
-    for level in range(DEPTH, -1, -1):
-        keys, counts = _summed([keys & np.uint64((1 << 8 * (level + 1)) - 1)], [counts])
-        yield rows(level, keys, counts)
-
-
-class SuffixTree:
-    """Nodes by depth: contexts with their counts, and what follows them."""
-
-    def __init__(self, rows):
-        """``rows``: level, key (context and next byte) and count n, as a data frame."""
-        self.nodes: list[tuple[np.ndarray, np.ndarray]] = []
-        self.next: list[tuple[np.ndarray, np.ndarray]] = []
-        levels = []
-        for level in range(DEPTH + 1):
-            own = rows[rows["level"] == level].sort_values("key")
-            levels.append((own["key"].to_numpy(np.int64), own["n"].to_numpy(np.float64)))
-        kept = [np.zeros(0, np.int64)] * (DEPTH + 2)
-        for level in range(DEPTH, 0, -1):
-            keys, n = levels[level]
-            contexts, at = np.unique(keys >> 8, return_inverse=True)
-            total = np.bincount(at, n, len(contexts))
-            shorter, less = levels[level - 1]
-            place = np.searchsorted(shorter, keys & ((1 << 8 * level) - 1))
-            place = np.minimum(place, max(len(shorter) - 1, 0))
-            around, where = np.unique(shorter >> 8, return_inverse=True)
-            share = less / np.bincount(where, less, len(around))[where]
-            gain = np.bincount(at, n * np.log(n / total[at] / share[place]), len(contexts)) \
-                if len(keys) else total
-            # A node's own suffixes are nodes too.
-            longer = np.unique(kept[level + 1] & ((1 << 8 * level) - 1))
-            kept[level] = np.union1d(contexts[gain >= GAIN], np.intersect1d(longer, contexts))
-        kept[0] = np.zeros(1, np.int64)
-        for level in range(DEPTH + 1):
-            keys, n = levels[level]
-            inside = np.isin(keys >> 8, kept[level])
-            keys, n = keys[inside], n[inside]
-            contexts, at = np.unique(keys >> 8, return_inverse=True)
-            self.nodes.append((contexts, np.bincount(at, n, len(contexts))))
-            self.next.append((keys, n))
-
-    @staticmethod
-    def _found(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
-        if not len(table[0]):
-            return np.zeros(len(keys))
-        at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
-        return np.where(table[0][at] == keys, table[1][at], 0.0)
-
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        """Log probability of the last byte of each gram after those before it."""
-        grams = grams.view(np.int64)
-        chance = np.full(len(grams), 1 / 256)
-        for level in range(DEPTH + 1):
-            own = grams & ((1 << 8 * (level + 1)) - 1)
-            total = self._found(self.nodes[level], own >> 8)
-            chance = np.where(total > 0, (self._found(self.next[level], own) + SMOOTHING * chance)
-                              / (total + SMOOTHING), chance)
-        return np.log10(chance)
+    names = ["word", "key", "n", "m"]
+    if words[0]:
+        keys, counts = _summed(*words)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.ones(len(keys), bool)), pa.array(keys.view(np.int64)),
+             pa.array(counts), pa.array(counts)], names)
+    if grams[0]:
+        keys, counts = _summed(*grams)
+        learned = (keys & np.uint64(1)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.zeros(len(keys), bool)), pa.array((keys >> np.uint64(1)).view(np.int64)),
+             pa.array(counts * learned), pa.array(counts)], names)
+
+
+def branch_chances(keys: np.ndarray, n: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Probability of the last byte of each key after the ``DEPTH`` bytes before it.
+
+    ``keys`` are distinct and hold whole branches with their training counts
+    ``n``; ``pairs`` counts each byte (column) after each other byte (row).
+    Contexts of up to one byte always have a node.
+    """
+    levels, up = [(keys, n.astype(float))], []
+    for level in range(DEPTH - 1, 1, -1):
+        own, at = np.unique(levels[-1][0] & ((1 << 8 * (level + 1)) - 1), return_inverse=True)
+        levels.append((own, np.bincount(at, levels[-1][1], len(own))))
+        up.append(at)
+    levels, up = levels[::-1], up[::-1]  # from the shortest context to the longest
+    before, sign = levels[0][0] >> 8 & 255, levels[0][0] & 255
+    up.insert(0, np.arange(len(before)))
+    totals = pairs.sum(1)
+    share = pairs[before, sign] / np.maximum(totals[before], 1)
+    chance = (pairs.sum(0) + SMOOTHING / 256) / (pairs.sum() + SMOOTHING)
+    chance = (pairs[before, sign] + SMOOTHING * chance[sign]) / (totals[before] + SMOOTHING)
+    nodes = []
+    for (own, count), at in zip(levels, up):
+        contexts, place = np.unique(own >> 8, return_inverse=True)
+        total = np.bincount(place, count, len(contexts))
+        now, seen = count / np.maximum(total[place], 1), count > 0
+        gain = np.bincount(place[seen], count[seen] * np.log(now[seen] / share[at][seen]),
+                           len(contexts))
+        nodes.append([contexts, place, total, (total >= LEAST) & (gain >= GAIN)])
+        share = now
+    for level in range(len(nodes) - 1, 0, -1):  # a node's own suffixes are nodes too
+        contexts, _, _, kept = nodes[level]
+        shorter = contexts[kept] & ((1 << 8 * (level + 1)) - 1)
+        nodes[level - 1][3][np.searchsorted(nodes[level - 1][0], shorter)] = True
+    for (_, count), at, (_, place, total, kept) in zip(levels, up, nodes):
+        chance = chance[at]
+        chance = np.where(kept[place], (count + SMOOTHING * chance) / (total[place] + SMOOTHING),
+                          chance)
+    return chance
+
+
+def _grown(pairs):
+    """Task: log probability of characters in context that come branch by branch."""
+    def chances(table: pa.Table) -> pa.RecordBatch:
+        keys, n = table["key"].to_numpy(), table["n"].to_numpy()
+        logs = np.log10(branch_chances(keys, n, pairs.value))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys), pa.array(table["m"].to_numpy()), pa.array(logs)], ["key", "m", "log"])
+
+    def run(batches):
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= GROWN:
+                table = pa.Table.from_batches(held)
+                branch = table["branch"].to_numpy()
+                whole = int(np.searchsorted(branch, branch[-1]))  # the last may go on
+                if whole:
+                    yield chances(table.slice(0, whole))
+                held = table.slice(whole).combine_chunks().to_batches()
+                size = 0
+        if held:
+            yield chances(pa.Table.from_batches(held))
+    return run
+
+
+def _slots(grams: np.ndarray) -> np.ndarray:
+    return ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each wanted value in sorted keys, and whether it is there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return place, keys[place] == wanted
+
+
+def _listed(values: np.ndarray, owner: np.ndarray, n: int) -> pa.ListArray:
+    ends = np.searchsorted(owner, np.arange(n + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64)))
 
 
 def _scored(shared):
-    """Task: tree score, sums over frequent words, and the other words of each text."""
+    """Task: sums over frequent words and characters, and the others of each text."""
     def run(batches):
-        tree, common, logs = shared.value
-        keys, values = np.full(REMEMBERED, (1 << 64) - 1, np.uint64), np.zeros(REMEMBERED, np.float32)
+        (common, logs), (signs, chances) = shared.value
+        keys = np.full(1 << SLOT_BITS, (1 << 64) - 1, np.uint64)
+        values = np.zeros(1 << SLOT_BITS)
+        slots = _slots(signs)
+        keys[slots] = signs
+        own = keys[slots] == signs  # of those that meet in a slot, one has it
+        values[slots[own]] = chances[own]
         for batch in batches:
             for first, last, data, offsets in text_bytes.blocks(batch.column(1), 1 << 20):
                 n = last - first
                 words, owner, grams, owners = _read(data, offsets)
-                slots = ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(43)).astype(np.int64)
-                out = values[slots].astype(np.float64)
+                slots = _slots(grams)
+                out = values[slots]
                 missed = np.flatnonzero(keys[slots] != grams)
-                if len(missed):
-                    new, at = np.unique(grams[missed], return_inverse=True)
-                    found = tree.log10(new)
-                    out[missed] = found[at]
-                    keys[slots[missed]], values[slots[missed]] = grams[missed], found[at]
-                    # Two grams may have met in a slot: only one that agrees with its key stays.
-                    wrong = keys[slots[missed]] != grams[missed]
-                    keys[slots[missed[wrong]]] = (1 << 64) - 1
-                place = np.minimum(np.searchsorted(common, words), max(len(common) - 1, 0))
-                known = (common[place] == words) if len(common) else np.zeros(len(words), bool)
+                place, known = _found(signs, grams[missed])
+                out[missed] = 0
+                out[missed[known]] = chances[place[known]]
+                far = missed[~known]
+                place, known = _found(common, words)
                 rare = np.flatnonzero(~known)
-                ends = np.searchsorted(owner[rare], np.arange(n + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, n), pa.array(np.bincount(owner, minlength=n)),
                     pa.array(np.bincount(owner[known], minlength=n)),
                     pa.array(np.bincount(owner[known], logs[place[known]], n).astype(np.float64)),
-                    pa.array(np.bincount(owners, out, n)),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(words[rare].view(np.int64)))],
-                    ["id", "n_tokens", "n_common", "common_logs", "score", "rare"])
+                    pa.array(np.bincount(owners, out, n)), _listed(words[rare], owner[rare], n),
+                    _listed(grams[far], owners[far], n)],
+                    ["id", "n_tokens", "n_common", "common_logs", "sign_logs", "rare", "far"])
     return run
 
 
+def _sorted(frame: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in order and their values, of a small table (key, value)."""
+    rows = frame.toPandas()
+    keys = rows.iloc[:, 0].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], rows.iloc[:, 1].to_numpy(np.float64)[order]
+
+
 def text_scores(docs: DataFrame, training: Column, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
     """Score all documents with a tree grown from those where ``training`` holds.
@@ -209,36 +254,43 @@ def text_scores(docs: DataFrame, training: Column, id_column: str = "doc_id",
     equally likely.
     """
     spark = docs.sparkSession
-    counts = stored(docs.where(training).select(text_column).mapInArrow(
-        _counted, "level int, key long, n long").groupBy("level", "key").agg(F.sum("n").alias("n")),
-        "counts")
-    words = counts.where("level = -1").select(F.col("key").alias("word"), "n")
+    counts = stored(docs.select(text_column, F.coalesce(training, F.lit(False))).mapInArrow(
+        _counted, "word boolean, key long, n long, m long").groupBy("word", "key").agg(
+        F.sum("n").alias("n"), F.sum("m").alias("m")), "counts")
+    words = counts.where("word").select(F.col("key").alias("word"), "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = words.where(F.col("n") >= max(2.0, FREQUENT * total)).toPandas()
-    keys = common["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    signs = counts.where("level = 0").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    context = F.shiftright("key", 8)
-    nodes = counts.where("level >= 0").groupBy("level", context.alias("context")).agg(
-        F.sum("n").alias("total"), F.collect_list(F.struct("key", "n")).alias("next"))
-    tree = SuffixTree(nodes.where(F.col("total") >= COMMON * signs)
-                      .select("level", F.explode("next").alias("next"))
-                      .select("level", "next.key", "next.n").toPandas())
-    shared = spark.sparkContext.broadcast(
-        (tree, keys[order], np.log10(common["n"].to_numpy(np.float64)[order] + 1)))
+    common = words.where(F.col("n") >= max(2.0, FREQUENT * total)).select(
+        "word", F.log10(F.col("n") + 1))
+    grams = counts.where("not word")
+    pairs = np.zeros((256, 256))
+    for pair, n in grams.groupBy(F.col("key").bitwiseAND(0xFFFF)).agg(F.sum("n")).collect():
+        pairs[pair >> 8, pair & 255] = n
+    branch = F.shiftright("key", 8).bitwiseAND(0xFFFF)
+    chances = stored(
+        grams.select(branch.alias("branch"), "key", "n", "m").repartition("branch")
+        .sortWithinPartitions("branch")
+        .mapInArrow(_grown(spark.sparkContext.broadcast(pairs)), "key long, m long, log double"),
+        "chances")
+    sizes = chances.groupBy("m").count().toPandas().sort_values("m", ascending=False)
+    fit = sizes["m"][sizes["count"].cumsum() <= TRAVELLING]
+    frequent = chances.where(F.col("m") >= int(fit.min())) if len(fit) else chances.limit(0)
+    shared = spark.sparkContext.broadcast((_sorted(common), _sorted(frequent.select("key", "log"))))
     scored = stored(docs.select(F.col(id_column).cast("long").alias("id"), text_column).mapInArrow(
         _scored(shared), "id long, n_tokens long, n_common long, common_logs double, "
-        "score double, rare array<long>").withColumn("row", F.monotonically_increasing_id()), "scores")
-    # The other words look up their counts where these lie.
+        "sign_logs double, rare array<long>, far array<long>")
+        .withColumn("row", F.monotonically_increasing_id()), "scores")
+    # The other words and characters look up their values where these lie.
     rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word")
             .groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs")))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    far = (scored.select("row", F.explode("far").alias("key")).join(chances.select("key", "log"), "key")
+           .groupBy("row").agg(F.sum("log").alias("far_logs")))
+    return scored.drop("rare", "far").join(rare, "row", "left").join(far, "row", "left").select(
         F.col("id").alias(id_column), "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("common_logs") + F.coalesce("rare_logs", F.lit(0.0))
          - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
-        "score")
+        (F.col("sign_logs") + F.coalesce("far_logs", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:

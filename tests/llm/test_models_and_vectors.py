@@ -83,3 +83,12 @@ def test_suffix_tree_scores_odd_texts(spark, texts):
     rows = suffix_tree_scores.text_scores(docs, F.lit(True)).collect()
     assert sorted(r["n_tokens"] for r in rows) == [1, 1, 3][:len(texts)]
     assert all(r["score"] < 0 for r in rows)
+
+
+def test_suffix_tree_keeps_well_attested_contexts_in_a_large_corpus(spark):
+    # Made-up texts: a rare language of one sentence beside a hundred thousand times its length.
+    rare = [(i, "qaj xuv zyk wof") for i in range(16)]
+    many = [(i, " ".join(["some common words in other texts"] * 3000)) for i in range(16, 64)]
+    docs = spark.createDataFrame(rare + many, "doc_id long, text string")
+    scores = suffix_tree_scores.text_scores(docs, F.col("doc_id") > 0)
+    assert scores.where("doc_id = 0").first()["score"] > -3
