@@ -57,13 +57,16 @@ def _stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     breaks = np.flatnonzero(new | ~sound)
     ends = np.append(breaks, len(anchor))[np.searchsorted(breaks, starts, "right")]
     parts = -(-(ends - starts) // STRETCH)
+    # More strings than can share one piece: their anchor occurs again among them.
+    again = np.repeat(ends - starts > LENGTH - PIECE + 1, parts)
     first = np.repeat(np.cumsum(parts) - parts, parts)
     begin = np.repeat(starts, parts) + (np.arange(len(first)) - first) * STRETCH
     ends = np.minimum(begin + STRETCH, np.repeat(ends, parts))
     odd = np.concatenate(([0], np.cumsum(periodic)))
     text = np.searchsorted(offsets, begin, "right") - 1
     return (text, begin - offsets[text], ends - begin, anchor[begin],
-            text_bytes.span_hash(sums, begin, ends + LENGTH - 1), odd[ends] > odd[begin])
+            text_bytes.span_hash(sums, begin, ends + LENGTH - 1),
+            again | (odd[ends] > odd[begin]))
 
 
 def _cut(batches):

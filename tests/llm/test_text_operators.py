@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections import Counter, defaultdict
+from string import ascii_letters, digits
 
 import numpy as np
 import pytest
@@ -18,7 +19,8 @@ TEXTS = [
     LONG + " and more", "A line that many texts share\n" + LONG[:150],
     "  a line that many texts share \nown line number one of this text",
     "A line that many texts share\nanother ending é ü", "ab " * 150, "x" * 400,
-    "Licensed under CC BY-NC 4.0. All rights reserved. " + LONG[100:260], "é" * 130 + "z" * 30]
+    "Licensed under CC BY-NC 4.0. All rights reserved. " + LONG[100:260], "é" * 130 + "z" * 30,
+    "\n".join([ascii_letters + digits + "+-*/=%"] * 3)]
 
 
 @pytest.fixture(scope="module")
