@@ -2,19 +2,23 @@
 
 Texts are turned into templates: numbers, names and units become typed
 placeholders.  Every run of five template words of a document is joined with
-those of the benchmark.  A document leaks an item if it holds enough of the
-item's runs and fills its placeholders consistently: the same value wherever
-the item repeats one.
+those of the benchmark.  Runs with names are also kept with the names as plain
+words, so that texts in capitals or in small letters match too.  A document leaks
+an item if it holds enough of the item's runs and fills its placeholders
+consistently: the same value wherever the item repeats one.  Each place where an
+item may stand is judged by itself, as a document may hold several versions.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadastra.llm import text_bytes
+from cadastra.llm.components import stored
 
 #: Words of a template window.
 WINDOW = 5
@@ -43,15 +47,27 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(text_bytes.word_hashes(data, np.array([0, len(data)]), _PLAIN)[0])
 
 
-def template_windows(data: np.ndarray, offsets: np.ndarray
-                     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, window hash, slots) of all template windows.
+def _small_letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same texts in small letters, in all scripts; words stay words."""
+    if not (data >= 0x80).any():
+        return data, offsets  # hashes take A-Z as a-z
+    texts = pa.LargeStringArray.from_buffers(
+        len(offsets) - 1, pa.py_buffer(np.ascontiguousarray(offsets)), pa.py_buffer(data))
+    _, _, small, places = next(text_bytes.blocks(pc.utf8_lower(texts), 1 << 62))
+    return small, places
 
+
+def template_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(text, place, template, window hash, slots) of all template windows.
+
+    ``place`` is the number of the first word, the same for both forms of a
+    window with names, and ``template`` the hash of the form with placeholders.
     ``slots`` has a row per window with the hash of the value behind each
     placeholder, 0 for a plain word.
     """
     starts, ends, text = text_bytes.word_spans(data, offsets, _PLAIN)
-    words = text_bytes.span_hash(text_bytes.running_hash(data), starts, ends)
+    small, places = _small_letters(data, offsets)
+    words = text_bytes.word_hashes(small, places, _PLAIN)[0]
     digits = np.concatenate(([0], np.cumsum(_DIGIT[data])))
     number = digits[ends] > digits[starts]
     letter = data[starts]
@@ -67,29 +83,36 @@ def template_windows(data: np.ndarray, offsets: np.ndarray
     unit = after & (units[np.minimum(np.searchsorted(units, words), len(units) - 1)] == words)
     kind = np.select([number, unit, capital & ~opening], [_NUMBER, _UNIT, _NAME], np.uint64(0))
     windows, first = text_bytes.word_runs(np.where(kind > 0, kind, words), text, WINDOW)
-    slots = np.where(kind > 0, words, np.uint64(0))
-    return text[first], windows, slots[first[:, None] + np.arange(WINDOW)]
+    plain = np.where(kind == _NAME, np.uint64(0), kind)
+    spelled, _ = text_bytes.word_runs(np.where(plain > 0, plain, words), text, WINDOW)
+    named = np.flatnonzero(spelled != windows)
+    at = first[:, None] + np.arange(WINDOW)
+    slots = np.concatenate((np.where(kind > 0, words, np.uint64(0))[at],
+                            np.where(plain > 0, words, np.uint64(0))[at[named]]))
+    both = np.concatenate((np.arange(len(first)), named))
+    return (text[first[both]], first[both], windows[both],
+            np.concatenate((windows, spelled[named])), slots)
 
 
 def _windows(sieve):
-    """Task: (id, window, slots) for the distinct windows that pass the sieve."""
+    """Task: (id, place, template, window, slots) for the windows that pass the sieve."""
     def run(batches):
         for batch in batches:
             for first, _, data, offsets in text_bytes.blocks(batch.column(1)):
-                text, windows, slots = template_windows(data, offsets)
+                text, place, template, windows, slots = template_windows(data, offsets)
                 if sieve is not None:
                     own = sieve.value[windows >> np.uint64(64 - SIEVE_BITS)]
-                    text, windows, slots = text[own], windows[own], slots[own]
-                mark = text_bytes.mix(windows + text.astype(np.uint64))
-                mark = text_bytes.mix(mark + text_bytes.mix(slots).sum(1))
-                _, at = np.unique(mark, return_index=True)
-                held = slots[at].view(np.int64)
+                    text, place, template, windows, slots = (
+                        x[own] for x in (text, place, template, windows, slots))
+                # Texts that share an id lie far apart.
+                whole = text_bytes.span_hash(text_bytes.running_hash(data), offsets[:-1], offsets[1:])
+                far = (whole >> np.uint64(40)).astype(np.int64) << 36
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(text[at] + first)),
-                     pa.array(windows[at].view(np.int64)),
-                     pa.ListArray.from_arrays(
-                         np.arange(len(at) + 1, dtype=np.int32) * WINDOW, held.ravel())],
-                    ["id", "window", "slots"])
+                    [batch.column(0).take(pa.array(text + first)), pa.array(place + far[text]),
+                     pa.array(template.view(np.int64)), pa.array(windows.view(np.int64)),
+                     pa.ListArray.from_arrays(np.arange(len(text) + 1, dtype=np.int32) * WINDOW,
+                                              slots.view(np.int64).ravel())],
+                    ["id", "place", "template", "window", "slots"])
     return run
 
 
@@ -105,7 +128,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     nothing; rows that share an id are parts of one document or item.
     """
     spark = docs.sparkSession
-    schema = "id long, window long, slots array<long>"
+    schema = "id long, place long, template long, window long, slots array<long>"
     items = benchmark.select(F.col(item_column).cast("long").alias("id"), item_text_column
                              ).mapInArrow(_windows(None), schema)
     # At most 2 ** SIEVE_BITS numbers, however large the benchmark is.
@@ -116,29 +139,50 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     found = docs.select(F.col(id_column).cast("long").alias("id"), text_column).mapInArrow(
         _windows(spark.sparkContext.broadcast(sieve)), schema)
     sizes = items.groupBy(F.col("id").alias("item")).agg(
-        F.countDistinct("window").alias("n_windows"))
-    pairs = found.withColumnRenamed("slots", "filled").join(
-        items.select(F.col("id").alias("item"), "window", "slots"), "window")
-    # One row per document, item and window: the way of filling it nearest to the item's.
+        F.countDistinct("template").alias("n_windows"))
     same = F.size(F.filter(F.arrays_zip("slots", "filled"), lambda x: x.slots == x.filled))
-    pairs = pairs.groupBy("id", "item", "window").agg(
-        F.max(F.struct(same.alias("same"), "slots", "filled")).alias("best"))
-    totals = pairs.groupBy("id", "item").agg(
-        F.count("*").alias("n_found"), F.min("best.same").alias("same"))
-    slots = (pairs.where(F.array_max("best.slots").isNotNull())
-             .select("id", "item", F.explode(F.arrays_zip("best.slots", "best.filled")).alias("slot"))
+    pairs = stored(found.select("id", "window", F.col("slots").alias("filled"), F.col("place").alias("at")).join(
+        items.select(F.col("id").alias("item"), "template", "window", "slots", "place"), "window")
+        .select("id", "item", "template", "slots", "filled", same.alias("same"),
+                (F.col("at") - F.col("place")).alias("shift")), "matches")
+    near = (pairs.groupBy("id", "item").agg(F.countDistinct("template").alias("n"))
+            .join(sizes, "item").where(F.col("n") / F.col("n_windows") >= COVERED).drop("n"))
+    # An item stands where its windows are shifted alike, up to words put in or left
+    # out: overlapping spans of shifts, half an item wide.  The whole document (null)
+    # counts as one more place, for items that are torn apart.
+    step = F.greatest(F.col("n_windows") / 4, F.lit(1.0))
+    span = F.floor(F.col("shift") / step)
+    key = ["id", "item", "span"]
+    alike = F.count("*").over(Window.partitionBy("id", "item", "shift"))
+    placed = (pairs.join(near, ["id", "item"]).withColumn("alike", alike)
+              .withColumn("span", F.explode(F.array(span, span - 1, F.lit(None).cast("long")))))
+    # One row per place and window: of the shift most windows have, or for the whole
+    # document the way of filling it nearest to the item's.
+    here = F.col("span").isNotNull()
+    best = placed.groupBy(*key, "template").agg(F.max(F.struct(
+        F.when(here, F.col("alike")).otherwise(0).alias("alike"),
+        F.when(here, F.col("shift")).otherwise(0).alias("shift"),
+        "same", "slots", "filled")).alias("best"))
+    totals = best.groupBy(*key).agg(F.count("*").alias("n_found"), F.min("best.same").alias("same"))
+    slots = (best.select(*key, F.explode(F.arrays_zip("best.slots", "best.filled")).alias("slot"))
              .where("slot.slots <> 0")
-             .groupBy("id", "item", F.col("slot.slots").alias("value"))
+             .groupBy(*key, F.col("slot.slots").alias("value"))
              .agg(F.min("slot.filled").alias("low"), F.max("slot.filled").alias("high"))
-             .groupBy("id", "item").agg(F.avg((F.col("low") == F.col("high")).cast("int")).alias("consistent")))
+             .groupBy(*key).agg(F.avg((F.col("low") == F.col("high")).cast("int")).alias("consistent")))
     covered = F.col("n_found") / F.col("n_windows")
-    return (totals.join(sizes, "item").where(covered >= COVERED)
-            .join(slots, ["id", "item"], "left")
-            .where(F.coalesce("consistent", F.lit(1.0)) >= CONSISTENT)
-            .select(F.col("id").alias(id_column), F.col("item").alias(item_column),
-                    "n_windows", "n_found", covered.alias("covered"),
-                    F.coalesce("consistent", F.lit(1.0)).alias("consistent"),
-                    (F.col("same") < WINDOW).alias("changed")))
+    slots = slots.select("id", "item", F.col("span").alias("_span"), "consistent")
+    totals, slots = totals.alias("t"), slots.alias("s")
+    judged = totals.join(slots, (F.col("t.id") == F.col("s.id")) & (F.col("t.item") == F.col("s.item"))
+                         & F.col("t.span").eqNullSafe(F.col("s._span")), "left").select(
+        "t.*", F.coalesce("s.consistent", F.lit(1.0)).alias("consistent"))
+    return (judged.join(sizes, "item").where((covered >= COVERED) & (F.col("consistent") >= CONSISTENT))
+            .groupBy("id", "item", "n_windows")
+            .agg(F.max(F.struct("same", "n_found", "consistent")).alias("best"))
+            .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "n_windows",
+                    F.col("best.n_found").alias("n_found"),
+                    (F.col("best.n_found") / F.col("n_windows")).alias("covered"),
+                    F.col("best.consistent").alias("consistent"),
+                    (F.col("best.same") < WINDOW).alias("changed")))
 
 
 def document_leaks(spark: SparkSession, tables: str) -> DataFrame:

@@ -124,6 +124,21 @@ def test_leaks_with_other_numbers_and_names(spark, none):
     assert decontamination.leaks(none, benchmark).isEmpty()
 
 
+def test_leaks_in_capitals_and_in_several_versions(spark):
+    # Made-up question, in other letter case and with several sets of numbers.
+    item = "Every day Zoé Élan sells 12 of 30 apples to Peter Brown and keeps 12 of 30 at home"
+    versions = [item.replace("12", str(n)).replace("30", str(m))
+                for n, m in ((41, 77), (58, 63), (19, 92), (86, 25), (25, 86))]
+    short = "our farmer packs {} boxes with {} ripe pears before the market opens again"
+    several = ". ".join(short.format(n, 99 - n) for n in range(21, 33))
+    rows = [(1, item.upper()), (2, item.lower()), (3, ". ".join(versions)), (4, LONG), (5, several)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item), (8, short.format(12, 30))],
+                                      "item_id long, text string")
+    found = {r["doc_id"]: r["changed"] for r in decontamination.leaks(docs, benchmark).collect()}
+    assert found == {1: False, 2: False, 3: True, 5: True}
+
+
 def test_packing_finds_the_best_bounds_and_keeps_the_budget(docs, none):
     from itertools import combinations
     import numpy as np
