@@ -68,6 +68,14 @@ def test_disguised_words_are_restored(spark, test_data_dir):
     for noisy, plain in (("1d10t", "idiot"), ("stuuupid", "stupid"), ("tr@sh", "trash")):
         assert toxicity.restore(noisy, model.letters) == plain
 
+    def evidence(text):
+        data = np.frombuffer(text.encode(), np.uint8)
+        return model.evidence(data, np.array([0, len(data)]), {})[0]
+
+    assert evidence("idi07") == evidence("idiot") == evidence("idiot!") > 0
+    assert evidence("you are a m o r o n") >= evidence("moron") > 0
+    assert evidence("what a good day!") == 0
+
 
 def test_suffix_tree_beats_word_counts_on_held_out_texts(spark, test_data_dir):
     docs = spark.read.parquet(f"{test_data_dir}/sf0.1/documents.parquet")
