@@ -29,8 +29,8 @@ TERMS = 50
 #: Bytes of text whose pointers are sorted together, and letters compared in groups of
 #: eight before the few long words left are compared as a whole.
 SLICE_BYTES, GROUPS = 8 << 20, 8
-#: Numbers that one task compares at once.
-CELLS = 1 << 20
+#: Numbers that one task compares at once, or the square of the number of sources.
+CELLS = 1 << 16
 
 _LOWERED = np.arange(256, dtype=np.uint8)
 _LOWERED[ord("A"):ord("Z") + 1] += 32
@@ -183,8 +183,10 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top:
         "lang", "source", "term", _share("n", "total", "terms").alias("share"),
         _share("lang_n", "lang_total", "terms").alias("lang_share"))
 
-    cells = groups.groupBy("lang").agg((F.count("*") * F.max("terms")).alias("n")).agg(F.max("n")).first()[0]
-    parts = (cells or 0) // CELLS + 1
+    # More parts than this would give more rows than they take.
+    n = F.count("*")
+    split = groups.groupBy("lang").agg((n * F.max("terms") / F.greatest(F.lit(CELLS), n * n)).alias("parts"))
+    parts = int(split.agg(F.max("parts")).first()[0] or 0) + 1
     every = groups.withColumn("part", F.expr(f"explode(sequence(0L, {parts - 1}L))"))
     pairs = (shares.withColumn("part", F.pmod(F.xxhash64("term"), F.lit(parts))).groupBy("lang", "part")
              .cogroup(every.groupBy("lang", "part"))
