@@ -75,7 +75,7 @@ _STATS_COLUMNS = ("table_name", "rows", "null_keys", "empty_keys",
                   "duplicated_rows", "repeated_key")
 
 
-def _blank_key(frame: DataFrame, name: str) -> Column:
+def blank_key(frame: DataFrame, name: str) -> Column:
     """Whether the key is null or, for a text key, blank."""
     key = F.col(name)
     if _is_text(frame, name):
@@ -179,7 +179,7 @@ def check_null_keys(model: Model) -> DataFrame:
     frames = []
     for table in contract.TABLES:
         frame = table_or_empty(model, table)
-        blank = _blank_key(frame, contract.PRIMARY_KEYS[table])
+        blank = blank_key(frame, contract.PRIMARY_KEYS[table])
         frames.append(frame.agg(F.count_if(blank).cast("bigint").alias("null_keys"))
                       .select(F.lit(table).alias("table_name"), "null_keys",
                               status(F.col("null_keys") == 0).alias("statut")))
@@ -387,6 +387,23 @@ def check_type_domain(model: Model,
                       "types_inattendus", status(ok).alias("statut"))
 
 
+def column_rules(frame: DataFrame, table: str) -> list[tuple[str, str, Column]]:
+    """The declared rules for the columns of ``table`` that ``frame`` has: column,
+    rule and the condition under which a row breaks it (null for none)."""
+    rules = []
+    for field in frame.schema.fields:
+        name, col = field.name, F.col(field.name)
+        if name in contract.NOT_NULL.get(table, ()):
+            rules.append((name, "not_null", col.isNull()))
+        if (name in contract.MAX_LENGTH
+                and isinstance(field.dataType, T.StringType)):
+            rules.append((name, "max_length",
+                          F.char_length(col) > contract.MAX_LENGTH[name]))
+        if isinstance(field.dataType, T.LongType):
+            rules.append((name, "non_negative", col < 0))
+    return rules
+
+
 def check_column_rules(model: Model) -> DataFrame:
     """Rows breaking the declared not-null, length and non-negative rules.
 
@@ -398,17 +415,7 @@ def check_column_rules(model: Model) -> DataFrame:
         frame = model.inferred(table)
         if frame is None:
             continue
-        rules = []
-        for field in frame.schema.fields:
-            name, col = field.name, F.col(field.name)
-            if name in contract.NOT_NULL.get(table, ()):
-                rules.append((name, "not_null", col.isNull()))
-            if (name in contract.MAX_LENGTH
-                    and isinstance(field.dataType, T.StringType)):
-                rules.append((name, "max_length",
-                              F.char_length(col) > contract.MAX_LENGTH[name]))
-            if isinstance(field.dataType, T.LongType):
-                rules.append((name, "non_negative", col < 0))
+        rules = column_rules(frame, table)
         if not rules:
             continue
         counts = frame.agg(*[F.count_if(cond).alias(f"_r{i}")

@@ -1,9 +1,8 @@
 """Preparation: three raw extracts to the validated seven-table model.
 
-The job is lazy until validation: the cleaned, numbered sale lines are
-checkpointed once in the shared folder (so the gate's aggregations and the
-writes do not recompute the cleaning), the publish gate runs on the derived
-tables, and only then are the tables written.  A failed gate writes nothing.
+The cleaned, numbered sale lines are staged once in the shared folder, the publish
+gate runs on the tables derived from them, and only then is the model written.  A
+failed gate publishes nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from cadastra.operators import normalise as N
 from cadastra.operators.transactions import sale_transactions
 from cadastra.plans import analytics
 from cadastra.plans.validation import enforce_gate
-from cadastra.session import new_work_path, shared_dir
+from cadastra.session import new_work_path, staged
 from cadastra.sources import raw as R
 from cadastra.sources.publish import publish_model
 from cadastra.sources.tables import Model
@@ -37,41 +36,26 @@ class PreparedModel:
         return Model.from_frames(spark, self.tables)
 
 
-def build_model(sources: Mapping[str, DataFrame],
-                stage: bool = True) -> PreparedModel:
+def build_model(sources: Mapping[str, DataFrame]) -> PreparedModel:
     """Derive the seven tables from ingested extracts (see ``raw.ingest``).
 
-    With ``stage`` the cleaned sale lines, then the numbered ones, are
-    checkpointed to the shared folder, cutting the lineage (scan, cleaning,
-    numbering shuffles) that every later action would otherwise replay.
+    The numbered, cleaned sale lines are written once to the shared folder as
+    Parquet, so the checks and the writes that follow read only their columns
+    and do not repeat the cleaning; so are the small dimensions.
     """
     dvf = R.buyer_free_sales(sources["dvf"])
     geo = sources["geography"]
-    commune = N.dim_commune(geo)
-    if stage:
-        shared_dir(dvf.sparkSession)
-        commune = commune.checkpoint(eager=True)
-    kept = N.clean_sale_lines(N.kept_sales(dvf, commune))
-    if stage:
-        kept = kept.checkpoint(eager=True)
-    numbered = N.number_rows(kept)
-    if stage:
-        numbered = numbered.checkpoint(eager=True)
+    commune = staged(N.dim_commune(geo), "commune")
+    numbered = staged(N.number_rows(N.clean_sale_lines(N.kept_sales(dvf, commune))), "sale-lines")
     tables = {
-        "region": N.dim_region(geo),
-        "departement": N.dim_departement(geo),
+        "region": staged(N.dim_region(geo), "region"),
+        "departement": staged(N.dim_departement(geo), "departement"),
         "commune": commune,
-        "population_commune": N.dim_population(sources["population"], commune),
-        "type_local": N.dim_property_type(numbered),
+        "population_commune": staged(N.dim_population(sources["population"], commune), "population"),
+        "type_local": staged(N.dim_property_type(numbered), "type"),
         "bien": N.fact_property(numbered),
         "vente": N.fact_sale(numbered),
     }
-    if stage:
-        # The dimensions are small; staging them keeps the gate and the
-        # writes from re-deriving them from the geography each time.
-        for table in ("region", "departement", "population_commune",
-                      "type_local"):
-            tables[table] = tables[table].checkpoint(eager=True)
     return PreparedModel(tables, N.rejected_sales(dvf, commune))
 
 

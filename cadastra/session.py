@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -62,3 +62,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, label: str) -> str:
     """A fresh, never-reused path below the shared folder for one run."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(frame: DataFrame, label: str) -> DataFrame:
+    """Write a frame to the shared folder as Parquet and read it back.
+
+    The plan behind it ends there, so later steps read only the columns they need
+    and survive the loss of an executor without repeating what came before.
+    """
+    path = new_work_path(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

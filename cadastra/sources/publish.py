@@ -1,9 +1,8 @@
-"""Publishing the model: versioned Parquet, the warehouse namespace and the
+"""Publishing the model: snapshots in Parquet, the warehouse namespace and the
 month layout of the sale table."""
 
 from __future__ import annotations
 
-import datetime as _dt
 import uuid
 from collections.abc import Mapping
 
@@ -11,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra import contract
+from cadastra.sources import snapshots
+from cadastra.sources.snapshots import conform
 from cadastra.sources.tables import Model
 
-MANIFEST = "_manifest"
-
 
 def _counted(frame: DataFrame, table: str, order: int) -> DataFrame:
     return frame.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")) \
@@ -29,53 +28,29 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def conform(frame: DataFrame, table: str) -> DataFrame:
-    """The table with exactly the model's columns, order and types."""
-    return frame.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                          for f in contract.SCHEMAS[table].fields])
-
-
 def publish_model(frames: Mapping[str, DataFrame], root: str) -> DataFrame:
-    """Publish the seven tables as a new version below ``root``.
+    """Publish the seven tables as a new snapshot below ``root``.
 
-    The tables are written to a fresh version folder; only when all seven
-    are written is one manifest row per table appended (a single-file
-    commit).  Readers follow the latest manifest entry, so a stopped run
-    leaves an unreferenced folder and the previous publication stays
-    visible.  Returns the rows written per table in model order.
+    Readers see all seven new tables or, if the run stops, the earlier ones.
+    Returns the rows written per table in model order.
     """
-    root = root.rstrip("/")
-    version = (_dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-               + "-" + uuid.uuid4().hex[:8])
     spark = next(iter(frames.values())).sparkSession
-    for table in contract.TABLES:
-        conform(frames[table], table).write.mode("errorifexists").parquet(
-            f"{root}/v={version}/{table}")
-    written = _stack([_counted(spark.read.parquet(f"{root}/v={version}/{t}"),
-                               t, i) for i, t in enumerate(contract.TABLES)])
-    manifest = written.select(F.lit(version).alias("version"), "table_name",
-                              "row_count", "_ord")
-    manifest.coalesce(1).write.mode("append").parquet(f"{root}/{MANIFEST}")
-    return (spark.read.parquet(f"{root}/{MANIFEST}")
-            .where(F.col("version") == version)
-            .orderBy("_ord").select("table_name", "row_count"))
+    version = snapshots.commit(spark, root, {t: frames[t] for t in contract.TABLES})
+    place = F.array_position(F.array(*[F.lit(t) for t in contract.TABLES]), F.col("table_name"))
+    return (snapshots.entries(spark, root, version).orderBy(place)
+            .select("table_name", "row_count"))
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The latest fully published version, or None."""
-    rows = (spark.read.parquet(f"{root.rstrip('/')}/{MANIFEST}")
-            .agg(F.max("version").alias("v")).collect())
-    return rows[0]["v"] if rows else None
+    return snapshots.latest(spark, root)
 
 
 def read_published(spark: SparkSession, root: str) -> Model:
     """The model of the latest publication below ``root``."""
-    version = current_version(spark, root)
-    if version is None:
+    if current_version(spark, root) is None:
         raise FileNotFoundError(f"nothing published below {root}")
-    base = f"{root.rstrip('/')}/v={version}"
-    frames = {t: spark.read.parquet(f"{base}/{t}") for t in contract.TABLES}
-    return Model.from_frames(spark, frames)
+    return Model(spark, root)
 
 
 # The two fact tables are bucketed on the key they are joined on.

@@ -7,25 +7,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from cadastra import contract
+from cadastra.sources import snapshots
+from cadastra.sources.paths import path_exists
 
 # The region table is published under a plural file name.
 DEFAULT_FILE_NAMES: Mapping[str, str] = {"region": "regions"}
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists in the file system that Spark uses."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 class Model:
     """Lazy access to the seven model tables stored below one folder.
 
     ``model["bien"]`` returns the table as a DataFrame read from Parquet, so
     Catalyst prunes columns and pushes filters into each scan.  A missing
-    table gives ``None`` from :meth:`get` so checks can report it.
+    table gives ``None`` from :meth:`get` so checks can report it.  Where the
+    folder holds snapshots, the tables are those of the newest one.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str,
@@ -39,6 +34,7 @@ class Model:
         self.file_names = dict(DEFAULT_FILE_NAMES if file_names is None
                                else file_names)
         self._frames: dict[str, DataFrame | None] = dict(frames or {})
+        self._folders = snapshots.folders(spark, self.base_dir) if self.base_dir else None
 
     @classmethod
     def from_frames(cls, spark: SparkSession,
@@ -49,24 +45,22 @@ class Model:
             model._frames.setdefault(table, None)
         return model
 
-    def path(self, table: str) -> str:
-        return f"{self.base_dir}/{self.file_names.get(table, table)}.parquet"
-
-    def _present(self, table: str) -> bool:
-        return path_exists(self.spark, self.path(table))
+    def paths(self, table: str) -> list[str]:
+        """The folders or files that hold the table's rows; none if it is missing."""
+        if self._folders is not None:
+            return self._folders.get(table, [])
+        path = f"{self.base_dir}/{self.file_names.get(table, table)}.parquet"
+        return [path] if self.base_dir and path_exists(self.spark, path) else []
 
     def get(self, table: str) -> DataFrame | None:
         """The table read with its declared schema (no footer inference), or
         None when missing."""
         if table not in self._frames:
-            if not self.base_dir or not self._present(table):
-                self._frames[table] = None
-            elif self.declared and table in contract.SCHEMAS:
-                self._frames[table] = (self.spark.read
-                                       .schema(contract.SCHEMAS[table])
-                                       .parquet(self.path(table)))
-            else:
-                self._frames[table] = self.spark.read.parquet(self.path(table))
+            paths = self.paths(table)
+            reader = self.spark.read
+            if self.declared and table in contract.SCHEMAS:
+                reader = reader.schema(contract.SCHEMAS[table])
+            self._frames[table] = reader.parquet(*paths) if paths else None
         return self._frames[table]
 
     def inferred(self, table: str) -> DataFrame | None:
@@ -75,8 +69,8 @@ class Model:
         if not self.base_dir:
             return self.get(table)
         if table not in self._inferred:
-            self._inferred[table] = (self.spark.read.parquet(self.path(table))
-                                     if self._present(table) else None)
+            paths = self.paths(table)
+            self._inferred[table] = self.spark.read.parquet(*paths) if paths else None
         return self._inferred[table]
 
     def inferred_frames(self) -> dict[str, DataFrame | None]:

@@ -28,7 +28,7 @@ from cadastra.functions.literal import literal_frame
 from cadastra.operators import normalise as N
 from cadastra.sources import raw as R
 from cadastra.session import shared_dir
-from cadastra.sources.tables import path_exists
+from cadastra.sources.paths import path_exists
 from cadastra.streaming import stream_source
 
 PROGRESS = "_progress"
