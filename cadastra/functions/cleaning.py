@@ -6,7 +6,9 @@ generated code over whole columns; none is a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Words that mean "missing" in the raw extracts, compared case-insensitively.
@@ -35,54 +37,83 @@ def strip_space(value) -> Column:
     return F.btrim(_col(value), F.lit(WHITE_SPACE))
 
 
-def blank_to_null(value) -> Column:
-    """Trim, then turn an empty cell or a null word (any case) into null.
+def _missing_to_null(text) -> Column:
+    """Null for a trimmed cell that is empty or a null word, in any case.
 
-    Other text is returned unchanged, including a trailing ``.0``.  The
-    length test comes first so most cells skip the case folding.
+    The length test comes first so most cells skip the case folding.
     """
-    text = strip_space(value)
+    text = _col(text)
     short = F.char_length(text) <= F.lit(max(len(w) for w in NULL_WORDS))
     missing = (text == F.lit("")) | (short & F.lower(text).isin(*NULL_WORDS))
     return F.when(missing, F.lit(None).cast("string")).otherwise(text)
 
 
+def _without_point_zero(text) -> Column:
+    """Drop ``.0`` after plain ASCII digits; only cells ending so reach the pattern."""
+    text = _col(text)
+    whole = text.endswith(".0") & text.rlike(r"^[0-9]+\.0$")
+    return F.when(whole, F.substring_index(text, ".", 1)).otherwise(text)
+
+
+def blank_to_null(value) -> Column:
+    """Trim, then turn an empty cell or a null word (any case) into null.
+
+    Other text is returned unchanged, including a trailing ``.0``.
+    """
+    return _missing_to_null(strip_space(value))
+
+
 def clean_text(value) -> Column:
     """Trim, null out blanks and null words, and drop ``.0`` after plain
-    ASCII digits (``12.0`` gives ``12``; ``12.00`` and ``-1.0`` stay).
+    ASCII digits (``12.0`` gives ``12``; ``12.00`` and ``-1.0`` stay)."""
+    return _without_point_zero(blank_to_null(value))
 
-    Only cells ending in ``.0`` reach the pattern test.
+
+def with_clean_text(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """``frame`` with :func:`clean_text` applied to many columns.
+
+    Each step refers to the one before by name.  Nested in one expression, a step
+    would repeat the one before each time it looks at it.
     """
-    text = blank_to_null(value)
-    whole = text.endswith(".0") & text.rlike(r"^[0-9]+\.0$")
-    return F.when(whole, F.substring_index(text, ".", 1)).otherwise(text)
+    columns = list(columns)
+    for step in (strip_space, _missing_to_null, _without_point_zero):
+        frame = frame.withColumns({c: step(c) for c in columns})
+    return frame
+
+
+def parse_code(text, width: int) -> Column:
+    """Left-pad an all-digit clean text shorter than ``width`` with zeros."""
+    text = _col(text)
+    pad = text.rlike(r"^[0-9]+$") & (F.char_length(text) < width)
+    return F.when(pad, F.lpad(text, width, "0")).otherwise(text)
 
 
 def clean_code(value, width: int) -> Column:
     """Clean a code and left-pad an all-digit code shorter than ``width``
     with zeros.  Never truncates; ``2A`` and ``971`` stay as they are."""
-    text = clean_text(value)
-    pad = text.rlike(r"^[0-9]+$") & (F.char_length(text) < width)
-    return F.when(pad, F.lpad(text, width, "0")).otherwise(text)
+    return parse_code(clean_text(value), width)
 
 
-def _number_text(value) -> Column:
-    text = clean_text(value)
-    return F.translate(F.regexp_replace(text, " ", ""), ",", ".")
+def _number_text(text) -> Column:
+    return F.translate(F.regexp_replace(_col(text), " ", ""), ",", ".")
+
+
+def parse_integer(text) -> Column:
+    """:func:`clean_integer` of a clean text."""
+    exact = _number_text(text).try_cast("decimal(38,18)")
+    return exact.try_cast("bigint")
 
 
 def clean_integer(value) -> Column:
     """Parse a whole number: spaces removed, comma as decimal point,
     exponent allowed, truncated toward zero.  Invalid text, infinities and
     values outside bigint give null."""
-    exact = _number_text(value).try_cast("decimal(38,18)")
-    return exact.try_cast("bigint")
+    return parse_integer(clean_text(value))
 
 
-def clean_decimal(value, precision: int, scale: int = 2) -> Column:
-    """Parse an amount or area into ``decimal(precision, scale)``, kept to 15
-    significant digits and rounded half up; text that is not one number or does not fit gives null."""
-    text = _number_text(value)
+def parse_decimal(text, precision: int, scale: int = 2) -> Column:
+    """:func:`clean_decimal` of a clean text."""
+    text = _number_text(text)
     exact = text.try_cast("decimal(38,18)")
     # Only long cells can hold more than 15 significant digits.
     short = F.format_string("%.14e", exact.cast("double")).try_cast("decimal(38,18)")
@@ -90,15 +121,15 @@ def clean_decimal(value, precision: int, scale: int = 2) -> Column:
     return F.round(exact, scale).try_cast(f"decimal({precision},{scale})")
 
 
-def clean_date(value) -> Column:
-    """Parse a sale date.
+def clean_decimal(value, precision: int, scale: int = 2) -> Column:
+    """Parse an amount or area into ``decimal(precision, scale)``, kept to 15
+    significant digits and rounded half up; text that is not one number or does not fit gives null."""
+    return parse_decimal(clean_text(value), precision, scale)
 
-    ``yyyy-mm-dd`` (optionally followed by a time of day) gives that date;
-    ``a/b/yyyy`` is read month first and, when that date does not exist,
-    day first.  Anything else, impossible dates and bare spreadsheet day
-    numbers included, gives null.
-    """
-    text = clean_text(value)
+
+def parse_date(text) -> Column:
+    """:func:`clean_date` of a clean text."""
+    text = _col(text)
     iso = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
                      r"([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?$")
     slash = text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
@@ -111,6 +142,17 @@ def clean_date(value) -> Column:
             .when(slash, F.coalesce(month_first, day_first)))
 
 
+def clean_date(value) -> Column:
+    """Parse a sale date.
+
+    ``yyyy-mm-dd`` (optionally followed by a time of day) gives that date;
+    ``a/b/yyyy`` is read month first and, when that date does not exist,
+    day first.  Anything else, impossible dates and bare spreadsheet day
+    numbers included, gives null.
+    """
+    return parse_date(clean_text(value))
+
+
 def commune_key(department, commune) -> Column:
     """Commune id: cleaned department code (width 2) then local code
     (width 3); a missing part contributes nothing."""

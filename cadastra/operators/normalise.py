@@ -92,8 +92,11 @@ def dim_population(population: DataFrame, commune: DataFrame) -> DataFrame:
 
 
 def with_commune_key(dvf: DataFrame) -> DataFrame:
-    return dvf.withColumn(
-        "id_commune", C.commune_key("code_departement", "code_commune"))
+    """Sale lines with the commune id that ``commune_key`` gives them."""
+    parts = C.with_clean_text(dvf.withColumns(
+        {"_dep": F.col("code_departement"), "_com": F.col("code_commune")}), ("_dep", "_com"))
+    return parts.withColumn("id_commune", F.concat_ws(
+        "", C.parse_code("_dep", 2), C.parse_code("_com", 3))).drop("_dep", "_com")
 
 
 def known_commune_flags(dvf: DataFrame, commune: DataFrame) -> DataFrame:
@@ -177,24 +180,23 @@ def number_rows(frame: DataFrame, id_column: str = "id_vente",
 def clean_sale_lines(kept: DataFrame) -> DataFrame:
     """Every cleaned column the property, sale and type tables need, computed
     line by line in the scan tasks (before any numbering shuffle)."""
-    return kept.select(
+    texts = C.with_clean_text(kept, [c for c in kept.columns if c not in (ROW, "id_commune")])
+    return texts.select(
         ROW, "id_commune",
-        C.clean_integer("no_voie").alias("numero_voie"),
-        C.clean_text("btq").alias("btq"),
-        C.clean_text("type_de_voie").alias("type_voie"),
-        C.clean_text("voie").alias("voie"),
-        C.clean_code("code_postal", 5).alias("code_postal"),
-        C.clean_decimal("surface_carrez_du_1er_lot", 10).alias("surface_carrez"),
-        C.clean_decimal("surface_reelle_bati", 10).alias("surface_reelle_bati"),
-        C.clean_integer("nombre_pieces_principales")
+        C.parse_integer("no_voie").alias("numero_voie"), "btq",
+        F.col("type_de_voie").alias("type_voie"), "voie",
+        C.parse_code("code_postal", 5).alias("code_postal"),
+        C.parse_decimal("surface_carrez_du_1er_lot", 10).alias("surface_carrez"),
+        C.parse_decimal("surface_reelle_bati", 10).alias("surface_reelle_bati"),
+        C.parse_integer("nombre_pieces_principales")
         .alias("nombre_pieces_principales"),
-        C.clean_integer("code_type_local").alias("code_type_local"),
-        C.clean_text("type_local").alias("libelle_type_local"),
-        C.clean_integer("no_disposition").alias("numero_disposition"),
-        C.clean_date("date_mutation").alias("date_mutation"),
-        C.clean_text("nature_mutation").alias("nature_mutation"),
-        C.clean_decimal("valeur_fonciere", 14).alias("valeur_fonciere"),
-        C.clean_integer("nombre_de_lots").alias("nombre_lots"))
+        C.parse_integer("code_type_local").alias("code_type_local"),
+        F.col("type_local").alias("libelle_type_local"),
+        C.parse_integer("no_disposition").alias("numero_disposition"),
+        C.parse_date("date_mutation").alias("date_mutation"),
+        "nature_mutation",
+        C.parse_decimal("valeur_fonciere", 14).alias("valeur_fonciere"),
+        C.parse_integer("nombre_de_lots").alias("nombre_lots"))
 
 
 PROPERTY_COLUMNS = ("id_commune", "numero_voie", "btq", "type_voie", "voie",

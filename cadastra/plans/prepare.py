@@ -21,6 +21,7 @@ from cadastra.plans import analytics
 from cadastra.plans.validation import enforce_gate
 from cadastra.session import new_work_path, staged
 from cadastra.sources import raw as R
+from cadastra.sources.extract_files import read_extracts
 from cadastra.sources.publish import publish_model
 from cadastra.sources.tables import Model
 
@@ -67,21 +68,35 @@ def write_model(prepared: PreparedModel, out_dir: str) -> DataFrame:
     return publish_model(ordered, out_dir)
 
 
-def prepare_clean_model(spark: SparkSession, paths: Mapping[str, str],
-                        out_dir: str) -> tuple[DataFrame, int]:
-    """Prepare, validate and publish the model from the three extracts.
+def publish_prepared(sources: Mapping[str, DataFrame], out_dir: str) -> tuple[DataFrame, int]:
+    """Prepare, validate and publish the model of ingested extracts.
 
-    Returns the table row counts (read back from what was written) and the
-    number of rejected sale lines.  Raises before any write when a raw
-    source or required column is missing or the publish gate fails.  The
-    published model is read with ``publish.read_published(spark, out_dir)``.
+    Returns the table row counts and the number of rejected sale lines.  Raises
+    before any table is published when the publish gate fails.
     """
-    prepared = build_model(R.read_sources(spark, paths))
-    enforce_gate(prepared.model(spark))
+    prepared = build_model(sources)
+    enforce_gate(prepared.model(prepared.rejected.sparkSession))
     counts = write_model(prepared, out_dir)
     return counts, write_rejected_count(prepared.rejected, out_dir)
 
 
+def prepare_clean_model(spark: SparkSession, paths: Mapping[str, str],
+                        out_dir: str) -> tuple[DataFrame, int]:
+    """:func:`publish_prepared` for extracts stored as tables with ``source_row``.
+
+    Raises when a source or a required column is missing.  The published model is
+    read with ``publish.read_published(spark, out_dir)``.
+    """
+    return publish_prepared(R.read_sources(spark, paths), out_dir)
+
+
+def prepare_source_files(spark: SparkSession, paths: Mapping[str, str], out_dir: str,
+                         separator: str = ";") -> tuple[DataFrame, int]:
+    """:func:`publish_prepared` for extracts as they come: delimited text files with
+    their original headers (see ``sources.extract_files``)."""
+    return publish_prepared(read_extracts(spark, paths, separator), out_dir)
+
+
 def write_rejected_count(rejected: DataFrame, out_dir: str) -> int:
     """Write the number of rejected sale lines to ``rejected_lines`` below
     ``out_dir`` and return it."""

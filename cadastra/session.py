@@ -28,6 +28,10 @@ def build_session(master: str = "local[*]", app_name: str = "cadastra",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Without the UI nobody reads the plans of past queries; keep few of them.
+        .config("spark.sql.ui.retainedExecutions", "5")
+        .config("spark.ui.retainedJobs", "20")
+        .config("spark.ui.retainedStages", "20")
         .config("spark.sql.ansi.enabled", "true")
     )
     for key, value in extra.items():

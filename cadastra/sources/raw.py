@@ -49,9 +49,11 @@ def read_text_table(spark: SparkSession, path: str,
                  .csv(path))
     else:
         frame = spark.read.parquet(path)
-    frame = frame.select(*[
-        F.col(c).cast("bigint").alias(c) if c == ROW
-        else F.col(c).cast("string").alias(c) for c in frame.columns])
+    kinds = {c: "bigint" if c == ROW else "string" for c in frame.columns}
+    # Columns of the right type keep their identity: Spark's planner repeats a
+    # condition over many columns for every combination of renamed ones.
+    frame = frame.withColumns({c: F.col(c).cast(kind) for c, kind in kinds.items()
+                               if frame.schema[c].dataType.simpleString() != kind})
     return spread(frame)
 
 

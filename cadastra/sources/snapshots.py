@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from cadastra import contract
 from cadastra.sources.paths import folder_names, path_exists
 
 LOG = "_snapshots"
+#: Tables written at the same time, so that small ones do not wait for each other.
+WRITERS = 4
 ENTRIES = ("version string, table_name string, folder string, row_count long, "
            "last_id long, delivery string")
 
@@ -96,11 +99,15 @@ def commit(spark: SparkSession, root: str, replaced: Mapping[str, DataFrame] | N
         parts += [_measured(spark, root, version, t, f"{t}.parquet", contract.SCHEMAS[t], None)
                   for t in contract.TABLES
                   if t not in replaced and path_exists(spark, f"{root}/{t}.parquet")]
-    for table, frame in [*replaced.items(), *added.items()]:
-        frame = conform(frame, table)
+
+    def written(item) -> DataFrame:
+        table, frame = item[0], conform(item[1], item[0])
         folder = f"{table}/{version}-{uuid.uuid4().hex[:8]}"
         frame.write.parquet(f"{root}/{folder}")
-        parts.append(_measured(spark, root, version, table, folder, frame.schema, delivery))
+        return _measured(spark, root, version, table, folder, frame.schema, delivery)
+
+    with ThreadPoolExecutor(WRITERS) as pool:
+        parts += pool.map(written, [*replaced.items(), *added.items()])
     listed = parts[0]
     for part in parts[1:]:
         listed = listed.unionByName(part)
