@@ -237,10 +237,9 @@ def _scored(shared):
 
 def _sorted(frame: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Keys in order and their values, of a small table (key, value)."""
-    rows = frame.toPandas()
-    keys = rows.iloc[:, 0].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], rows.iloc[:, 1].to_numpy(np.float64)[order]
+    keys, values = (column.to_numpy() for column in frame.toArrow().columns)
+    order = np.argsort(keys.view(np.uint64))
+    return keys.view(np.uint64)[order], values[order]
 
 
 def text_scores(docs: DataFrame, training: Column, id_column: str = "doc_id",
