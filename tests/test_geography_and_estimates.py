@@ -8,7 +8,6 @@ import pytest
 from cadastra.plans import prepare as P
 from cadastra.plans.estimates import estimate_sale_values
 from cadastra.plans.geography import refresh_geography, refresh_geography_job
-from cadastra.sources import raw as R
 from cadastra.sources import snapshots
 from cadastra.sources.tables import Model
 from model_rows import clean_model, frames
