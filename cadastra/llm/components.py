@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +12,10 @@ from pyspark.sql import functions as F
 from cadastra.session import new_work_path
 
 
+#: Folders that ``stored`` wrote since the innermost ``settled`` began.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
 def stored(frame: DataFrame, label: str) -> DataFrame:
     """Write a frame to the shared folder and read it back.
 
@@ -18,9 +25,34 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     spark = frame.sparkSession
     path = new_work_path(spark, label)
     frame.write.parquet(path)
+    if (written := _written.get()) is not None:
+        written.append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def settled(build: Callable[..., tuple[DataFrame, ...]], *args) -> list[DataFrame]:
+    """Store the tables that ``build(*args)`` returns and free what it took on its way.
+
+    The tables that ``build`` stored itself are removed.  Spark drops shuffle files
+    once nothing on its driver refers to them, which a quiet driver notices late, so
+    it is asked to look.
+    """
+    written: list[str] = []
+    before = _written.set(written)
+    try:
+        frames = build(*args)
+    finally:
+        _written.reset(before)
+    results = [stored(frame, "settled") for frame in frames]
+    spark = results[0].sparkSession
+    del frames
+    for path in written:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    spark._jvm.java.lang.System.gc()
+    return results
+
+
 def local_labels(left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
     """Smallest member of each of ``n`` nodes' component, for links in memory."""
     labels = np.arange(n)

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadastra.llm import text_bytes
-from cadastra.llm.components import components, stored
+from cadastra.llm.components import components, settled, stored
 
 #: Width of a size band: its largest set over its smallest.
 BAND = 1.3
@@ -183,6 +183,19 @@ def shingle_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
                         F.col(text_column).alias("text"))
     described = stored(texts.mapInArrow(
         _described(words), "id long, node long, n_shingles long"), "sets")
+    [roots] = settled(_roots, texts, described, words, percent)
+    classes = (described.join(roots, "node", "left")
+               .withColumn("root", F.coalesce("root", "node")))
+    least = classes.where("n_shingles > 0").groupBy("root").agg(F.min("id").alias("least"))
+    return classes.join(least, "root", "left").select(
+        F.col("id").alias(id_column), "n_shingles",
+        F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("id"))
+        .alias("component_id"))
+
+
+def _candidates(texts: DataFrame, described: DataFrame, words: int, percent: int
+                ) -> tuple[DataFrame, DataFrame]:
+    """(key, node) for sets that share an index key, and the shingles of these sets."""
     # One text stands for all that have the same set.
     chosen = described.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"))
     distinct = stored(texts.join(chosen.select("id").distinct(), "id"), "texts").select("text")
@@ -193,22 +206,20 @@ def shingle_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .withColumn("next", F.lead("node").over(place))
         .where("node <> first or next <> node").select("key", "node"), "groups")
     schema = ", ".join(["node long, items array<long>", *(f"{c} long" for c in SKETCH)])
+    return groups, (distinct.mapInArrow(_listed(words), schema)
+                    .join(groups.select("node").distinct(), "node", "left_semi")
+                    .dropDuplicates(["node"]))
+
+
+def _roots(texts: DataFrame, described: DataFrame, words: int, percent: int
+           ) -> tuple[DataFrame]:
+    """(node, root) for every set that is similar to another."""
+    groups, sets = settled(_candidates, texts, described, words, percent)
     found = texts.sparkSession.createDataFrame([], "a long, b long")
-    if not groups.isEmpty():
-        sets = stored(distinct.mapInArrow(_listed(words), schema)
-                      .join(groups.select("node").distinct(), "node", "left_semi")
-                      .dropDuplicates(["node"]), "items")
-        groups = stored(groups.join(_own_shingles(sets, percent), "node"), "groups")
-        found, roots = _connected(groups, sets, found, percent)
-    else:
-        roots = components(found)
-    classes = (described.join(roots, "node", "left")
-               .withColumn("root", F.coalesce("root", "node")))
-    least = classes.where("n_shingles > 0").groupBy("root").agg(F.min("id").alias("least"))
-    return classes.join(least, "root", "left").select(
-        F.col("id").alias(id_column), "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("id"))
-        .alias("component_id"))
+    if groups.isEmpty():
+        return (components(found),)
+    groups = stored(groups.join(_own_shingles(sets, percent), "node"), "groups")
+    return (_connected(groups, sets, found, percent),)
 
 
 def _own_shingles(sets: DataFrame, percent: int) -> DataFrame:
@@ -233,7 +244,7 @@ def _may_link(percent: int):
 
 
 def _connected(groups: DataFrame, sets: DataFrame, found: DataFrame, percent: int
-               ) -> tuple[DataFrame, DataFrame]:
+               ) -> DataFrame:
     """Compare the members of each group until no two could still be linked.
 
     The first member compared is the one with the fewest shingles of its own:
@@ -256,7 +267,7 @@ def _connected(groups: DataFrame, sets: DataFrame, found: DataFrame, percent: in
         more = stored(_similar(pairs, sets, percent), "similar")
         if roots is None or not more.isEmpty():
             found = stored(found.unionByName(more), "similar")
-            roots = components(found)
+            [roots] = settled(lambda: (components(found),))
         placed = (groups.join(roots, "node", "left")
                   .withColumn("root", F.coalesce("root", "node")))
         heads = (firsts.where("members > 2").join(roots, F.col("other") == F.col("node"), "left")
@@ -272,7 +283,7 @@ def _connected(groups: DataFrame, sets: DataFrame, found: DataFrame, percent: in
             .select("key", F.col("node").alias("other"), F.col("root").alias("other_root"),
                     *[F.col(c).alias(f"other_{c}") for c in BOUNDS]), "compared")
         if turn.isEmpty():
-            return found, roots
+            return roots
         past = turn.select("key", F.col("other").alias("node"))
         done = past if done is None else done.unionByName(past)
         block *= 8

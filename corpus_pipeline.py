@@ -3,6 +3,11 @@
 Toxic documents go first, then repeated lines, then near-copies, then documents
 that contain benchmark questions; what is left is packed into batches.  Each
 stage reads what the one before it wrote.
+
+Rows that share an id or have none are documents of their own: of equal rows one
+stays, and a document never goes because another one has its id.  Lines are the
+exception: rows that share an id count as one document, and rows without id keep
+all their lines.
 """
 
 from __future__ import annotations
@@ -12,21 +17,33 @@ from pyspark.sql import functions as F
 
 from cadastra.llm import (decontamination, line_dedup, ngram_join, packing,
                           toxicity)
-from cadastra.llm.components import stored
+from cadastra.llm.components import settled, stored
 from cadastra.session import new_work_path
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id is not among ``ids``; a null id always stays."""
-    return docs.join(ids.select(F.col("doc_id").alias("_gone")),
-                     F.col("doc_id") == F.col("_gone"), "left_anti")
+#: Column that tells the rows of a stage's input apart.
+ROW = "_pipeline_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a number of their own for each row, whatever their ids.
+
+    It is a 64-bit hash of the row's file and place there, the same each time the
+    table is read, also after an executor was lost.
+    """
+    return docs.withColumn(ROW, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Documents (numbered) but for the given rows."""
+    return docs.join(rows.select(ROW), ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity score rejects."""
     model = toxicity.learn(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scores = toxicity.toxicity_scores(docs, model)
-    return _without(docs, scores.where("predicted = 1"))
+    docs = _numbered(docs)
+    return _without(docs, toxicity.toxicity_scores(docs, model, ROW).where("predicted = 1"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,16 +60,29 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
         .alias(c) for c in docs.columns])
 
 
+def _near_copies(docs: DataFrame) -> tuple[DataFrame]:
+    """The rows of each group of near-copies but for the one with the smallest id."""
+    classes = ngram_join.shingle_classes(docs, ROW)
+    grouped = stored(classes.join(classes.where(F.col(ROW) != F.col("component_id"))
+                                  .select("component_id").distinct(), "component_id")
+                     .join(docs.select(ROW, "doc_id"), ROW), "copies")
+    first = grouped.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias("first"))
+    return (grouped.join(first, "component_id").where(F.col(ROW) != F.col("first")).select(ROW),)
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-copies: the one with the smallest id."""
-    classes = ngram_join.shingle_classes(docs)
-    return _without(docs, classes.where("doc_id <> component_id"))
+    docs = _numbered(docs)
+    [copies] = settled(_near_copies, docs)
+    return _without(docs, copies)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain benchmark questions."""
+    docs = _numbered(docs)
     return _without(docs, decontamination.leaks(
-        docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+        docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), ROW))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
