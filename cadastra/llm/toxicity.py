@@ -7,8 +7,8 @@ finds the likeliest plain word.  Texts are scored on the words as written and
 on the restored ones.
 
 What counts as toxic is learned from labelled documents: word beginnings that
-occur in toxic documents and hardly elsewhere, chosen one by one so that copies
-of a toxic text add little, and a logistic curve over the evidence they give.
+occur in toxic documents and hardly elsewhere, chosen so that copies of a toxic
+text add little, and a logistic curve over the evidence they give.
 """
 
 from __future__ import annotations
@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 from cadastra.llm import text_bytes
 from cadastra.llm.components import stored
 
-#: Labelled documents used for learning, at most; all documents are scored.
-LEARNING_ROWS = 10_000
 #: Lengths in bytes of the word beginnings looked at, besides whole words.
 BEGINNINGS = (4, 5, 6)
 #: Letters of a word looked for among letters with spaces between.
@@ -172,127 +170,169 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(slope * np.log1p(evidence) + start)))
 
 
-def _counted(batches):
-    """Task: toxic and clean documents per feature, and letter triples (kind 1)."""
+def _letter_counts(batches):
+    """Task: how often each letter follows the two before it."""
+    triples = np.zeros(27 ** 3, np.int64)
     for batch in batches:
-        toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-        for first, last, data, offsets in text_bytes.blocks(batch.column(0)):
+        for _, _, data, _ in text_bytes.blocks(batch.column(0)):
+            codes = np.where(_LETTER[data], (data & 31).astype(np.int64), 0)
+            triples += np.bincount(codes[:-2] * 729 + codes[1:-1] * 27 + codes[2:],
+                                   minlength=27 ** 3)
+    seen = np.flatnonzero(triples)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(triples[seen])], ["key", "n"])
+
+
+def _feature_counts(batches):
+    """Task: in how many texts each feature occurs."""
+    for batch in batches:
+        for _, _, data, offsets in text_bytes.blocks(batch.column(0)):
             hashes, owners, _ = _features(data, offsets)
             order = np.lexsort((owners, hashes))
             hashes, owners = hashes[order], owners[order]
             new = np.ones(len(hashes), bool)
             new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
-            hashes, bad = hashes[new], toxic[first:last][owners[new]]
-            keys, at = np.unique(hashes, return_inverse=True)
-            codes = np.where(_LETTER[data], (data & 31).astype(np.int64), 0)
-            triples = np.bincount(codes[:-2] * 729 + codes[1:-1] * 27 + codes[2:],
-                                  minlength=27 ** 3)
-            seen = np.flatnonzero(triples)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate((np.zeros(len(keys)), np.ones(len(seen)))).astype(np.int32)),
-                pa.array(np.concatenate((keys.view(np.int64), seen))),
-                pa.array(np.concatenate((np.bincount(at, bad, len(keys)), triples[seen]))
-                         .astype(np.int64)),
-                pa.array(np.concatenate((np.bincount(at, ~bad, len(keys)), 0 * seen))
-                         .astype(np.int64))], ["kind", "key", "toxic", "clean"])
+            keys, n = np.unique(hashes[new], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)],
+                                             ["key", "n"])
 
 
 def _found(features: np.ndarray):
-    """Task: which of the features each learning document holds."""
+    """Task: places in ``features`` of those that each text holds."""
+    may = np.zeros(1 << 16, bool)
+    may[features >> np.uint64(48)] = True
+
     def run(batches):
         for batch in batches:
-            for first, _, data, offsets in text_bytes.blocks(batch.column(1)):
+            for first, last, data, offsets in text_bytes.blocks(batch.column(1)):
                 hashes, owners, _ = _features(data, offsets)
+                near = may[hashes >> np.uint64(48)]
+                hashes, owners = hashes[near], owners[near]
                 at = np.minimum(np.searchsorted(features, hashes), len(features) - 1)
                 hit = features[at] == hashes
                 pairs = np.unique(owners[hit] * len(features) + at[hit])
-                rows = batch.column(0).take(pa.array(pairs // len(features) + first))
+                cuts = np.searchsorted(pairs, np.arange(last - first + 1) * len(features))
                 yield pa.RecordBatch.from_arrays(
-                    [rows, pa.array(pairs % len(features))], ["row", "feature"])
+                    [batch.column(0)[first:last], pa.ListArray.from_arrays(
+                        pa.array(cuts.astype(np.int32)),
+                        pa.array((pairs % len(features)).astype(np.int32)))],
+                    ["digest", "features"])
     return run
 
 
-def _chosen(rows: np.ndarray, features: np.ndarray, toxic: np.ndarray, n: int) -> np.ndarray:
-    """Pick features that mark toxic documents not yet marked several times.
+def _of_texts(column) -> tuple[np.ndarray, np.ndarray]:
+    """Text numbers and features of a column of feature lists."""
+    return np.repeat(np.arange(len(column)), np.diff(column.offsets.to_numpy())), \
+        column.flatten().to_numpy()
+
+
+def _support(rank: np.ndarray):
+    """Task: what each feature adds to marking the toxic texts that hold it.
 
-    A document counts a third less with each feature already chosen for it, so
-    words that only copies of one toxic text share are soon worth nothing.
+    A text counts a third less with each feature of a better ``rank`` that it holds,
+    so words that only copies of one toxic text share are soon worth nothing.
+    Features of a negative rank are left out.
     """
-    value = np.where(toxic, 1.0, -3.0)
-    order = np.argsort(features, kind="stable")
-    rows, features = rows[order], features[order]
-    cuts = np.searchsorted(features, np.arange(n + 1))
-    least = max(2.0, 0.002 * toxic.sum())
-    chosen = []
-    while n:
-        gain = np.bincount(features, value[rows], n)
-        gain[chosen] = 0
-        best = int(gain.argmax())
-        if gain[best] < least:
-            break
-        chosen.append(best)
-        own = rows[cuts[best]:cuts[best + 1]]
-        value[own] = np.where(toxic[own], value[own] * 2 / 3, value[own])
-    return np.array(sorted(chosen), np.int64)
-
-
-def _curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Logistic regression of the labels on the evidence, lightly regularised."""
-    x = np.stack((np.log1p(evidence), np.ones(len(evidence))), 1)
+    def run(batches):
+        total = np.zeros(len(rank))
+        for batch in batches:
+            texts, features = _of_texts(batch.column(0))
+            ranked = rank[features] >= 0
+            texts, features = texts[ranked], features[ranked]
+            order = np.lexsort((rank[features], texts))
+            texts, features = texts[order], features[order]
+            place = np.arange(len(texts)) - np.searchsorted(texts, texts)
+            total += np.bincount(features, (2 / 3) ** place, len(rank))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])],
+                                         ["feature", "support"])
+    return run
+
+
+def _evidence_of(weights: np.ndarray):
+    """Task: the logarithm of each text's evidence, to three places, with its label."""
+    def run(batches):
+        for batch in batches:
+            texts, features = _of_texts(batch.column(1))
+            evidence = np.bincount(texts, weights[features], batch.num_rows)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(np.round(np.log1p(evidence), 3))], ["toxic", "x"])
+    return run
+
+
+def _curve(x: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> tuple[float, float]:
+    """Logistic regression of the labels on ``x``, lightly regularised; ``n`` texts a row."""
+    x = np.stack((x, np.ones(len(x))), 1)
     w = np.zeros(2)
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ w))
-        slope = x.T @ (toxic - p) - 0.05 * w
-        bend = (x * (p * (1 - p))[:, None]).T @ x + 0.05 * np.eye(2)
+        slope = x.T @ (n * (toxic - p)) - 0.05 * w
+        bend = (x * (n * p * (1 - p))[:, None]).T @ x + 0.05 * np.eye(2)
         w += np.linalg.solve(bend, slope)
     return float(w[0]), float(w[1])
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
-          text_column: str = "text", label_column: str = "toxic",
-          most_rows: int = LEARNING_ROWS) -> ToxicityModel:
-    """Learn from at most ``most_rows`` labelled documents, spread by hashed id.
+          text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
+    """Learn from all labelled documents; equal texts count once.
 
     Labels that are null, or whose document is missing, are passed over.  With
     no toxic or no clean document to learn from, every text scores low.
+
+    Only features in at least one of 500 toxic texts can be chosen, so what the
+    driver holds depends on the length of texts and not on their number.
     """
-    picked = (labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
-              .groupBy(F.col(id_column).alias("id")).agg(F.max(label_column).cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("id"), "id").limit(most_rows))
-    known = stored(
-        docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-        .join(F.broadcast(picked), "id").dropDuplicates(["text"])
-        .select("text", "toxic", F.xxhash64("id", "text").alias("row")), "labelled")
-    counts = known.groupBy("toxic").count().collect()
-    n_toxic = sum(r["count"] for r in counts if r["toxic"])
-    n_clean = sum(r["count"] for r in counts if not r["toxic"])
-    table = stored(known.select("text", "toxic").mapInArrow(
-        _counted, "kind int, key long, toxic long, clean long")
-        .groupBy("kind", "key").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")),
-        "features")
+    texts = docs.select(F.col(id_column).alias("id"),
+                        F.coalesce(F.col(text_column), F.lit("")).alias("text")).select(
+        "id", "text", F.xxhash64("text").alias("digest"))
+    labelled = (labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
+                .select(F.col(id_column).alias("id"),
+                        (F.col(label_column).cast("int") != 0).cast("int").alias("toxic")))
+    marks = stored(texts.select("id", "digest").join(labelled, "id")
+                   .groupBy("digest").agg(F.max("toxic").alias("toxic")), "labelled")
+    counts = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
+    n_toxic, n_clean = counts.get(1, 0), counts.get(0, 0)
     letters = np.full(27 ** 3, 0.1)
-    for row in table.where("kind = 1").select("key", "toxic").collect():
-        letters[row[0]] += row[1]
+    for key, n in (texts.select("text").mapInArrow(_letter_counts, "key long, n long")
+                   .groupBy("key").agg(F.sum("n")).collect()):
+        letters[key] += n
     letters = letters.reshape(27, 27, 27)
     letters = np.log(letters / letters.sum(2, keepdims=True))
-    odds = ((F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * ((n_clean + 1) / (n_toxic + 1)))
-    rows = (table.where((F.col("kind") == 0) & (F.col("toxic") >= 3) & (odds >= 20))
-            .select("key", F.log(odds).alias("weight")).toPandas())
-    keys = rows["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    keys, weights = keys[order], rows["weight"].to_numpy(float)[order]
-    if not len(keys) or not n_toxic or not n_clean:
-        return ToxicityModel(letters, keys[:0], weights[:0], (0.0, -3.0))
-    held = known.select("row", "text").mapInArrow(_found(keys), "row long, feature long").toPandas()
-    marks = known.select("row", "toxic").toPandas()
-    toxic = marks["toxic"].to_numpy() > 0
-    by_row = np.argsort(marks["row"].to_numpy())
-    rows = by_row[np.searchsorted(marks["row"].to_numpy()[by_row], held["row"].to_numpy())]
-    features = held["feature"].to_numpy()
-    best = _chosen(rows, features, toxic, len(keys))
-    keep = np.isin(features, best)
-    evidence = np.bincount(rows[keep], weights[features[keep]], len(toxic))
-    return ToxicityModel(letters, keys[best], weights[best], _curve(evidence, toxic))
+    least = max(2.0, 0.002 * n_toxic)
+    toxic_texts = (texts.join(marks.where("toxic = 1"), "digest").dropDuplicates(["digest"])
+                   .select("text"))
+    keys = np.sort(toxic_texts.mapInArrow(_feature_counts, "key long, n long")
+                   .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= max(3.0, least))
+                   .select("key").toPandas()["key"].to_numpy(np.int64).view(np.uint64))
+    nothing = ToxicityModel(letters, keys[:0], np.zeros(0), (0.0, -3.0))
+    if not len(keys) or not n_clean:
+        return nothing
+    held = stored(texts.select("digest", "text")
+                  .mapInArrow(_found(keys), "digest long, features array<int>")
+                  .join(marks, "digest").dropDuplicates(["digest"]).select("toxic", "features"),
+                  "features")
+    toxic, clean = np.zeros(len(keys)), np.zeros(len(keys))
+    for feature, bad, n in (held.select("toxic", F.explode("features").alias("feature"))
+                            .groupBy("feature").agg(F.sum("toxic"), F.count("*")).collect()):
+        toxic[feature], clean[feature] = bad, n - bad
+    odds = (toxic + 0.5) / (clean + 0.5) * ((n_clean + 1) / (n_toxic + 1))
+    gain = toxic - 3 * clean
+    able = np.flatnonzero((odds >= 20) & (gain >= least))
+    rank = np.full(len(keys), -1)
+    rank[able[np.argsort(-gain[able], kind="stable")]] = np.arange(len(able))
+    support = -3 * clean
+    for feature, more in (held.where("toxic = 1").select("features")
+                          .mapInArrow(_support(rank), "feature long, support double")
+                          .groupBy("feature").agg(F.sum("support")).collect()):
+        support[feature] += more
+    best = able[support[able] >= least]
+    if not len(best):
+        return nothing
+    weights = np.zeros(len(keys))
+    weights[best] = np.log(odds[best])
+    points = (held.mapInArrow(_evidence_of(weights), "toxic int, x double")
+              .groupBy("toxic", "x").count().toPandas())
+    return ToxicityModel(letters, keys[best], weights[best], _curve(
+        *(points[c].to_numpy(float) for c in ("x", "toxic", "count"))))
 
 
 def _scored(model):

@@ -77,6 +77,18 @@ def test_disguised_words_are_restored(spark, test_data_dir):
     assert evidence("what a good day!") == 0
 
 
+def test_toxic_words_are_learned_from_all_labelled_documents(spark):
+    # Made up: four toxic texts among forty thousand labelled ones share an invented insult.
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.when(
+        F.col("id") % 10_000 == 7, F.concat(F.lit("you grubble "), "id")).otherwise(
+        F.concat(F.lit("a fine day "), "id")).alias("text"))
+    model = toxicity.learn(docs, docs.select("doc_id", F.col("text").contains("grubble")
+                                             .cast("int").alias("toxic")))
+    asked = spark.createDataFrame([(1, "what a grubble"), (2, "what a day")], "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.toxicity_scores(asked, model).collect()}
+    assert scores[1] > 10 * scores[2]
+
+
 def test_suffix_tree_beats_word_counts_on_held_out_texts(spark, test_data_dir):
     docs = spark.read.parquet(f"{test_data_dir}/sf0.1/documents.parquet")
     held_out = F.col("doc_id") % 7 == 2
