@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from cadastra.functions import cleaning as C
 from cadastra.operators import normalise as N
@@ -140,3 +141,12 @@ def test_csv_extracts_keep_leading_zeros_and_drop_buyer(spark, scratch):
     assert str(vente["valeur_fonciere"]) == "100000.00"
     assert tables["population_commune"].first()["population_totale"] == 1210
     assert all("acqu" not in c for f in tables.values() for c in f.columns)
+
+
+def test_numbering_gives_no_task_more_lines_as_an_extract_grows(spark):
+    rows = N.number_rows(spark.range(3_000_000).withColumnRenamed("id", "source_row"))
+    tasks = rows.groupBy(F.spark_partition_id().alias("task")).agg(
+        F.count("*").alias("n"), F.min("id_vente").alias("first"), F.max("id_vente").alias("last"),
+        F.max(F.abs(F.col("id_vente") - F.col("source_row") - 1)).alias("off")).orderBy("task").collect()
+    assert max(t["n"] for t in tasks) < 300_000 and not any(t["off"] for t in tasks)
+    assert all(a["last"] + 1 == b["first"] for a, b in zip(tasks, tasks[1:]))
