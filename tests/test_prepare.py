@@ -150,3 +150,12 @@ def test_numbering_gives_no_task_more_lines_as_an_extract_grows(spark):
         F.max(F.abs(F.col("id_vente") - F.col("source_row") - 1)).alias("off")).orderBy("task").collect()
     assert max(t["n"] for t in tasks) < 300_000 and not any(t["off"] for t in tasks)
     assert all(a["last"] + 1 == b["first"] for a, b in zip(tasks, tasks[1:]))
+
+
+def test_sorting_by_id_gives_no_task_more_rows_as_a_table_grows(spark):
+    sales = N.in_key_order("vente", spark.range(3_000_000).selectExpr("3000000 - id AS id_vente"))
+    tasks = sales.groupBy(F.spark_partition_id().alias("task")).agg(
+        F.count("*").alias("n"), F.min("id_vente").alias("first"),
+        F.max("id_vente").alias("last")).orderBy("task").collect()
+    assert max(t["n"] for t in tasks) < 350_000
+    assert all(a["last"] + 1 == b["first"] for a, b in zip(tasks, tasks[1:]))
