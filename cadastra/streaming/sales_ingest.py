@@ -131,8 +131,7 @@ def read_ingested(spark: SparkSession, sink: str, table: str = "vente"
         F.col("batch_id").alias("batch"), "attempt")
     rows = frame.join(F.broadcast(committed), ["batch", "attempt"],
                       "left_semi").drop("batch", "attempt")
-    key = "id_vente" if table == "vente" else "id_bien"
-    return rows.orderBy(key)
+    return N.in_key_order(table, rows)
 
 
 def rejected_lines(spark: SparkSession, sink: str) -> DataFrame:
