@@ -17,8 +17,9 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.llm import text_bytes
@@ -28,6 +29,12 @@ from cadastra.llm.components import stored
 BEGINNINGS = (4, 5, 6)
 #: Letters of a word looked for among letters with spaces between.
 LONGEST = 24
+#: One of so many texts is looked at first, for features that clean texts rule out.
+FIRST_LOOK = 8
+#: A feature is this much likelier in toxic texts than in clean ones, at least.
+LEAST_ODDS = 20
+#: Binary logarithm of the bits that tell which texts may be toxic, at most.
+FILTER_BITS = 26
 #: A document counts as toxic from this score on.
 TOXIC_FROM = 0.7
 
@@ -196,6 +203,29 @@ def _feature_counts(batches):
                                              ["key", "n"])
 
 
+def _may_be_in(digests: DataFrame, count: int) -> Column:
+    """Whether the column ``digest`` may be one of the ``count`` given ``digests``.
+
+    Each of these sets the bit that its first bits name, so all of them pass, and few
+    others do.  Those that do not pass need not move for a join.
+    """
+    size = min(FILTER_BITS, max(15, (16 * count).bit_length()))
+    slot = F.shiftrightunsigned("digest", 64 - size)
+    parts = (digests.select(F.shiftright(slot, 15).alias("part"), slot.bitwiseAND(32767).alias("bit"))
+             .repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit")).collect())
+    bits = np.zeros((1 << size - 15, 4096), np.uint8)
+    for part, found in parts:
+        bits[part] = np.frombuffer(found, np.uint8)
+    shared = digests.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    @F.pandas_udf("boolean")
+    def passes(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy()
+        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return passes(slot)
+
+
 def _found(features: np.ndarray):
     """Task: places in ``features`` of those that each text holds."""
     may = np.zeros(1 << 16, bool)
@@ -219,6 +249,22 @@ def _found(features: np.ndarray):
     return run
 
 
+def _held(texts: DataFrame, marks: DataFrame, features: np.ndarray) -> DataFrame:
+    """The label of each labelled text and which of the ``features`` it holds."""
+    return (texts.select("digest", "text")
+            .mapInArrow(_found(features), "digest long, features array<int>")
+            .join(marks, "digest").dropDuplicates(["digest"]).select("toxic", "features"))
+
+
+def _clean_counts(held: DataFrame, n: int) -> np.ndarray:
+    """In how many clean texts each of ``n`` features occurs."""
+    counts = np.zeros(n)
+    for feature, found in (held.where("toxic = 0").select(F.explode("features").alias("feature"))
+                           .groupBy("feature").count().collect()):
+        counts[feature] = found
+    return counts
+
+
 def _of_texts(column) -> tuple[np.ndarray, np.ndarray]:
     """Text numbers and features of a column of feature lists."""
     return np.repeat(np.arange(len(column)), np.diff(column.offsets.to_numpy())), \
@@ -279,7 +325,9 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     no toxic or no clean document to learn from, every text scores low.
 
     Only features in at least one of 500 toxic texts can be chosen, so what the
-    driver holds depends on the length of texts and not on their number.
+    driver holds depends on the length of texts and not on their number.  A feature
+    that is too common in a part of the clean texts is too common in all of them, so
+    a first look at a part spares most features the count over all texts.
     """
     texts = docs.select(F.col(id_column).alias("id"),
                         F.coalesce(F.col(text_column), F.lit("")).alias("text")).select(
@@ -298,25 +346,32 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     letters = letters.reshape(27, 27, 27)
     letters = np.log(letters / letters.sum(2, keepdims=True))
     least = max(2.0, 0.002 * n_toxic)
-    toxic_texts = (texts.join(marks.where("toxic = 1"), "digest").dropDuplicates(["digest"])
-                   .select("text"))
-    keys = np.sort(toxic_texts.mapInArrow(_feature_counts, "key long, n long")
-                   .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= max(3.0, least))
-                   .select("key").toPandas()["key"].to_numpy(np.int64).view(np.uint64))
+    bad = marks.where("toxic = 1")
+    toxic_texts = (texts.where(_may_be_in(bad, n_toxic)).join(bad, "digest")
+                   .dropDuplicates(["digest"]).select("text"))
+    found = (toxic_texts.mapInArrow(_feature_counts, "key long, n long")
+             .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= max(3.0, least))
+             .toPandas())
+    keys = found["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    keys, toxic = keys[order], found["n"].to_numpy(float)[order]
     nothing = ToxicityModel(letters, keys[:0], np.zeros(0), (0.0, -3.0))
+
+    def telling(clean: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        odds = (toxic + 0.5) / (clean + 0.5) * ((n_clean + 1) / (n_toxic + 1))
+        gain = toxic - 3 * clean
+        return np.flatnonzero((odds >= LEAST_ODDS) & (gain >= least)), odds, gain
+
     if not len(keys) or not n_clean:
         return nothing
-    held = stored(texts.select("digest", "text")
-                  .mapInArrow(_found(keys), "digest long, features array<int>")
-                  .join(marks, "digest").dropDuplicates(["digest"]).select("toxic", "features"),
-                  "features")
-    toxic, clean = np.zeros(len(keys)), np.zeros(len(keys))
-    for feature, bad, n in (held.select("toxic", F.explode("features").alias("feature"))
-                            .groupBy("feature").agg(F.sum("toxic"), F.count("*")).collect()):
-        toxic[feature], clean[feature] = bad, n - bad
-    odds = (toxic + 0.5) / (clean + 0.5) * ((n_clean + 1) / (n_toxic + 1))
-    gain = toxic - 3 * clean
-    able = np.flatnonzero((odds >= 20) & (gain >= least))
+    part = F.col("digest") % FIRST_LOOK == 0
+    able, _, _ = telling(_clean_counts(_held(texts.where(part), marks.where(part), keys), len(keys)))
+    keys, toxic = keys[able], toxic[able]
+    if not len(keys):
+        return nothing
+    held = stored(_held(texts, marks, keys), "features")
+    clean = _clean_counts(held, len(keys))
+    able, odds, gain = telling(clean)
     rank = np.full(len(keys), -1)
     rank[able[np.argsort(-gain[able], kind="stable")]] = np.arange(len(able))
     support = -3 * clean

@@ -89,6 +89,33 @@ def test_toxic_words_are_learned_from_all_labelled_documents(spark):
     assert scores[1] > 10 * scores[2]
 
 
+def test_toxicity_moves_only_telling_words_of_each_text(spark, monkeypatch):
+    # Made up: every text has the same hundred words, toxic ones an invented insult too.
+    common = " ".join(f"word{i}" for i in range(100))
+    docs = spark.range(2_000).select(F.col("id").alias("doc_id"), F.concat_ws(
+        " ", F.lit(common), "id", F.when(F.col("id") % 10 == 7, F.lit("grubble"))).alias("text"))
+    labels = docs.select("doc_id", F.col("text").contains("grubble").cast("int").alias("toxic"))
+    kept = {}
+
+    def stored(frame, label):
+        kept[label] = toxicity_stored(frame, label)
+        return kept[label]
+
+    toxicity_stored = toxicity.stored
+    monkeypatch.setattr(toxicity, "stored", stored)
+    model = toxicity.learn(docs, labels)
+    assert len(model.features) and kept["features"].count() == 2_000
+    assert kept["features"].agg(F.max(F.size("features"))).first()[0] < 10
+
+
+def test_texts_that_may_be_asked_for_pass_and_few_others(spark):
+    texts = spark.range(40_000).select("id", F.xxhash64("id").alias("digest"))
+    asked = texts.where("id % 40 = 3")
+    passed = texts.where(toxicity._may_be_in(asked.select("digest"), 1_000))
+    assert passed.where("id % 40 = 3").count() == 1_000
+    assert passed.count() < 6_000
+
+
 def test_suffix_tree_beats_word_counts_on_held_out_texts(spark, test_data_dir):
     docs = spark.read.parquet(f"{test_data_dir}/sf0.1/documents.parquet")
     held_out = F.col("doc_id") % 7 == 2
