@@ -3,6 +3,7 @@ from decimal import Decimal
 
 import pytest
 
+from cadastra import session
 from cadastra.functions import cleaning as C
 from plan_text import plan_text
 
@@ -94,3 +95,27 @@ def test_long_amounts_keep_fifteen_digits_and_dates_need_real_times(spark):
     rows = cells.select(C.clean_decimal("amount", 14), C.clean_date("day")).collect()
     assert [None if r[0] is None else str(r[0]) for r in rows] == ["1.24", "1.23", None]
     assert [None if r[1] is None else str(r[1]) for r in rows] == [None, None, "2020-01-02"]
+
+
+def test_cells_of_many_columns_are_trimmed_like_single_ones(spark):
+    # Made-up cells with all kinds of white space at either end, inside, or alone.
+    cells = [None, "", "a", "é", "nan", " NaT\t", "\x7f", "12.0", "a b"]
+    cells += [f"{x}a{y}" for x in ("", *C.WHITE_SPACE) for y in ("", *C.WHITE_SPACE)]
+    frame = spark.createDataFrame([(c, c) for c in cells], "cell string, many string")
+    for row in C.with_clean_text(frame.withColumn("cell", C.clean_text("cell")), ["many"]).collect():
+        assert row["many"] == row["cell"]
+
+
+def test_staging_splits_large_methods_and_restores_settings(spark, monkeypatch):
+    limit, seen = "spark.sql.codegen.hugeMethodLimit", []
+    before = spark.conf.get(limit)
+    write = type(spark.range(1).write).parquet
+
+    def parquet(writer, path, *args, **more):
+        seen.append((int(spark.conf.get(limit)), spark.conf.get("spark.sql.shuffle.partitions")))
+        return write(writer, path, *args, **more)
+
+    monkeypatch.setattr(type(spark.range(1).write), "parquet", parquet)
+    assert session.staged(spark.range(5), "numbers", 31).count() == 5
+    assert seen == [(8000, "31")]
+    assert (spark.conf.get(limit), spark.conf.get("spark.sql.shuffle.partitions")) == (before, "8")
