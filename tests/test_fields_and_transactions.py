@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from cadastra import session
 from cadastra.operators import normalise as N
 from cadastra.operators.transactions import SHARED_COLUMNS, sale_transactions
 from cadastra.plans import dictionary
@@ -78,3 +79,19 @@ def test_rejected_volume_is_whole_over_batches_and_restarts(spark, scratch, odd)
     after = {r["batch_id"]: r for r in committed_progress(spark, state[0]).collect()}
     assert len(first) == 2 and len(after) == 3 and all(after[b] == r for b, r in first.items())
     assert sum(r["lines_read"] for r in after.values()) == got["lines_read"]
+
+
+def test_more_lines_take_more_tasks_to_join_into_transactions(spark, sf001, monkeypatch):
+    monkeypatch.setattr(N, "TASK_ROWS", 1 << 10)
+    grouped = []
+
+    def staged(frame, label, shuffle_tasks=None):
+        grouped.append(shuffle_tasks)
+        return session.staged(frame, label, shuffle_tasks)
+
+    monkeypatch.setattr(P, "staged", staged)
+    found = P.sale_transactions_build_job(spark, sf001)
+    assert max(filter(None, grouped)) > 20
+    assert found.rdd.getNumPartitions() > 20
+    ids = [r["id_vente"] for r in found.select("id_vente").collect()]
+    assert ids == sorted(set(ids))
