@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextvars import ContextVar
+from itertools import zip_longest
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,26 +17,35 @@ from cadastra.session import new_work_path
 _written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 
-def stored(frame: DataFrame, label: str) -> DataFrame:
+def stored(frame: DataFrame, label: str, key: str | None = None) -> DataFrame:
     """Write a frame to the shared folder and read it back.
 
     The plan behind it ends there: later stages survive the loss of an
-    executor without recomputing what came before.
+    executor without recomputing what came before.  A table stored by ``key`` stays
+    where it lies when others are joined to it on that column; only they are moved.
     """
     spark = frame.sparkSession
     path = new_work_path(spark, label)
-    frame.write.parquet(path)
     if (written := _written.get()) is not None:
         written.append(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
-def settled(build: Callable[..., tuple[DataFrame, ...]], *args) -> list[DataFrame]:
+    if key is None:
+        frame.write.parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    frame.write.bucketBy(buckets, key).option("path", path).saveAsTable(name, format="parquet")
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the name only; the files stay
+    return table
+
+
+def settled(build: Callable[..., tuple[DataFrame, ...]], *args,
+            keys: Sequence[str | None] = ()) -> list[DataFrame]:
     """Store the tables that ``build(*args)`` returns and free what it took on its way.
 
     The tables that ``build`` stored itself are removed.  Spark drops shuffle files
     once nothing on its driver refers to them, which a quiet driver notices late, so
-    it is asked to look.
+    it is asked to look.  ``keys`` are the columns to store the tables by, if any.
     """
     written: list[str] = []
     before = _written.set(written)
@@ -43,7 +53,7 @@ def settled(build: Callable[..., tuple[DataFrame, ...]], *args) -> list[DataFram
         frames = build(*args)
     finally:
         _written.reset(before)
-    results = [stored(frame, "settled") for frame in frames]
+    results = [stored(frame, "settled", key) for frame, key in zip_longest(frames, keys)]
     spark = results[0].sparkSession
     del frames
     for path in written:

@@ -118,6 +118,17 @@ def _described(words: int):
     return run
 
 
+def _named(words: int):
+    """Task: each text with the id of its set."""
+    def run(batches):
+        for batch in batches:
+            nodes = [_set_id(items) for _, _, data, offsets in text_bytes.blocks(batch.column(0))
+                     for items in text_bytes.shingle_sets(data, offsets, words)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(nodes, pa.int64()), batch.column(0)], ["node", "text"])
+    return run
+
+
 def _indexed(words: int, percent: int):
     """Task: (key, node) for every index key of the documents' sets."""
     def run(batches):
@@ -193,28 +204,33 @@ def shingle_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .alias("component_id"))
 
 
+def _groups(distinct: DataFrame, words: int, percent: int) -> tuple[DataFrame]:
+    """(key, node) for sets that share an index key."""
+    place = Window.partitionBy("key").orderBy("node")
+    return (distinct.select("text").mapInArrow(_indexed(words, percent), "key long, node long")
+            .withColumn("first", F.first("node").over(place))
+            .withColumn("next", F.lead("node").over(place))
+            .where("node <> first or next <> node").select("key", "node"),)
+
+
 def _candidates(texts: DataFrame, described: DataFrame, words: int, percent: int
                 ) -> tuple[DataFrame, DataFrame]:
     """(key, node) for sets that share an index key, and the shingles of these sets."""
     # One text stands for all that have the same set.
     chosen = described.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"))
-    distinct = stored(texts.join(chosen.select("id").distinct(), "id"), "texts").select("text")
-    place = Window.partitionBy("key").orderBy("node")
-    groups = stored(
-        distinct.mapInArrow(_indexed(words, percent), "key long, node long")
-        .withColumn("first", F.first("node").over(place))
-        .withColumn("next", F.lead("node").over(place))
-        .where("node <> first or next <> node").select("key", "node"), "groups")
+    distinct = stored(texts.join(chosen.select("id").distinct(), "id").select("text")
+                      .mapInArrow(_named(words), "node long, text string"), "texts")
+    [groups] = settled(_groups, distinct, words, percent)
     schema = ", ".join(["node long, items array<long>", *(f"{c} long" for c in SKETCH)])
-    return groups, (distinct.mapInArrow(_listed(words), schema)
-                    .join(groups.select("node").distinct(), "node", "left_semi")
-                    .dropDuplicates(["node"]))
+    # Texts take less room than their shingles, so they are what is dealt by node.
+    return groups, (distinct.join(groups.select("node").distinct(), "node", "left_semi")
+                    .dropDuplicates(["node"]).select("text").mapInArrow(_listed(words), schema))
 
 
 def _roots(texts: DataFrame, described: DataFrame, words: int, percent: int
            ) -> tuple[DataFrame]:
     """(node, root) for every set that is similar to another."""
-    groups, sets = settled(_candidates, texts, described, words, percent)
+    groups, sets = settled(_candidates, texts, described, words, percent, keys=(None, "node"))
     found = texts.sparkSession.createDataFrame([], "a long, b long")
     if groups.isEmpty():
         return (components(found),)

@@ -10,6 +10,9 @@ import pytest
 
 from cadastra.llm import (decontamination, license_scan, line_dedup, ngram_join,
                           packing, repeated_bytes)
+from cadastra.llm.components import settled
+from cadastra.session import settings
+from plan_text import plan_text
 from pyspark.sql import functions as F
 
 LONG = " ".join(f"word{i}" for i in range(60))
@@ -57,6 +60,15 @@ def test_shingle_classes(docs, none, words, percent):
     assert ngram_join.shingle_classes(none).isEmpty()
 
 
+def test_tables_stored_by_a_key_are_joined_where_they_lie(spark, scratch):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        [sets] = settled(lambda: (spark.range(100).withColumnRenamed("id", "node"),), keys=["node"])
+        joined = spark.range(50, 150).join(sets, F.col("id") == F.col("node"))
+        assert joined.count() == 50
+        assert plan_text(joined, "simple").count("Exchange hashpartitioning") == 1
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("settled")]
+
+
 def test_repeated_bytes(docs, none):
     seen, expected = set(), {}
     for i, text in enumerate(TEXTS):
