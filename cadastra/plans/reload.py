@@ -28,13 +28,23 @@ from cadastra.sources.snapshots import conform
 from cadastra.sources.tables import Model
 
 
-def fingerprint(*frames: DataFrame) -> str:
-    """A name for the rows of ``frames``, whatever their order and partitioning."""
+#: Two hashes of a whole row.
+HASHES = ("_row_hash", "_row_hash_2")
+
+
+def with_hashes(frame: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of ``frame`` and the hashes of its whole rows."""
+    line = F.to_json(F.struct(*sorted(frame.columns)), {"ignoreNullFields": "false"})
+    return frame.select(*columns, line.alias("_line")).select(
+        *columns, F.xxhash64("_line").alias(HASHES[0]), F.xxhash64(F.md5("_line")).alias(HASHES[1]))
+
+
+def fingerprint(*hashed: DataFrame) -> str:
+    """A name for the rows of tables (see :func:`with_hashes`), whatever their order
+    and partitioning."""
     names = []
-    for frame in frames:
-        line = F.to_json(F.struct(*sorted(frame.columns)), {"ignoreNullFields": "false"})
-        sums = frame.select(line.alias("line")).agg(F.count("line"), *[
-            F.sum(x.cast("decimal(38,0)")) for x in (F.xxhash64("line"), F.xxhash64(F.md5("line")))])
+    for frame in hashed:
+        sums = frame.agg(F.count(HASHES[0]), *[F.sum(F.col(h).cast("decimal(38,0)")) for h in HASHES])
         names.append("/".join(str(x or 0) for x in sums.first()))
     return " ".join(names)
 
@@ -170,7 +180,7 @@ def append_extract(spark: SparkSession, root: str, extract: Model) -> DataFrame:
     that is loaded already appends no rows.
     """
     loaded = _snapshot_of(spark, root)
-    delivery = fingerprint(extract["bien"], extract["vente"])
+    delivery = fingerprint(with_hashes(extract["bien"]), with_hashes(extract["vente"]))
     if is_loaded(spark, root, delivery):
         return _report(spark, root, _listed_rows(spark, root), None)
     offset = last_loaded_id(loaded)
@@ -199,8 +209,10 @@ def load_delivery(spark: SparkSession, root: str, lines: DataFrame) -> DataFrame
     label that this delivery gives them.  Returns the report of
     :func:`append_extract`; all deliveries so far are in ``snapshots.row_counts``.
     """
-    lines = R.drop_empty_rows(lines)
     loaded = _snapshot_of(spark, root)
+    R.require_columns(lines, R.REQUIRED["dvf"], "dvf")
+    # The extract is read once, however many steps follow.
+    lines = staged(with_hashes(R.drop_empty_rows(lines), R.ROW, *R.REQUIRED["dvf"]), "received")
     delivery = fingerprint(lines)
     if is_loaded(spark, root, delivery):
         return _report(spark, root, _listed_rows(spark, root), None)

@@ -89,6 +89,19 @@ def test_deliveries_continue_each_other_and_load_once(spark, scratch):
     assert [(r["rows_before"], r["rows_after"]) for r in steps] == [(0, 2), (2, 8), (8, 10)]
 
 
+def test_a_delivery_is_read_once(spark, scratch):
+    base, lines = _loaded(spark, scratch), _delivery(spark, 1, 10)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    load_delivery(spark, base, lines.coalesce(1).mapInArrow(counted, lines.schema))
+    assert read.value == lines.count()
+
+
 def test_a_stopped_delivery_shows_in_no_table(spark, scratch, monkeypatch):
     base = _loaded(spark, scratch)
     lines = _delivery(spark, 1, 10)
