@@ -47,6 +47,8 @@ FEW_SEGMENTS, PARTITIONS = 12, 3
 SKETCH = ("cells_0", "cells_1", "cells_2", "cells_3")
 #: What bounds the similarity of a set to others.
 BOUNDS = ("own", "size", *SKETCH)
+#: Sets that a task remembers at most, to pass on each only once.
+REMEMBERED = 1 << 18
 
 
 @lru_cache(maxsize=None)
@@ -118,27 +120,46 @@ def _described(words: int):
     return run
 
 
+def _is_new(node: int, seen: set[int]) -> bool:
+    """Whether a task should pass on a set: it has shingles and was not ``seen`` before.
+
+    So a task moves few of many copies.  It may forget a set; a later step
+    keeps one of those that are left.
+    """
+    if not node or node in seen:
+        return False
+    if len(seen) >= REMEMBERED:
+        seen.clear()
+    seen.add(node)
+    return True
+
+
 def _named(words: int):
-    """Task: each text with the id of its set."""
+    """Task: each new set's id with a text that has the set."""
     def run(batches):
+        seen = set()
         for batch in batches:
             nodes = [_set_id(items) for _, _, data, offsets in text_bytes.blocks(batch.column(0))
                      for items in text_bytes.shingle_sets(data, offsets, words)]
+            new = pa.array([_is_new(node, seen) for node in nodes], pa.bool_())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes, pa.int64()), batch.column(0)], ["node", "text"])
+                [pa.array(nodes, pa.int64()), batch.column(0)], ["node", "text"]).filter(new)
     return run
 
 
 def _indexed(words: int, percent: int):
-    """Task: (key, node) for every index key of the documents' sets."""
+    """Task: (key, node) for every index key of each new set."""
     def run(batches):
+        seen = set()
         for batch in batches:
             for _, _, data, offsets in text_bytes.blocks(batch.column(0)):
                 keys, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
                 for items in text_bytes.shingle_sets(data, offsets, words):
+                    if not _is_new(node := _set_id(items), seen):
+                        continue
                     for found in _signatures(items, percent):
                         keys.append(found)
-                        nodes.append(np.full(len(found), _set_id(items)))
+                        nodes.append(np.full(len(found), node))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(keys).view(np.int64)),
                      pa.array(np.concatenate(nodes))], ["key", "node"])
@@ -194,7 +215,7 @@ def shingle_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
                         F.col(text_column).alias("text"))
     described = stored(texts.mapInArrow(
         _described(words), "id long, node long, n_shingles long"), "sets")
-    [roots] = settled(_roots, texts, described, words, percent)
+    [roots] = settled(_roots, texts, words, percent)
     classes = (described.join(roots, "node", "left")
                .withColumn("root", F.coalesce("root", "node")))
     least = classes.where("n_shingles > 0").groupBy("root").agg(F.min("id").alias("least"))
@@ -204,33 +225,33 @@ def shingle_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .alias("component_id"))
 
 
-def _groups(distinct: DataFrame, words: int, percent: int) -> tuple[DataFrame]:
-    """(key, node) for sets that share an index key."""
+def _groups(texts: DataFrame, words: int, percent: int) -> tuple[DataFrame]:
+    """(key, node) for sets that share an index key, each once.
+
+    Similar sets share many index keys.  Keys that the same sets share become one.
+    """
     place = Window.partitionBy("key").orderBy("node")
-    return (distinct.select("text").mapInArrow(_indexed(words, percent), "key long, node long")
-            .withColumn("first", F.first("node").over(place))
-            .withColumn("next", F.lead("node").over(place))
-            .where("node <> first or next <> node").select("key", "node"),)
+    shared = (texts.select("text").mapInArrow(_indexed(words, percent), "key long, node long")
+              .withColumn("first", F.first("node").over(place))
+              .withColumn("next", F.lead("node").over(place))
+              .where("next <> node or (next is null and node <> first)"))
+    members = F.bit_xor(F.xxhash64("node")).over(Window.partitionBy("key"))
+    return (shared.select(members.alias("key"), "node").distinct(),)
 
 
-def _candidates(texts: DataFrame, described: DataFrame, words: int, percent: int
-                ) -> tuple[DataFrame, DataFrame]:
+def _candidates(texts: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """(key, node) for sets that share an index key, and the shingles of these sets."""
-    # One text stands for all that have the same set.
-    chosen = described.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"))
-    distinct = stored(texts.join(chosen.select("id").distinct(), "id").select("text")
-                      .mapInArrow(_named(words), "node long, text string"), "texts")
-    [groups] = settled(_groups, distinct, words, percent)
+    [groups] = settled(_groups, texts, words, percent)
     schema = ", ".join(["node long, items array<long>", *(f"{c} long" for c in SKETCH)])
-    # Texts take less room than their shingles, so they are what is dealt by node.
-    return groups, (distinct.join(groups.select("node").distinct(), "node", "left_semi")
+    # Texts take less room than their shingles, so they are what is dealt by node, once.
+    return groups, (texts.select("text").mapInArrow(_named(words), "node long, text string")
+                    .join(groups.select("node").distinct(), "node", "left_semi")
                     .dropDuplicates(["node"]).select("text").mapInArrow(_listed(words), schema))
 
 
-def _roots(texts: DataFrame, described: DataFrame, words: int, percent: int
-           ) -> tuple[DataFrame]:
+def _roots(texts: DataFrame, words: int, percent: int) -> tuple[DataFrame]:
     """(node, root) for every set that is similar to another."""
-    groups, sets = settled(_candidates, texts, described, words, percent, keys=(None, "node"))
+    groups, sets = settled(_candidates, texts, words, percent, keys=(None, "node"))
     found = texts.sparkSession.createDataFrame([], "a long, b long")
     if groups.isEmpty():
         return (components(found),)

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from string import ascii_letters, digits
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cadastra.llm import (decontamination, license_scan, line_dedup, ngram_join,
@@ -60,6 +61,29 @@ def test_shingle_classes(docs, none, words, percent):
     assert ngram_join.shingle_classes(none).isEmpty()
 
 
+def test_copies_in_a_task_are_moved_once():
+    texts = pa.RecordBatch.from_pydict({"text": [LONG, None, LONG + " and more", LONG.upper(), LONG]})
+    once = pa.RecordBatch.from_pydict({"text": [LONG, LONG + " and more"]})
+    for task in (ngram_join._named(3), ngram_join._indexed(3, 90)):
+        found = pa.Table.from_batches(task(iter([texts, texts])))
+        assert found.equals(pa.Table.from_batches(task(iter([once]))).combine_chunks())
+
+
+def test_shingle_classes_deal_texts_out_once(spark, docs):
+    sets = docs.select("text")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        _, listed = ngram_join._candidates(sets, 3, 90)
+        plan = plan_text(listed, "simple")
+    assert plan.count("Exchange hashpartitioning(node") == 2  # texts, and the sets to keep
+    assert listed.count() == listed.select("node").distinct().count() > 1
+
+
+def test_keys_that_the_same_sets_share_become_one(spark):
+    pair = spark.createDataFrame([(LONG,), (LONG + " and more",), ("one two",)], "text string")
+    [groups] = ngram_join._groups(pair, 3, 90)
+    assert groups.count() == groups.select("node").distinct().count() == 2
+
+
 def test_tables_stored_by_a_key_are_joined_where_they_lie(spark, scratch):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         [sets] = settled(lambda: (spark.range(100).withColumnRenamed("id", "node"),), keys=["node"])
