@@ -57,8 +57,16 @@ def _small_letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return small, places
 
 
-def template_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(text, place, template, window hash, slots) of all template windows.
+def _held(marks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each span of bytes holds a marked one."""
+    marked = np.flatnonzero(marks)
+    return np.searchsorted(marked, ends) > np.searchsorted(marked, starts)
+
+
+def template_windows(data: np.ndarray, offsets: np.ndarray, sieve: np.ndarray | None = None
+                     ) -> tuple[np.ndarray, ...]:
+    """(text, place, template, window hash, slots) of all template windows, or of those
+    that pass the sieve.
 
     ``place`` is the number of the first word, the same for both forms of a
     window with names, and ``template`` the hash of the form with placeholders.
@@ -68,15 +76,13 @@ def template_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     starts, ends, text = text_bytes.word_spans(data, offsets, _PLAIN)
     small, places = _small_letters(data, offsets)
     words = text_bytes.word_hashes(small, places, _PLAIN)[0]
-    digits = np.concatenate(([0], np.cumsum(_DIGIT[data])))
-    number = digits[ends] > digits[starts]
+    number = _held(_DIGIT[data], starts, ends)
     letter = data[starts]
     capital = (letter >= 65) & (letter <= 90)
     wide = np.flatnonzero((letter == 0xC3) & (ends - starts > 1))
     capital[wide] = (data[starts[wide] + 1] >= 0x80) & (data[starts[wide] + 1] <= 0x9E)
-    stops = np.concatenate(([0], np.cumsum(_ENDS[data])))
     opening = np.ones(len(starts), bool)
-    opening[1:] = (text[1:] != text[:-1]) | (stops[starts[1:]] > stops[ends[:-1]])
+    opening[1:] = (text[1:] != text[:-1]) | _held(_ENDS[data], ends[:-1], starts[1:])
     after = np.zeros(len(starts), bool)
     after[1:] = number[:-1] & ~opening[1:]
     units = _unit_hashes()
@@ -85,13 +91,16 @@ def template_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     windows, first = text_bytes.word_runs(np.where(kind > 0, kind, words), text, WINDOW)
     plain = np.where(kind == _NAME, np.uint64(0), kind)
     spelled, _ = text_bytes.word_runs(np.where(plain > 0, plain, words), text, WINDOW)
-    named = np.flatnonzero(spelled != windows)
-    at = first[:, None] + np.arange(WINDOW)
-    slots = np.concatenate((np.where(kind > 0, words, np.uint64(0))[at],
-                            np.where(plain > 0, words, np.uint64(0))[at[named]]))
-    both = np.concatenate((np.arange(len(first)), named))
+    rows, named = np.arange(len(first)), np.flatnonzero(spelled != windows)
+    if sieve is not None:
+        rows = rows[sieve[windows >> np.uint64(64 - SIEVE_BITS)]]
+        named = named[sieve[spelled[named] >> np.uint64(64 - SIEVE_BITS)]]
+    # Slots take the most room: windows that were sorted out get none.
+    run, both = np.arange(WINDOW), np.concatenate((rows, named))
+    slots = np.concatenate((np.where(kind > 0, words, np.uint64(0))[first[rows][:, None] + run],
+                            np.where(plain > 0, words, np.uint64(0))[first[named][:, None] + run]))
     return (text[first[both]], first[both], windows[both],
-            np.concatenate((windows, spelled[named])), slots)
+            np.concatenate((windows[rows], spelled[named])), slots)
 
 
 def _windows(sieve):
@@ -99,11 +108,8 @@ def _windows(sieve):
     def run(batches):
         for batch in batches:
             for first, _, data, offsets in text_bytes.blocks(batch.column(1)):
-                text, place, template, windows, slots = template_windows(data, offsets)
-                if sieve is not None:
-                    own = sieve.value[windows >> np.uint64(64 - SIEVE_BITS)]
-                    text, place, template, windows, slots = (
-                        x[own] for x in (text, place, template, windows, slots))
+                text, place, template, windows, slots = template_windows(
+                    data, offsets, sieve and sieve.value)
                 # Texts that share an id lie far apart.
                 whole = text_bytes.span_hash(text_bytes.running_hash(data), offsets[:-1], offsets[1:])
                 far = (whole >> np.uint64(40)).astype(np.int64) << 36

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from string import ascii_letters, digits
 
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from cadastra.llm import (decontamination, license_scan, line_dedup, ngram_join,
-                          packing, repeated_bytes)
+                          packing, repeated_bytes, text_bytes)
 from cadastra.llm.components import settled
 from cadastra.session import settings
 from plan_text import plan_text
@@ -175,6 +176,20 @@ def test_leaks_in_capitals_and_in_several_versions(spark):
     assert found == {1: False, 2: False, 3: True, 5: True}
 
 
+def test_windows_that_cannot_match_get_no_slots():
+    texts = pa.array([f"Then Mary {i} sold {i} apples to Peter for {i} euros" for i in range(20_000)])
+    [(_, _, data, offsets)] = text_bytes.blocks(texts)
+    none = np.zeros(1 << decontamination.SIEVE_BITS, bool)
+    every, found, peaks = decontamination.template_windows(data, offsets), [], []
+    for sieve in (~none, none):
+        tracemalloc.start()
+        found.append(decontamination.template_windows(data, offsets, sieve))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert all(np.array_equal(a, b) for a, b in zip(every, found[0], strict=True))
+    assert len(found[1][-1]) == 0 and peaks[1] < 0.8 * peaks[0]
+
+
 def test_packing_finds_the_best_bounds_and_keeps_the_budget(docs, none):
     from itertools import combinations
     import numpy as np
